@@ -1,0 +1,67 @@
+"""A Parquet table whose partitions are replaced atomically, one write at a time.
+
+Each write goes to a new generation folder ``<root>/gen=<n>/<col>=<value>/`` holding only
+the partitions it replaces. Spark's job commit writes ``_SUCCESS`` last, and readers take,
+per partition, the newest generation that carries that marker. A write that fails halfway
+therefore changes nothing that readers see, and the previous table stays readable.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from basinlens.sources import list_dir
+
+GEN = "gen"
+
+
+class GenerationalTable:
+    """Partitioned table with atomic partition replacement (see module docstring)."""
+
+    def __init__(self, spark: SparkSession, root: str, partition_col: str, schema: StructType):
+        self.spark, self.root, self.col = spark, root.rstrip("/"), partition_col
+        self.schema = schema
+
+    def _generations(self) -> list[int]:
+        gens = []
+        for name in list_dir(self.spark, self.root):
+            if name.startswith(f"{GEN}="):
+                gens.append(int(name.split("=", 1)[1]))
+        return sorted(gens)
+
+    def _committed(self) -> list[int]:
+        return [g for g in self._generations()
+                if "_SUCCESS" in list_dir(self.spark, self._gen_path(g))]
+
+    def _gen_path(self, gen: int) -> str:
+        return f"{self.root}/{GEN}={gen:08d}"
+
+    def _latest_paths(self) -> list[str]:
+        latest: dict[str, int] = {}
+        for g in self._committed():
+            for name in list_dir(self.spark, self._gen_path(g)):
+                if name.startswith(f"{self.col}="):
+                    latest[name] = g
+        return [f"{self._gen_path(g)}/{name}" for name, g in sorted(latest.items())]
+
+    def read(self, partitions: list | None = None) -> DataFrame:
+        """Current rows, optionally only of the given partition values."""
+        paths = self._latest_paths()
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        full = StructType([f for f in self.schema.fields if f.name != self.col]
+                          + [StructField(GEN, LongType()), self.schema[self.col]])
+        df = (self.spark.read.schema(full).option("basePath", self.root).parquet(*paths)
+              .select(*self.schema.fieldNames()))
+        if partitions is not None:
+            df = df.filter(F.col(self.col).isin(list(partitions)))
+        return df
+
+    def replace_partitions(self, df: DataFrame) -> None:
+        """Replaces every partition present in ``df`` with df's rows; others stay as they are."""
+        gens = self._generations()
+        gen = (gens[-1] + 1) if gens else 0
+        (df.select(*self.schema.fieldNames()).write.mode("errorifexists")
+         .partitionBy(self.col).parquet(self._gen_path(gen)))
