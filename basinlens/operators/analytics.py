@@ -229,15 +229,18 @@ def approx_percent_ranks(gold: DataFrame, probes: int = 1000, accuracy: int = 20
     cols = {"liquids_rank": "liquids_cut", "boe_rank": "recent_boe_per_day",
             "netback_rank": "netback_cad_per_boe"}
     grid = [i / probes for i in range(probes + 1)]
+    # The sketches' probe values are a fixed-size summary (probes + 1 numbers per column).
     summary = gold.agg(F.count(F.lit(1)).alias("n"), *[
-        F.percentile_approx(c, grid, accuracy).alias(out) for out, c in cols.items()])
-    n = summary.select("n").scalar()
+        F.percentile_approx(c, grid, accuracy).alias(out) for out, c in cols.items()]).first()
+    n = summary["n"]
     df = gold
     for out, c in cols.items():
-        q = summary.select(out).scalar()
+        probe_values = summary[out] or []
+        q = F.array(*[F.lit(float(v)) for v in probe_values]) if probe_values else \
+            F.array().cast("array<double>")
         below = F.size(F.filter(q, lambda x, v=F.col(c): x < v))
         frac = F.greatest(below - 1, F.lit(0)) / F.lit(float(probes))
-        rank = F.when(n > 1, F.least(F.lit(1.0), frac * n / (n - 1))).otherwise(F.lit(0.0))
+        rank = F.least(F.lit(1.0), frac * n / (n - 1)) if n > 1 else F.lit(0.0)
         df = df.withColumn(out, F.when(F.col(c).isNotNull(), rank).otherwise(F.lit(0.0)))
     w_liq, w_mot, w_boe, w_nb = cfg.weights
     mot = motivation_points(F.col("operator_well_count"), F.col("production_trend_pct"),

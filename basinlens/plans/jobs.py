@@ -1,15 +1,22 @@
 """Jobs over a folder of raw tables: each takes a session and the folder and returns a
 DataFrame. Table names are the raw names (``volumetrics``, ``ngl_volumes``, ...), each a
 Parquet dataset ``<root>/<name>.parquet`` or ``<root>/<name>``.
+
+Jobs that publish write catalog tables into ``DEFAULT_DATABASE``; jobs that write files
+put them in a fresh folder under the session's checkpoint root.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basinlens import config as C
 from basinlens import sources as io
-from basinlens.operators import cleaning, dimensions, screening, serving
+from basinlens.operators import (analytics, cleaning, dimensions, production, quality, royalty,
+                                 screening, serving)
+from basinlens.schemas import RAW_TABLES
+from basinlens.streaming import merges
 
 DEFAULT_DATABASE = "basinlens"
 
@@ -28,57 +35,426 @@ class Raw:
         return self._cache[name]
 
 
-def facilities(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.build_facilities(Raw(spark, root).volumetrics)
+def _publish(df: DataFrame, name: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    full = io.publish_table(df, name, database)
+    return df.sparkSession.table(full)
+
+
+# ---------------------------------------------------------------- derived tables
 
+def build_facilities(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(dimensions.build_facilities(Raw(spark, root).volumetrics), "facilities")
 
-def wells(spark: SparkSession, root: str) -> DataFrame:
+
+def build_wells(spark: SparkSession, root: str) -> DataFrame:
     r = Raw(spark, root)
-    return dimensions.build_wells(r.ngl_volumes, r.formations, r.field_codes)
+    return _publish(dimensions.build_wells(r.ngl_volumes, r.formations, r.field_codes), "wells")
+
 
+def build_operators(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(dimensions.build_operators(Raw(spark, root).volumetrics), "operators")
 
-def operators(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.build_operators(Raw(spark, root).volumetrics)
 
+def build_facility_emissions(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(dimensions.build_facility_emissions(Raw(spark, root).volumetrics),
+                    "facility_emissions")
 
-def facility_emissions(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.build_facility_emissions(Raw(spark, root).volumetrics)
+
+def geocode_facilities(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.geocode_facilities(Raw(spark, root).volumetrics)
+
+
+def _facilities(r: Raw) -> DataFrame:
+    return dimensions.build_facilities(r.volumetrics)
+
+
+def _wells(r: Raw) -> DataFrame:
+    return dimensions.build_wells(r.ngl_volumes, r.formations, r.field_codes)
+
+
+def _emissions(r: Raw) -> DataFrame:
+    return dimensions.build_facility_emissions(r.volumetrics)
 
 
 def screener(spark: SparkSession, root: str, cfg: C.ScreenerConfig = C.ScreenerConfig()
              ) -> DataFrame:
     """The scored screener as one lazy plan over the raw tables, without publishing."""
     r = Raw(spark, root)
-    fac = dimensions.build_facilities(r.volumetrics)
-    wl = dimensions.build_wells(r.ngl_volumes, r.formations, r.field_codes)
-    em = dimensions.build_facility_emissions(r.volumetrics)
-    return screening.score_wells(wl, fac, cleaning.ngl_lines(r.ngl_volumes), em, cfg)
+    return screening.score_wells(_wells(r), _facilities(r), cleaning.ngl_lines(r.ngl_volumes),
+                                 _emissions(r), cfg)
 
 
-def build_and_publish_screener(spark: SparkSession, root: str,
-                               database: str = DEFAULT_DATABASE,
-                               cfg: C.ScreenerConfig = C.ScreenerConfig()) -> DataFrame:
+def build_deal_screener(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE,
+                        cfg: C.ScreenerConfig = C.ScreenerConfig()) -> DataFrame:
     """Builds and publishes wells, facilities and facility emissions, then the screener from
     the published tables; returns the published screener. Reruns replace every table."""
     r = Raw(spark, root)
-    built = {
-        "facilities": dimensions.build_facilities(r.volumetrics),
-        "wells": dimensions.build_wells(r.ngl_volumes, r.formations, r.field_codes),
-        "facility_emissions": dimensions.build_facility_emissions(r.volumetrics),
-    }
+    built = {"facilities": _facilities(r), "wells": _wells(r), "facility_emissions": _emissions(r)}
     names = {k: io.publish_table(v, k, database) for k, v in built.items()}
     gold = screening.score_wells(spark.table(names["wells"]), spark.table(names["facilities"]),
                                  cleaning.ngl_lines(r.ngl_volumes),
                                  spark.table(names["facility_emissions"]), cfg)
-    name = io.publish_table(gold, "gold_deal_screener", database)
-    out = spark.table(name)
+    out = _publish(gold, "gold_deal_screener", database)
     io.log.info("gold_deal_screener: %d rows", out.count())
     return out
 
 
-def build_deal_screener(spark: SparkSession, root: str) -> DataFrame:
-    return build_and_publish_screener(spark, root)
+# ---------------------------------------------------------------- per-line preparation
+
+def production_only(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.production_only(Raw(spark, root).volumetrics)
+
+
+def classify_products(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.classify_products(Raw(spark, root).volumetrics)
+
+
+def label_activities(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.label_activities(Raw(spark, root).volumetrics)
+
+
+def _components(r: Raw) -> DataFrame:
+    return cleaning.well_monthly_components(r.ngl_volumes)
+
+
+def well_monthly_components(spark: SparkSession, root: str) -> DataFrame:
+    return _components(Raw(spark, root))
+
+
+def convert_units(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.convert_units(_components(Raw(spark, root)))
+
+
+def enrich_volumetrics(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return production.enrich_volumetrics(r.volumetrics, _facilities(r),
+                                         dimensions.build_operators(r.volumetrics))
+
+
+def enrich_well_months(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return production.enrich_well_months(_components(r), _wells(r), _facilities(r))
+
+
+def attach_prices(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return production.attach_prices(_components(r), r.market_prices)
+
+
+def liquid_gas_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return production.liquid_gas_ratio(_components(Raw(spark, root)))
+
+
+def gas_oil_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return production.gas_oil_ratio(_components(Raw(spark, root)))
+
+
+def monthly_water_cut(spark: SparkSession, root: str) -> DataFrame:
+    return production.monthly_water_cut(_components(Raw(spark, root)))
+
+
+def component_yields(spark: SparkSession, root: str) -> DataFrame:
+    return production.component_yields(_components(Raw(spark, root)))
+
+
+def gas_shrinkage(spark: SparkSession, root: str) -> DataFrame:
+    return production.gas_shrinkage(_components(Raw(spark, root)))
+
+
+# ---------------------------------------------------------------- aggregates and reports
+
+def flare_intensity(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return production.flare_intensity(_emissions(r), _facilities(r))
+
+
+def operator_daily_oil_rate(spark: SparkSession, root: str) -> DataFrame:
+    return production.operator_daily_oil_rate(Raw(spark, root).volumetrics)
+
+
+def well_counts_by_region_month(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return production.well_counts_by_region_month(r.ngl_volumes, _facilities(r))
+
+
+def shut_in_wells(spark: SparkSession, root: str) -> DataFrame:
+    return production.shut_in_wells(Raw(spark, root).ngl_volumes)
+
+
+def operator_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return production.operator_name_variants(Raw(spark, root).volumetrics)
+
+
+def facility_transfer_flows(spark: SparkSession, root: str) -> DataFrame:
+    return production.facility_transfer_flows(Raw(spark, root).volumetrics)
+
+
+def production_rollup(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return production.production_rollup(r.volumetrics, _facilities(r))
+
+
+def plant_ngl_recovery_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return production.plant_ngl_recovery_ranking(Raw(spark, root).ngl_volumes)
+
+
+def ngl_yield_drift(spark: SparkSession, root: str) -> DataFrame:
+    return production.ngl_yield_drift(Raw(spark, root).ngl_volumes)
+
+
+def facility_flare_trend(spark: SparkSession, root: str) -> DataFrame:
+    return production.facility_flare_trend(_emissions(Raw(spark, root)))
+
+
+def flare_vent_operator_ranking(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return production.flare_vent_operator_ranking(_emissions(r), _facilities(r))
+
+
+def operator_production_trend(spark: SparkSession, root: str) -> DataFrame:
+    current = cleaning.current_volumetrics(Raw(spark, root).volumetrics)
+    return production.operator_production_trend(production.operator_monthly_production(current))
+
+
+def approx_operator_well_counts(spark: SparkSession, root: str) -> DataFrame:
+    return production.approx_operator_well_counts(Raw(spark, root).ngl_volumes)
+
+
+# ---------------------------------------------------------------- royalty
+
+def oil_equivalent_volumes(spark: SparkSession, root: str) -> DataFrame:
+    return royalty.oil_equivalent_volumes(_components(Raw(spark, root)))
+
+
+def gas_equivalent_volumes(spark: SparkSession, root: str) -> DataFrame:
+    return royalty.gas_equivalent_volumes(_components(Raw(spark, root)))
+
+
+def oil_royalty_rates(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return royalty.oil_royalty_rates(_components(r), r.par_prices)
+
+
+def gas_royalty_rates(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return royalty.gas_royalty_rates(_components(r), r.par_prices)
+
+
+def propane_royalty_rates(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return royalty.propane_royalty_rates(_components(r), r.par_prices)
+
+
+def butane_royalty_rates(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return royalty.butane_royalty_rates(_components(r), r.par_prices)
+
+
+def drilling_cost_allowance(spark: SparkSession, root: str) -> DataFrame:
+    return royalty.drilling_cost_allowance(Raw(spark, root).completions)
+
+
+def cumulative_revenue(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return royalty.cumulative_revenue(r.ngl_volumes, r.par_prices)
+
+
+def royalty_schedule(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return royalty.royalty_schedule(r.ngl_volumes, r.par_prices, r.completions)
+
+
+def royalty_by_operator_month(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return royalty.royalty_by_operator_month(r.ngl_volumes, r.par_prices, r.completions)
+
+
+def royalty_by_facility_month(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return royalty.royalty_by_facility_month(r.ngl_volumes, r.par_prices, r.completions)
+
+
+def royalty_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    by_month = royalty.royalty_by_operator_month(r.ngl_volumes, r.par_prices, r.completions)
+    return analytics.royalty_revenue_forecast(by_month, r.market_prices)
+
+
+# ---------------------------------------------------------------- serving
+
+def summary_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return serving.summary_kpis(screener(spark, root))
+
+
+def top_operators(spark: SparkSession, root: str) -> DataFrame:
+    return serving.top_operators(screener(spark, root))
+
+
+def formation_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return serving.formation_ranking(screener(spark, root))
+
+
+def top_wells(spark: SparkSession, root: str) -> DataFrame:
+    return serving.top_wells(screener(spark, root))
 
 
 def top_deals(spark: SparkSession, root: str) -> DataFrame:
     return serving.top_deals(screener(spark, root))
+
+
+def filter_options(spark: SparkSession, root: str) -> DataFrame:
+    return serving.filter_options(screener(spark, root))
+
+
+def screener_extract(spark: SparkSession, root: str) -> DataFrame:
+    return serving.screener_extract(screener(spark, root))
+
+
+def shortlist(spark: SparkSession, root: str, **criteria) -> DataFrame:
+    return serving.shortlist(serving.screener_extract(screener(spark, root)), **criteria)
+
+
+def shortlist_kpis(spark: SparkSession, root: str, **criteria) -> DataFrame:
+    return serving.shortlist_kpis(shortlist(spark, root, **criteria))
+
+
+def score_bands(spark: SparkSession, root: str) -> DataFrame:
+    return serving.score_bands(screener(spark, root))
+
+
+def map_points(spark: SparkSession, root: str, **criteria) -> DataFrame:
+    return serving.map_points(shortlist(spark, root, **criteria))
+
+
+def map_center(spark: SparkSession, root: str, **criteria) -> DataFrame:
+    return serving.map_center(shortlist(spark, root, **criteria))
+
+
+def export_shortlist_csv(spark: SparkSession, root: str, path: str | None = None,
+                         **criteria) -> DataFrame:
+    """Writes the shortlist's display table as one CSV file and returns its read-back."""
+    path = path or io.scratch_path(spark, "shortlist-csv")
+    return io.export_csv(serving.shortlist_table(shortlist(spark, root, **criteria)), path)
+
+
+# ---------------------------------------------------------------- screener analyses
+
+def similar_wells(spark: SparkSession, root: str) -> DataFrame:
+    io.checkpoint_root(spark)
+    return analytics.similar_wells(screener(spark, root))
+
+
+def geographic_asset_packages(spark: SparkSession, root: str) -> DataFrame:
+    io.checkpoint_root(spark)
+    return analytics.geographic_asset_packages(screener(spark, root))
+
+
+def approx_percent_ranks(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_percent_ranks(screener(spark, root))
+
+
+def price_sensitivity_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.price_sensitivity_scenarios(screener(spark, root))
+
+
+def operator_peer_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.operator_peer_benchmark(screener(spark, root))
+
+
+def payback_screen(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.payback_screen(screener(spark, root))
+
+
+# ---------------------------------------------------------------- decline and type curves
+
+def exponential_decline_fit(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.exponential_decline_fit(Raw(spark, root).ngl_volumes)
+
+
+def hyperbolic_decline_fit(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.hyperbolic_decline_fit(Raw(spark, root).ngl_volumes)
+
+
+def production_forecast(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return analytics.production_forecast(r.ngl_volumes, _wells(r))
+
+
+def formation_type_curves(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return analytics.formation_type_curves(r.ngl_volumes, _wells(r))
+
+
+def formation_type_curves_approx(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return analytics.formation_type_curves_approx(r.ngl_volumes, _wells(r))
+
+
+def gas_plant_catchments(spark: SparkSession, root: str) -> DataFrame:
+    io.checkpoint_root(spark)
+    r = Raw(spark, root)
+    return analytics.gas_plant_catchments(r.volumetrics, _facilities(r))
+
+
+# ---------------------------------------------------------------- loading and quality
+
+def load_production_tables(spark: SparkSession, root: str,
+                           names: tuple[str, ...] = RAW_TABLES,
+                           database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Reads every raw table with its declared schema (all checked first), publishes each
+    under its own name and returns its published row count."""
+    tables = io.load_tables(spark, root, names)
+    published = {n: spark.table(io.publish_table(df, n, database)) for n, df in tables.items()}
+    return io.table_row_counts(published)
+
+
+def stage_raw_datasets(spark: SparkSession, root: str, dst_root: str | None = None,
+                       names: tuple[str, ...] = RAW_TABLES) -> DataFrame:
+    return io.stage_datasets(spark, root, dst_root or io.scratch_path(spark, "staged"), names)
+
+
+def refresh_screener_tables(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE,
+                            cfg: C.ScreenerConfig = C.ScreenerConfig()) -> DataFrame:
+    """Loads the raw tables, rebuilds the derived tables from the published copies and then
+    the screener, publishing each in dependency order; a failure stops the run there."""
+    load_production_tables(spark, root, RAW_TABLES, database)
+    t = {n: spark.table(f"`{database}`.`{n}`") for n in RAW_TABLES}
+    derived = {
+        "facilities": lambda: dimensions.build_facilities(t["volumetrics"]),
+        "wells": lambda: dimensions.build_wells(t["ngl_volumes"], t["formations"],
+                                                t["field_codes"]),
+        "operators": lambda: dimensions.build_operators(t["volumetrics"]),
+        "facility_emissions": lambda: dimensions.build_facility_emissions(t["volumetrics"]),
+    }
+    for name, build in derived.items():
+        t[name] = spark.table(io.publish_table(build(), name, database))
+    gold = screening.score_wells(t["wells"], t["facilities"], cleaning.ngl_lines(t["ngl_volumes"]),
+                                 t["facility_emissions"], cfg)
+    t["gold_deal_screener"] = spark.table(io.publish_table(gold, "gold_deal_screener", database))
+    return io.table_row_counts(t)
+
+
+def _validated(checked: quality.Checked, out_dir: str) -> DataFrame:
+    checked.valid.write.mode("overwrite").parquet(f"{out_dir}/valid")
+    checked.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return checked.counts
+
+
+def validate_volumetrics(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Writes valid lines and a quarantine with rule names; returns failures per rule."""
+    out_dir = out_dir or io.scratch_path(spark, "validated-volumetrics")
+    return _validated(quality.validate_volumetrics(Raw(spark, root).volumetrics), out_dir)
+
+
+def validate_ngl_volumes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Writes valid typed lines and a quarantine with rule names; returns failures per rule."""
+    out_dir = out_dir or io.scratch_path(spark, "validated-ngl")
+    return _validated(quality.validate_ngl_volumes(Raw(spark, root).ngl_volumes), out_dir)
+
+
+def publish_monthly_partitions(spark: SparkSession, root: str, path: str | None = None
+                               ) -> DataFrame:
+    """Publishes the current volumetrics lines as a month-partitioned table."""
+    path = path or io.scratch_path(spark, "volumetrics-by-month")
+    current = cleaning.current_volumetrics(Raw(spark, root).volumetrics)
+    return merges.publish_monthly_partitions(current, path)

@@ -53,10 +53,18 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    When the session names none, a folder inside the session's warehouse is used and
+    registered, so ``DataFrame.checkpoint`` works; it is never a machine-local folder.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that cut lineage need it")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(d)
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return str(d)
 
 
@@ -140,6 +148,7 @@ def stage_datasets(spark: SparkSession, src_root: str, dst_root: str,
     """
     if _same_path(spark, src_root, dst_root):
         raise ValueError("source and destination roots are the same")
+    checkpoint_root(spark)
     rows = []
     for name in names:
         src = dataset_path(spark, src_root, name)
