@@ -216,3 +216,26 @@ def score_band(score: Column) -> tuple[Column, Column, Column, Column, Column]:
     out = [F.when(missing, F.lit(C.NO_SCORE_COLOUR[i])).otherwise(channels[i]).cast("int")
            for i in range(4)]
     return out_floor, out[0], out[1], out[2], out[3]
+
+
+def _half_up_quotient(num: Column, den: Column) -> Column:
+    """num / den rounded half away from zero, for whole-number num and positive den."""
+    q = F.floor((2 * F.abs(num) + den) / (2 * den))
+    return F.when(num < 0, -q).otherwise(q)
+
+
+def tenths_mean(c: str | Column, digits: int = 1) -> Column:
+    """Mean of one-decimal values rounded to ``digits`` (0 or 1), computed exactly in whole
+    tenths so that neither summation order nor binary fractions move a tie."""
+    c = col(c)
+    tenths = F.sum(F.round(c * 10).cast("long"))
+    n = F.count(c)
+    if digits == 1:
+        return F.when(n > 0, _half_up_quotient(tenths, n) / 10.0)
+    return F.when(n > 0, _half_up_quotient(tenths, n * 10).cast("double"))
+
+
+def tenths_sum(c: str | Column) -> Column:
+    """Sum of one-decimal values rounded to a whole number, computed exactly in tenths."""
+    tenths = F.sum(F.round(col(c) * 10).cast("long"))
+    return _half_up_quotient(tenths, F.lit(10)).cast("double")

@@ -1,5 +1,8 @@
 """Serving queries over the screener table: KPIs, rankings, shortlists and map layers.
 
+Means and sums of the screener's rounded values are formed exactly in whole tenths, so a
+result that lands on a rounding tie rounds the same way on any partitioning.
+
 Top-k queries sort with a total order (ties by key) and let Spark plan them as a
 ``TakeOrderedAndProject``, so only k rows per partition travel to the final step.
 """
@@ -24,7 +27,7 @@ def summary_kpis(gold: DataFrame) -> DataFrame:
     """Wells screened, distinct company codes and the mean deal score (1 decimal)."""
     return gold.agg(F.count(F.lit(1)).alias("wells_screened"),
                     F.countDistinct("operator_baid").alias("operators_screened"),
-                    F.round(F.avg("deal_score"), 1).alias("avg_deal_score"))
+                    X.tenths_mean("deal_score").alias("avg_deal_score"))
 
 
 def top_operators(gold: DataFrame, max_wells: int = 100, min_wells: int = 3, n: int = 15
@@ -32,9 +35,9 @@ def top_operators(gold: DataFrame, max_wells: int = 100, min_wells: int = 3, n:
     """Best-scoring small companies, grouped by stored name, with enough eligible wells."""
     groups = (gold.filter(F.col("operator_well_count") < max_wells)
               .groupBy("operator_name")
-              .agg(F.round(F.avg("deal_score"), 1).alias("avg_score"),
+              .agg(X.tenths_mean("deal_score").alias("avg_score"),
                    F.count(F.lit(1)).alias("well_count"),
-                   F.round(F.sum("recent_boe_per_day"), 0).alias("total_boe_per_day"))
+                   X.tenths_sum("recent_boe_per_day").alias("total_boe_per_day"))
               .filter(F.col("well_count") >= min_wells))
     return groups.orderBy(F.col("avg_score").desc_nulls_last(),
                           F.col("operator_name").asc_nulls_last()).limit(n)
@@ -43,9 +46,9 @@ def top_operators(gold: DataFrame, max_wells: int = 100, min_wells: int = 3, n:
 def formation_ranking(gold: DataFrame, n: int = 12) -> DataFrame:
     """Formations with the best mean deal score, their well counts and mean netback."""
     groups = (gold.filter(F.col("formation").isNotNull()).groupBy("formation")
-              .agg(F.round(F.avg("deal_score"), 1).alias("avg_score"),
+              .agg(X.tenths_mean("deal_score").alias("avg_score"),
                    F.count(F.lit(1)).alias("well_count"),
-                   F.round(F.avg("netback_cad_per_boe"), 1).alias("avg_netback")))
+                   X.tenths_mean("netback_cad_per_boe").alias("avg_netback")))
     return groups.orderBy(F.col("avg_score").desc_nulls_last(), F.col("formation").asc()).limit(n)
 
 

@@ -1,10 +1,540 @@
-"""DuckDB statements that state what some jobs return, over views named as the raw tables.
+"""DuckDB statements that state what jobs return, over views named as the raw tables.
 
-They are independent restatements of the job definitions, used to test the Spark plans.
+They restate each job's definition independently of the Spark plans and serve to test
+them. Two details keep them comparable with Spark: rounding goes through the decimal text
+of the double (as Spark rounds half away from zero on the shortest decimal form), and
+every top-k has a total order.
 """
 
 from __future__ import annotations
 
+DECIMAL_RE = r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*"
+MONTH_RE = r"[0-9]{4}-(0[1-9]|1[0-2])"
+
+
+def parsed(x: str) -> str:
+    """A text measure as a double: a decimal number after trimming, otherwise NULL."""
+    return f"(CASE WHEN regexp_full_match({x}, '{DECIMAL_RE}') THEN TRY_CAST(trim({x}) AS DOUBLE) END)"
+
+
+def rnd(x: str, n: int) -> str:
+    """Half-away-from-zero rounding of the double's shortest decimal text."""
+    return f"CAST(round(CAST(CAST(({x}) AS VARCHAR) AS DECIMAL(38,18)), {n}) AS DOUBLE)"
+
+
+def is_month(x: str) -> str:
+    return f"coalesce(regexp_full_match({x}, '{MONTH_RE}'), false)"
+
+
+def tenths_mean(x: str, digits: int = 1) -> str:
+    """Exact half-up mean of one-decimal values, in whole tenths."""
+    t = f"sum(CAST(round({x} * 10) AS BIGINT))"
+    n = f"count({x})"
+    div = n if digits == 1 else f"({n} * 10)"
+    q = f"(sign({t}) * floor((2 * abs({t}) + {div}) / (2 * {div})))"
+    return f"(CASE WHEN {n} > 0 THEN CAST({q} AS DOUBLE) / {10.0 if digits == 1 else 1.0} END)"
+
+
+def tenths_sum(x: str) -> str:
+    t = f"sum(CAST(round({x} * 10) AS BIGINT))"
+    return f"CAST(sign({t}) * floor((2 * abs({t}) + 10) / 20) AS DOUBLE)"
+
+
+def z(x: str) -> str:
+    return f"coalesce({x}, 0.0)"
+
+
+PRODUCT_CLASS = """(CASE WHEN ProductID LIKE '%OIL%' OR ProductID LIKE '%CRD%' THEN 'Crude oil'
+ WHEN ProductID LIKE '%GAS%' THEN 'Natural gas'
+ WHEN ProductID LIKE '%CND%' OR ProductID LIKE '%COND%' THEN 'Condensate'
+ WHEN ProductID LIKE '%WTR%' OR ProductID LIKE '%WATER%' THEN 'Produced water'
+ ELSE 'Other' END)"""
+
+CURRENT_VOLUMETRICS = """current_lines AS (
+  SELECT DISTINCT * EXCLUDE (_latest) FROM (
+    SELECT *, max(SubmissionDate) OVER (PARTITION BY ProductionMonth, ReportingFacilityID,
+           ActivityID, ProductID, FromToID) AS _latest
+    FROM volumetrics)
+  WHERE SubmissionDate IS NOT DISTINCT FROM _latest)"""
+
+NGL_TOTALS = {
+    "total_gas_e3m3": "GasProduction", "total_oil_m3": "OilProduction",
+    "total_condensate_m3": "CondensateProduction", "total_water_m3": "WaterProduction",
+    "total_ethane_mix_m3": "EthaneMixVolume", "total_ethane_spec_m3": "EthaneSpecVolume",
+    "total_propane_mix_m3": "PropaneMixVolume", "total_propane_spec_m3": "PropaneSpecVolume",
+    "total_butane_mix_m3": "ButaneMixVolume", "total_butane_spec_m3": "ButaneSpecVolume",
+    "total_pentane_mix_m3": "PentaneMixVolume", "total_pentane_spec_m3": "PentaneSpecVolume",
+}
+
+
+def _latest_mode(src: str, key: str, month: str, col: str, out: str) -> str:
+    """Per key: most frequent non-NULL col among lines of the key's latest month."""
+    return f"""(SELECT k, v AS {out} FROM (
+      SELECT s.{key} AS k, s.{col} AS v,
+             row_number() OVER (PARTITION BY s.{key} ORDER BY count(*) DESC, s.{col}) AS rn
+      FROM {src} s JOIN (SELECT {key} AS k2, max({month}) AS m FROM {src} GROUP BY 1) x
+        ON s.{key} = x.k2 AND s.{month} = x.m
+      WHERE s.{col} IS NOT NULL GROUP BY s.{key}, s.{col}) WHERE rn = 1)"""
+
+
+def _attrs(src: str, key: str, month: str, attrs: dict[str, str], keyname: str) -> str:
+    keys = f"(SELECT DISTINCT {key} AS k FROM {src})"
+    joins = "".join(f" LEFT JOIN {_latest_mode(src, key, month, c, o)} a{i} ON a{i}.k = ks.k"
+                    for i, (o, c) in enumerate(attrs.items()))
+    sel = ", ".join(f"a{i}.{o}" for i, o in enumerate(attrs))
+    return f"(SELECT ks.k AS {keyname}, {sel} FROM {keys} ks{joins})"
+
+
+NGL_LINES = f"""ngl_lines AS (
+  SELECT * REPLACE ({', '.join(f"{parsed(c)} AS {c}" for c in NGL_TOTALS.values())})
+  FROM (SELECT DISTINCT * FROM ngl_volumes)
+  WHERE WellID IS NOT NULL AND trim(WellID) <> '')"""
+
+WELL_ATTRS = {"facility_id": "ReportingFacilityID", "facility_name": "ReportingFacilityName",
+              "operator_baid": "OperatorBAID", "operator_name": "OperatorName",
+              "field_name": "Field", "pool_name": "Pool", "area_name": "Area"}
+
+WELLS = f"""wells AS (
+  SELECT a.well_id, a.facility_id, a.facility_name, a.operator_baid, a.operator_name,
+         a.field_name, a.pool_name, a.area_name, f.formation, fc.field_display_name,
+         t.first_production_month, t.last_production_month, t.active_months,
+         {', '.join(f't.{o}' for o in NGL_TOTALS)}
+  FROM {_attrs('ngl_lines', 'WellID', 'ProductionMonth', WELL_ATTRS, 'well_id')} a
+  JOIN (SELECT WellID AS well_id, min(ProductionMonth) AS first_production_month,
+               max(ProductionMonth) AS last_production_month,
+               CAST(count(DISTINCT ProductionMonth) AS BIGINT) AS active_months,
+               {', '.join(f'sum({c}) AS {o}' for o, c in NGL_TOTALS.items())}
+        FROM ngl_lines GROUP BY WellID) t ON t.well_id = a.well_id
+  LEFT JOIN formations f ON f.pool_prefix = substr(a.pool_name, 1, 4)
+  LEFT JOIN field_codes fc ON fc.field_code = a.field_name)"""
+
+FACILITY_ATTRS = {
+    "facility_name": "ReportingFacilityName", "facility_type_code": "ReportingFacilityType",
+    "facility_subtype": "ReportingFacilitySubTypeDesc", "operator_baid": "OperatorBAID",
+    "operator_name": "OperatorName", "township": "FacilityTownship", "range_num": "FacilityRange",
+    "meridian": "FacilityMeridian", "section": "FacilitySection",
+    "lsd": "FacilityLegalSubdivision", "dls_location": "ReportingFacilityLocation"}
+
+
+def _part(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match({x}, '\\s*[0-9]+\\s*') THEN TRY_CAST(trim({x}) AS BIGINT) END)"
+
+
+def _geo(lsd: str, sec: str, twp: str, rng: str, mer: str) -> tuple[str, str, str]:
+    """Latitude, longitude and validity of survey parts, as SQL expressions."""
+    l, s, t, r, m = (_part(x) for x in (lsd, sec, twp, rng, mer))
+    valid = (f"coalesce(({l} BETWEEN 1 AND 16) AND ({s} BETWEEN 1 AND 36) AND ({t} BETWEEN 1 AND 126)"
+             f" AND ({r} BETWEEN 1 AND 34) AND ({m} BETWEEN 1 AND 6), false)")
+
+    def snake(k: str, n: int) -> tuple[str, str]:
+        row = f"floor(({k} - 1) / {n})"
+        raw = f"(({k} - 1) % {n})"
+        return row, f"(CASE WHEN {row} % 2 = 1 THEN {n} - 1 - {raw} ELSE {raw} END)"
+
+    sr, sc = snake(s, 6)
+    lr, lc = snake(l, 4)
+    north = f"({t} - 1 + ({sr} + ({lr} + 0.5) / 4) / 6)"
+    west = f"({r} - 1 + ({sc} + ({lc} + 0.5) / 4) / 6)"
+    lat = f"(49.0 + 0.0873 * {north})"
+    mlon = (f"(CASE {m} WHEN 1 THEN 97.458 WHEN 2 THEN 102.0 WHEN 3 THEN 106.0 WHEN 4 THEN 110.0 "
+            f"WHEN 5 THEN 114.0 WHEN 6 THEN 118.0 END)")
+    lon = f"(-({mlon} + 0.0873 * {west} / cos(radians({lat}))))"
+    return (f"(CASE WHEN {valid} THEN {rnd(lat, 5)} END)",
+            f"(CASE WHEN {valid} THEN {rnd(lon, 5)} END)", valid)
+
+
+_LAT, _LON, _ = _geo("lsd", "section", "township", "range_num", "meridian")
+REGION = """(CASE WHEN latitude IS NULL OR longitude IS NULL THEN NULL
+  WHEN latitude >= 55 THEN (CASE WHEN longitude < -115 THEN 'Peace Country' ELSE 'Athabasca' END)
+  WHEN latitude >= 52 THEN (CASE WHEN longitude < -114 THEN 'West-Central' ELSE 'Central' END)
+  ELSE (CASE WHEN longitude < -113.5 THEN 'Foothills' ELSE 'Southeast' END) END)"""
+
+FACILITIES = f"""dated_lines AS (SELECT * FROM volumetrics WHERE {is_month('ProductionMonth')}),
+fac_attrs AS {_attrs('dated_lines', 'ReportingFacilityID', 'ProductionMonth', FACILITY_ATTRS, 'facility_id')},
+fac_geo AS (SELECT *, {_LAT} AS latitude, {_LON} AS longitude FROM fac_attrs),
+facilities AS (
+  SELECT facility_id, facility_name, facility_type_code, facility_subtype, operator_baid,
+         operator_name, township, range_num, meridian, section, lsd, dls_location, latitude,
+         longitude, {REGION} AS region,
+         (CASE facility_type_code WHEN 'BT' THEN 'Battery' WHEN 'GP' THEN 'Gas Plant'
+           WHEN 'GS' THEN 'Gas Gathering System' WHEN 'IF' THEN 'Injection Facility'
+           ELSE 'Other' END) AS facility_type
+  FROM fac_geo)"""
+
+EMISSIONS = f"""{CURRENT_VOLUMETRICS},
+facility_emissions AS (
+  SELECT ReportingFacilityID AS facility_id, ProductionMonth AS production_month,
+    coalesce(sum(CASE WHEN gas AND ActivityID = 'FLARE' THEN Volume END), 0.0) AS flare_volume,
+    coalesce(sum(CASE WHEN gas AND ActivityID = 'VENT' THEN Volume END), 0.0) AS vent_volume,
+    coalesce(sum(CASE WHEN gas AND ActivityID = 'FUEL' THEN Volume END), 0.0) AS fuel_volume,
+    coalesce(sum(CASE WHEN gas AND ActivityID = 'FLARE' THEN Volume END), 0.0)
+      + coalesce(sum(CASE WHEN gas AND ActivityID = 'VENT' THEN Volume END), 0.0)
+      + coalesce(sum(CASE WHEN gas AND ActivityID = 'FUEL' THEN Volume END), 0.0)
+      AS total_emissions_volume,
+    coalesce(sum(CASE WHEN gas AND ActivityID = 'PROD' THEN Volume END), 0.0) AS production_volume
+  FROM (SELECT *, {PRODUCT_CLASS} = 'Natural gas' AS gas FROM current_lines
+        WHERE {is_month('ProductionMonth')})
+  GROUP BY 1, 2)"""
+
+_L = "((coalesce(r.recent_oil_m3, 0.0) + coalesce(r.recent_cond_m3, 0.0)) * 6.293)"
+_B = f"({_L} + coalesce(r.recent_gas_e3m3, 0.0) * 5.886)"
+_EB = ("((coalesce(r.early_oil_m3, 0.0) + coalesce(r.early_cond_m3, 0.0)) * 6.293"
+       " + coalesce(r.early_gas_e3m3, 0.0) * 5.886)")
+_NB = (f"(((coalesce(r.recent_oil_m3, 0.0) + coalesce(r.recent_cond_m3, 0.0)) * 6.293 * 75.0 * 0.85"
+       f" + coalesce(r.recent_gas_e3m3, 0.0) * 87.5 * 0.85 - {_B} * 12.0) / {_B})")
+_FLUIDS = ("(coalesce(r.recent_oil_m3, 0.0) + coalesce(r.recent_cond_m3, 0.0)"
+           " + coalesce(r.recent_water_m3, 0.0))")
+
+SCREENER = f"""{NGL_LINES},
+{WELLS},
+{FACILITIES},
+{EMISSIONS},
+windows AS (
+  SELECT WellID AS well_id,
+    avg(CASE WHEN ProductionMonth >= '2025-07' THEN GasProduction END) AS recent_gas_e3m3,
+    avg(CASE WHEN ProductionMonth >= '2025-07' THEN OilProduction END) AS recent_oil_m3,
+    avg(CASE WHEN ProductionMonth >= '2025-07' THEN CondensateProduction END) AS recent_cond_m3,
+    avg(CASE WHEN ProductionMonth >= '2025-07' THEN WaterProduction END) AS recent_water_m3,
+    count(CASE WHEN ProductionMonth >= '2025-07' THEN 1 END) AS recent_months,
+    avg(CASE WHEN ProductionMonth < '2024-07' THEN GasProduction END) AS early_gas_e3m3,
+    avg(CASE WHEN ProductionMonth < '2024-07' THEN OilProduction END) AS early_oil_m3,
+    avg(CASE WHEN ProductionMonth < '2024-07' THEN CondensateProduction END) AS early_cond_m3
+  FROM ngl_lines GROUP BY WellID),
+intensity AS (
+  SELECT facility_id, avg(CASE WHEN production_volume > 0
+    THEN total_emissions_volume / production_volume END) AS emissions_intensity
+  FROM facility_emissions GROUP BY facility_id),
+counts AS (SELECT operator_baid, count(*) AS operator_well_count FROM wells
+           WHERE operator_baid IS NOT NULL GROUP BY 1),
+base AS (
+  SELECT w.well_id, w.facility_id, w.facility_name, w.operator_baid, w.operator_name,
+    w.field_display_name, w.pool_name, w.area_name, w.formation, w.first_production_month,
+    w.last_production_month, w.active_months, f.latitude, f.longitude, f.region,
+    f.facility_type, w.total_oil_m3, w.total_gas_e3m3, w.total_condensate_m3, w.total_water_m3,
+    {rnd("(coalesce(w.total_oil_m3, 0.0) + coalesce(w.total_condensate_m3, 0.0)) * 6.293 + coalesce(w.total_gas_e3m3, 0.0) * 5.886", 1)} AS cum_boe,
+    r.recent_oil_m3, r.recent_gas_e3m3, r.recent_cond_m3, r.recent_water_m3,
+    {rnd(_B, 1)} AS recent_boe_monthly,
+    {rnd(f"{_B} / 30.4", 1)} AS recent_boe_per_day,
+    CASE WHEN {_B} > 0 THEN {rnd(f"{_L} / {_B}", 3)} END AS liquids_cut,
+    CASE WHEN {_FLUIDS} > 0 THEN {rnd(f"coalesce(r.recent_water_m3, 0.0) / {_FLUIDS}", 3)} END AS water_cut,
+    CASE WHEN r.early_oil_m3 IS NOT NULL AND {_EB} > 0 THEN {rnd(f"{_B} / {_EB} - 1", 3)} END
+      AS production_trend_pct,
+    i.emissions_intensity,
+    c.operator_well_count,
+    CASE WHEN c.operator_well_count < 30 THEN 'Micro (<30)'
+         WHEN c.operator_well_count < 100 THEN 'Small (30-99)'
+         WHEN c.operator_well_count < 500 THEN 'Mid (100-499)' ELSE 'Large (500+)' END
+      AS operator_size_bucket,
+    CASE WHEN {_B} > 0 THEN {rnd(_NB, 1)} END AS netback_cad_per_boe
+  FROM wells w
+  JOIN facilities f ON w.facility_id = f.facility_id
+  JOIN windows r ON w.well_id = r.well_id
+  LEFT JOIN intensity i ON w.facility_id = i.facility_id
+  LEFT JOIN counts c ON w.operator_baid = c.operator_baid
+  WHERE w.formation IS NOT NULL AND r.recent_months >= 3 AND {_B} > 0
+    AND f.latitude IS NOT NULL AND f.longitude IS NOT NULL),
+gold AS (
+  SELECT *, {rnd('''35.0 * coalesce(percent_rank() OVER (ORDER BY liquids_cut), 0)
+    + (CASE WHEN operator_well_count < 30 AND production_trend_pct < -0.1 THEN 25.0
+            WHEN operator_well_count < 30 THEN 16.25
+            WHEN operator_well_count < 100 AND production_trend_pct < -0.1 THEN 13.75
+            WHEN operator_well_count < 100 THEN 8.75
+            WHEN production_trend_pct < -0.1 THEN 5.0 ELSE 1.25 END)
+    + 20.0 * coalesce(percent_rank() OVER (ORDER BY recent_boe_per_day), 0)
+    + 20.0 * coalesce(percent_rank() OVER (ORDER BY netback_cad_per_boe), 0)''', 1)} AS deal_score
+  FROM base)"""
+
+
+def _with(ctes: str, select: str) -> str:
+    return f"WITH {ctes}\n{select}"
+
+
+COLUMNS_WELLS = ", ".join(["well_id", *WELL_ATTRS, "formation", "field_display_name",
+                           "first_production_month", "last_production_month", "active_months",
+                           *NGL_TOTALS])
+
+WELLS_SQL = _with(f"{NGL_LINES},\n{WELLS}", f"SELECT {COLUMNS_WELLS} FROM wells")
+FACILITIES_SQL = _with(FACILITIES, "SELECT * FROM facilities")
+FACILITY_EMISSIONS_SQL = _with(EMISSIONS, "SELECT * FROM facility_emissions")
+DEAL_SCREENER_SQL = _with(SCREENER, "SELECT * FROM gold")
+
+GEOCODE_SQL = (
+    "SELECT lsd, section, township, range_num, meridian, "
+    + f"{_LAT} AS latitude, {_LON} AS longitude FROM (SELECT DISTINCT "
+    "FacilityLegalSubdivision AS lsd, FacilitySection AS section, FacilityTownship AS township, "
+    "FacilityRange AS range_num, FacilityMeridian AS meridian FROM volumetrics)")
+
+OPERATORS_SQL = _with(f"""{CURRENT_VOLUMETRICS},
+op_lines AS (SELECT *, {PRODUCT_CLASS} AS cls FROM current_lines
+             WHERE {is_month('ProductionMonth')} AND OperatorBAID IS NOT NULL)""", f"""
+SELECT s.OperatorBAID AS operator_baid, n.operator_name, s.facility_count, s.first_month,
+       s.last_month, s.oil_m3, s.gas_e3m3, s.condensate_m3, s.water_m3
+FROM (SELECT OperatorBAID, CAST(count(DISTINCT ReportingFacilityID) AS BIGINT) AS facility_count,
+        min(ProductionMonth) AS first_month, max(ProductionMonth) AS last_month,
+        coalesce(sum(CASE WHEN ActivityID = 'PROD' AND cls = 'Crude oil' THEN Volume END), 0.0) AS oil_m3,
+        coalesce(sum(CASE WHEN ActivityID = 'PROD' AND cls = 'Natural gas' THEN Volume END), 0.0) AS gas_e3m3,
+        coalesce(sum(CASE WHEN ActivityID = 'PROD' AND cls = 'Condensate' THEN Volume END), 0.0) AS condensate_m3,
+        coalesce(sum(CASE WHEN ActivityID = 'PROD' AND cls = 'Produced water' THEN Volume END), 0.0) AS water_m3
+      FROM op_lines GROUP BY 1) s
+LEFT JOIN {_latest_mode('op_lines', 'OperatorBAID', 'ProductionMonth', 'OperatorName', 'operator_name')} n
+  ON n.k = s.OperatorBAID""")
+
+COMPONENTS = f"""components AS (
+  SELECT WellID AS well_id, ProductionMonth AS production_month, ReportingFacilityID AS facility_id,
+    {parsed('GasProduction')} AS gas_e3m3, {parsed('OilProduction')} AS oil_m3,
+    {parsed('CondensateProduction')} AS condensate_m3, {parsed('WaterProduction')} AS water_m3,
+    {parsed('ResidueGasVolume')} AS residue_gas_e3m3, {parsed('Energy')} AS energy_gj,
+    {parsed('EthaneMixVolume')} + {parsed('EthaneSpecVolume')} AS ethane_m3,
+    {parsed('PropaneMixVolume')} + {parsed('PropaneSpecVolume')} AS propane_m3,
+    {parsed('ButaneMixVolume')} + {parsed('ButaneSpecVolume')} AS butane_m3,
+    {parsed('PentaneMixVolume')} + {parsed('PentaneSpecVolume')} AS pentane_m3
+  FROM ngl_volumes WHERE WellID IS NOT NULL)"""
+
+COMPONENTS_SQL = _with(COMPONENTS, "SELECT * FROM components")
+LIQUID_GAS_RATIO_SQL = _with(COMPONENTS, """SELECT well_id, production_month,
+  (condensate_m3 + ethane_m3 + propane_m3 + butane_m3 + pentane_m3) / nullif(gas_e3m3, 0) AS lgr
+  FROM components""")
+GAS_OIL_RATIO_SQL = _with(COMPONENTS, """SELECT well_id, production_month, gor,
+  CASE WHEN gor < 1.0 THEN 'Oil' WHEN gor >= 1.0 THEN 'Gas' WHEN gas_e3m3 > 0 THEN 'Gas' END AS well_class
+  FROM (SELECT *, CASE WHEN oil_m3 > 0 AND gas_e3m3 IS NOT NULL THEN gas_e3m3 / oil_m3 END AS gor
+        FROM components)""")
+MONTHLY_WATER_CUT_SQL = _with(COMPONENTS, """SELECT well_id, production_month,
+  water_m3 / nullif(water_m3 + oil_m3, 0) AS water_cut FROM components""")
+COMPONENT_YIELDS_SQL = _with(COMPONENTS, """SELECT well_id, production_month,
+  ethane_m3 / nullif(gas_e3m3, 0) AS ethane_yield, propane_m3 / nullif(gas_e3m3, 0) AS propane_yield,
+  butane_m3 / nullif(gas_e3m3, 0) AS butane_yield, pentane_m3 / nullif(gas_e3m3, 0) AS pentane_yield,
+  condensate_m3 / nullif(gas_e3m3, 0) AS condensate_yield FROM components""")
+GAS_SHRINKAGE_SQL = _with(COMPONENTS, """SELECT well_id, production_month,
+  residue_gas_e3m3 / nullif(gas_e3m3, 0) AS shrinkage FROM components""")
+CONVERT_UNITS_SQL = _with(COMPONENTS, """SELECT well_id, production_month,
+  oil_m3 * 6.2898 AS oil_bbl, condensate_m3 * 6.2898 AS condensate_bbl, water_m3 * 6.2898 AS water_bbl,
+  gas_e3m3 * 35.3147 AS gas_mcf, oil_m3 * 6.2898 / 30.44 AS oil_bbl_per_day,
+  gas_e3m3 * 35.3147 / 30.44 AS gas_mcf_per_day, boe, boe / 30.44 AS boe_per_day
+  FROM (SELECT *, CASE WHEN oil_m3 IS NOT NULL OR condensate_m3 IS NOT NULL OR gas_e3m3 IS NOT NULL
+    THEN (coalesce(oil_m3, 0.0) + coalesce(condensate_m3, 0.0)) * 6.2898
+         + coalesce(gas_e3m3, 0.0) * 6.2898 / 5.6146 END AS boe FROM components)""")
+OIL_EQUIVALENT_SQL = _with(COMPONENTS, """SELECT well_id, production_month,
+  oil_m3 + condensate_m3 + pentane_m3 + 0.6817 * propane_m3 + 0.7908 * butane_m3 AS oil_equiv_m3e
+  FROM components""")
+GAS_EQUIVALENT_SQL = _with(COMPONENTS, """SELECT well_id, production_month,
+  gas_e3m3 + ethane_m3 + 5.6146 * (oil_m3 + condensate_m3 + pentane_m3) + 0.003829 * propane_m3
+  + 0.004441 * butane_m3 AS gas_equiv_e3m3e FROM components""")
+
+
+def _rate(price: str, q: str, base: float, tiers, threshold: float, k: float, cap: float) -> str:
+    rp = f"CASE WHEN {price} <= {tiers[0][0]} THEN {base}"
+    for i, (b, s, c) in enumerate(tiers):
+        expr = f"(({price} - {b}) * {s} + {c}) * 100.0"
+        rp += (f" WHEN {price} <= {tiers[i + 1][0]} THEN {expr}" if i + 1 < len(tiers)
+               else f" ELSE {expr} END")
+    rq = f"(CASE WHEN {q} < {threshold} THEN ({q} - {threshold}) * {k} * 100.0 ELSE 0.0 END)"
+    return (f"(CASE WHEN {price} IS NULL OR {q} IS NULL THEN NULL "
+            f"ELSE least({cap}, greatest(5.0, ({rp}) + {rq})) END)")
+
+
+OIL_TIERS = ((251.70, 0.00071, 0.10), (409.02, 0.00039, 0.21170), (723.64, 0.00020, 0.33440))
+GAS_TIERS = ((2.40, 0.06, 0.05), (3.00, 0.0425, 0.086), (6.75, 0.0225, 0.24538))
+PROPANE_TIERS = ((88.10, 0.00202, 0.10), (143.16, 0.00111, 0.21122), (253.28, 0.00059, 0.33347))
+BUTANE_TIERS = ((176.19, 0.00101, 0.10), (286.31, 0.00055, 0.21122), (506.55, 0.00031, 0.33235))
+_OEQ = "oil_m3 + condensate_m3 + pentane_m3 + 0.6817 * propane_m3 + 0.7908 * butane_m3"
+_GEQ = ("gas_e3m3 + ethane_m3 + 5.6146 * (oil_m3 + condensate_m3 + pentane_m3)"
+        " + 0.003829 * propane_m3 + 0.004441 * butane_m3")
+
+
+def _rates_sql(qexpr: str, price_col: str, base: float, tiers, threshold: float, k: float,
+               cap: float, out: str) -> str:
+    return _with(COMPONENTS, f"""SELECT well_id, production_month, price, quantity,
+  {_rate('price', 'quantity', base, tiers, threshold, k, cap)} AS {out}
+  FROM (SELECT c.well_id, c.production_month, p.{price_col} AS price, {qexpr} AS quantity
+        FROM components c LEFT JOIN par_prices p ON p.month = c.production_month)""")
+
+
+OIL_RATES_SQL = _rates_sql(_OEQ, "oil_cad_m3", 10.0, OIL_TIERS, 194.0, 0.001350, 40.0, "oil_rate_pct")
+GAS_RATES_SQL = _rates_sql(_GEQ, "gas_cad_gj", 5.0, GAS_TIERS, 345.5, 0.0004937, 36.0, "gas_rate_pct")
+PROPANE_RATES_SQL = _rates_sql(_OEQ, "propane_cad_m3", 10.0, PROPANE_TIERS, 194.0, 0.001350, 36.0,
+                               "propane_rate_pct")
+BUTANE_RATES_SQL = _rates_sql(_OEQ, "butane_cad_m3", 10.0, BUTANE_TIERS, 194.0, 0.001350, 36.0,
+                              "butane_rate_pct")
+
+_Y = ("(CASE WHEN tmd / nullif(tvd_avg, 0) < 10 THEN 1.0 WHEN tmd / nullif(tvd_avg, 0) IS NOT NULL "
+      "THEN greatest(0.24, 1.39 - 0.04 * (tmd / nullif(tvd_avg, 0))) END)")
+DRILLING_COST_ALLOWANCE_SQL = f"""SELECT well_id, {_Y} AS y_factor,
+  acci * (1170.0 * (tvd_max - 249.0) + 3120.0 * greatest(tvd_max - 2000.0, 0.0)
+          + 800.0 * {_Y} * tll + 0.6 * tvd_avg * tppe) AS c_star FROM completions"""
+
+ROYALTY_MONTHS = f"""royalty_months AS (
+  SELECT WellID AS well_id, ProductionMonth AS production_month,
+    {', '.join(f"sum(coalesce({parsed(c)}, 0.0)) AS {o}" for c, o in (
+        ('GasProduction', 'gas_e3m3'), ('OilProduction', 'oil_m3'),
+        ('CondensateProduction', 'condensate_m3'), ('Energy', 'energy_gj')))},
+    {', '.join(f"sum(coalesce({parsed(p + 'MixVolume')}, 0.0)) + sum(coalesce({parsed(p + 'SpecVolume')}, 0.0)) AS {p.lower()}_m3"
+               for p in ('Ethane', 'Propane', 'Butane', 'Pentane'))}
+  FROM (SELECT DISTINCT * FROM ngl_volumes WHERE WellID IS NOT NULL) GROUP BY 1, 2),
+revenue AS (
+  SELECT m.*, coalesce((oil_m3 + condensate_m3 + pentane_m3) * p.oil_cad_m3, 0.0)
+    + coalesce(propane_m3 * p.propane_cad_m3, 0.0) + coalesce(butane_m3 * p.butane_cad_m3, 0.0)
+    + coalesce(energy_gj * p.gas_cad_gj, 0.0) AS month_revenue
+  FROM royalty_months m LEFT JOIN par_prices p ON p.month = m.production_month)"""
+
+CUMULATIVE_REVENUE_SQL = _with(ROYALTY_MONTHS, """SELECT well_id, production_month, month_revenue,
+  0.0 + sum(month_revenue) OVER (PARTITION BY well_id ORDER BY production_month
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_revenue
+  FROM revenue""")
+
+CLASSIFY_PRODUCTS_SQL = f"""SELECT ProductID AS product_id, {PRODUCT_CLASS} AS product_class,
+  CAST(count(*) AS BIGINT) AS line_count FROM volumetrics GROUP BY ProductID"""
+LABEL_ACTIVITIES_SQL = """SELECT ActivityID AS activity_id,
+  CASE ActivityID WHEN 'PROD' THEN 'Production' WHEN 'DISP' THEN 'Disposition (sent out)'
+    WHEN 'REC' THEN 'Received' WHEN 'FUEL' THEN 'Fuel gas consumed' WHEN 'VENT' THEN 'Vented gas'
+    WHEN 'INJ' THEN 'Injection' WHEN 'FLARE' THEN 'Flared gas' END AS activity_name,
+  CAST(count(*) AS BIGINT) AS line_count, sum(Volume) AS total_volume
+  FROM volumetrics GROUP BY ActivityID"""
+PRODUCTION_ONLY_SQL = "SELECT * FROM volumetrics WHERE ActivityID = 'PROD'"
+
+OPERATOR_DAILY_OIL_RATE_SQL = _with(CURRENT_VOLUMETRICS, f"""SELECT OperatorName AS operator_name,
+  {rnd("sum(Volume) * 6.2898 / (count(DISTINCT ProductionMonth) * 30.44)", 0)} AS avg_bbl_per_day
+  FROM current_lines WHERE {is_month('ProductionMonth')} AND ActivityID = 'PROD'
+    AND (ProductID LIKE '%OIL%' OR ProductID LIKE '%CRD%')
+  GROUP BY OperatorName""")
+
+FLARE_INTENSITY_SQL = _with(f"{FACILITIES},\n{EMISSIONS}", """SELECT e.facility_id, f.facility_name,
+  f.operator_name, e.total_flare, e.total_production,
+  CASE WHEN e.total_production > 0 THEN e.total_flare / e.total_production END AS flare_intensity
+  FROM (SELECT facility_id, sum(flare_volume) AS total_flare, sum(production_volume) AS total_production
+        FROM facility_emissions GROUP BY 1) e JOIN facilities f ON f.facility_id = e.facility_id""")
+
+_DISTINCT_COMPONENTS = COMPONENTS.replace("FROM ngl_volumes WHERE", "FROM (SELECT DISTINCT * FROM ngl_volumes) WHERE")
+
+WELL_COUNTS_BY_REGION_MONTH_SQL = _with(f"{FACILITIES},\n{_DISTINCT_COMPONENTS}", """SELECT f.region,
+  c.production_month, CAST(count(DISTINCT c.well_id) AS BIGINT) AS reporting_wells,
+  CAST(count(DISTINCT CASE WHEN c.gas_e3m3 > 0 OR c.oil_m3 > 0 OR c.condensate_m3 > 0
+        THEN c.well_id END) AS BIGINT) AS producing_wells
+  FROM components c LEFT JOIN facilities f ON f.facility_id = c.facility_id GROUP BY 1, 2""")
+
+SHUT_IN_WELLS_SQL = _with(_DISTINCT_COMPONENTS, """, months AS (
+  SELECT well_id, production_month,
+         bool_or(coalesce(gas_e3m3 > 0 OR oil_m3 > 0 OR condensate_m3 > 0, false)) AS producing
+  FROM components GROUP BY 1, 2),
+last AS (SELECT well_id, max(production_month) AS last_producing_month FROM months
+         WHERE producing GROUP BY 1)
+SELECT m.well_id, l.last_producing_month, min(m.production_month) AS first_idle_month,
+  CAST(count(DISTINCT m.production_month) AS BIGINT) AS idle_months
+FROM months m JOIN last l ON l.well_id = m.well_id AND m.production_month > l.last_producing_month
+GROUP BY 1, 2""")
+
+_TOTAL_B = "((coalesce(oil_m3, 0.0) + coalesce(condensate_m3, 0.0)) * 6.293 + coalesce(gas_e3m3, 0.0) * 5.886)"
+
+EXPONENTIAL_DECLINE_FIT_SQL = _with(_DISTINCT_COMPONENTS, f""", wm AS (
+  SELECT well_id, production_month,
+    (sum(coalesce(oil_m3, 0.0)) + sum(coalesce(condensate_m3, 0.0))) * 6.293
+      + sum(coalesce(gas_e3m3, 0.0)) * 5.886 AS boe
+  FROM components GROUP BY 1, 2),
+pts AS (SELECT well_id, ln(boe) AS y,
+  CAST(CAST(substr(production_month, 1, 4) AS INT) * 12 + CAST(substr(production_month, 6, 2) AS INT)
+    - min(CAST(substr(production_month, 1, 4) AS INT) * 12 + CAST(substr(production_month, 6, 2) AS INT))
+      OVER (PARTITION BY well_id) AS DOUBLE) AS t
+  FROM wm WHERE boe > 0)
+SELECT well_id, CAST(count(*) AS BIGINT) AS n_points, exp(regr_intercept(y, t)) AS qi_boe,
+  -regr_slope(y, t) AS decline_per_month, CASE WHEN var_pop(y) > 0 THEN power(corr(y, t), 2) END AS r2
+FROM pts GROUP BY 1 HAVING count(*) >= 6""")
+
+
+def _screener_query(select: str) -> str:
+    return _with(SCREENER, select)
+
+
+SUMMARY_KPIS_SQL = _screener_query(f"""SELECT CAST(count(*) AS BIGINT) AS wells_screened,
+  CAST(count(DISTINCT operator_baid) AS BIGINT) AS operators_screened,
+  {tenths_mean('deal_score')} AS avg_deal_score FROM gold""")
+TOP_DEALS_SQL = _screener_query("""SELECT well_id, deal_score, operator_name, formation, region,
+  operator_size_bucket, recent_boe_per_day, liquids_cut, production_trend_pct, netback_cad_per_boe
+  FROM gold ORDER BY deal_score DESC NULLS LAST, well_id LIMIT 10""")
+TOP_WELLS_SQL = _screener_query(f"""SELECT well_id, {rnd('deal_score', 1)} AS deal_score,
+  operator_name, operator_size_bucket, formation, region, recent_boe_per_day,
+  {rnd('liquids_cut * 100', 0)} AS liquids_pct, {rnd('production_trend_pct * 100', 0)} AS trend_pct,
+  {rnd('netback_cad_per_boe', 1)} AS netback_cad_per_boe
+  FROM gold ORDER BY deal_score DESC NULLS LAST, well_id LIMIT 30""")
+FORMATION_RANKING_SQL = _screener_query(f"""SELECT formation, {tenths_mean('deal_score')} AS avg_score,
+  CAST(count(*) AS BIGINT) AS well_count, {tenths_mean('netback_cad_per_boe')} AS avg_netback
+  FROM gold WHERE formation IS NOT NULL GROUP BY formation
+  ORDER BY avg_score DESC NULLS LAST, formation LIMIT 12""")
+TOP_OPERATORS_SQL = _screener_query(f"""SELECT operator_name, {tenths_mean('deal_score')} AS avg_score,
+  CAST(count(*) AS BIGINT) AS well_count, {tenths_sum('recent_boe_per_day')} AS total_boe_per_day
+  FROM gold WHERE operator_well_count < 100 GROUP BY operator_name HAVING count(*) >= 3
+  ORDER BY avg_score DESC NULLS LAST, operator_name NULLS LAST LIMIT 15""")
+FILTER_OPTIONS_SQL = _screener_query("""SELECT DISTINCT option_type, option_value FROM (
+  SELECT 'formation' AS option_type, formation AS option_value FROM gold
+  UNION ALL SELECT 'region', region FROM gold
+  UNION ALL SELECT 'operator_size_bucket', operator_size_bucket FROM gold)
+  WHERE option_value IS NOT NULL""")
+SCREENER_EXTRACT_SQL = _screener_query("""SELECT well_id, facility_id, facility_name, operator_baid,
+  operator_name, formation, field_display_name, pool_name, region, operator_size_bucket,
+  latitude, longitude, cum_boe, recent_boe_per_day, liquids_cut, water_cut,
+  production_trend_pct, netback_cad_per_boe, emissions_intensity, operator_well_count,
+  deal_score FROM gold WHERE latitude IS NOT NULL AND longitude IS NOT NULL""")
+PAYBACK_SCREEN_SQL = _screener_query("""SELECT well_id, 50000.0 * recent_boe_per_day AS acquisition_cost,
+  netback_cad_per_boe * recent_boe_monthly AS monthly_cash_flow,
+  CASE WHEN netback_cad_per_boe * recent_boe_monthly > 0
+    THEN 50000.0 * recent_boe_per_day / (netback_cad_per_boe * recent_boe_monthly) END AS payback_months,
+  coalesce(50000.0 * recent_boe_per_day / (CASE WHEN netback_cad_per_boe * recent_boe_monthly > 0
+    THEN netback_cad_per_boe * recent_boe_monthly END) <= 36, false) AS within_3_years FROM gold""")
+SCORE_BANDS_SQL = _screener_query("""SELECT well_id, deal_score,
+  CAST(CASE WHEN deal_score IS NULL OR isnan(deal_score) THEN NULL WHEN deal_score >= 85 THEN 85
+    WHEN deal_score >= 70 THEN 70 WHEN deal_score >= 55 THEN 55 WHEN deal_score >= 40 THEN 40
+    ELSE 0 END AS INTEGER) AS band_floor,
+  CAST(CASE WHEN deal_score IS NULL OR isnan(deal_score) THEN 156 WHEN deal_score >= 85 THEN 22
+    WHEN deal_score >= 70 THEN 132 WHEN deal_score >= 55 THEN 234 WHEN deal_score >= 40 THEN 249
+    ELSE 239 END AS INTEGER) AS red,
+  CAST(CASE WHEN deal_score IS NULL OR isnan(deal_score) THEN 163 WHEN deal_score >= 85 THEN 163
+    WHEN deal_score >= 70 THEN 204 WHEN deal_score >= 55 THEN 179 WHEN deal_score >= 40 THEN 115
+    ELSE 68 END AS INTEGER) AS green,
+  CAST(CASE WHEN deal_score IS NULL OR isnan(deal_score) THEN 175 WHEN deal_score >= 85 THEN 74
+    WHEN deal_score >= 70 THEN 22 WHEN deal_score >= 55 THEN 8 WHEN deal_score >= 40 THEN 22
+    ELSE 68 END AS INTEGER) AS blue,
+  CAST(CASE WHEN deal_score IS NULL OR isnan(deal_score) THEN 140 WHEN deal_score >= 85 THEN 220
+    WHEN deal_score >= 70 THEN 210 WHEN deal_score >= 55 THEN 200 WHEN deal_score >= 40 THEN 190
+    ELSE 180 END AS INTEGER) AS alpha FROM gold""")
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    """Job name -> DuckDB SQL stating its result."""
+    return {
+        "build_wells": WELLS_SQL,
+        "build_facilities": FACILITIES_SQL,
+        "build_facility_emissions": FACILITY_EMISSIONS_SQL,
+        "build_operators": OPERATORS_SQL,
+        "geocode_facilities": GEOCODE_SQL,
+        "build_deal_screener": DEAL_SCREENER_SQL,
+        "production_only": PRODUCTION_ONLY_SQL,
+        "classify_products": CLASSIFY_PRODUCTS_SQL,
+        "label_activities": LABEL_ACTIVITIES_SQL,
+        "well_monthly_components": COMPONENTS_SQL,
+        "convert_units": CONVERT_UNITS_SQL,
+        "liquid_gas_ratio": LIQUID_GAS_RATIO_SQL,
+        "gas_oil_ratio": GAS_OIL_RATIO_SQL,
+        "monthly_water_cut": MONTHLY_WATER_CUT_SQL,
+        "component_yields": COMPONENT_YIELDS_SQL,
+        "gas_shrinkage": GAS_SHRINKAGE_SQL,
+        "oil_equivalent_volumes": OIL_EQUIVALENT_SQL,
+        "gas_equivalent_volumes": GAS_EQUIVALENT_SQL,
+        "oil_royalty_rates": OIL_RATES_SQL,
+        "gas_royalty_rates": GAS_RATES_SQL,
+        "propane_royalty_rates": PROPANE_RATES_SQL,
+        "butane_royalty_rates": BUTANE_RATES_SQL,
+        "drilling_cost_allowance": DRILLING_COST_ALLOWANCE_SQL,
+        "cumulative_revenue": CUMULATIVE_REVENUE_SQL,
+        "operator_daily_oil_rate": OPERATOR_DAILY_OIL_RATE_SQL,
+        "flare_intensity": FLARE_INTENSITY_SQL,
+        "well_counts_by_region_month": WELL_COUNTS_BY_REGION_MONTH_SQL,
+        "shut_in_wells": SHUT_IN_WELLS_SQL,
+        "exponential_decline_fit": EXPONENTIAL_DECLINE_FIT_SQL,
+        "summary_kpis": SUMMARY_KPIS_SQL,
+        "top_deals": TOP_DEALS_SQL,
+        "top_wells": TOP_WELLS_SQL,
+        "formation_ranking": FORMATION_RANKING_SQL,
+        "top_operators": TOP_OPERATORS_SQL,
+        "filter_options": FILTER_OPTIONS_SQL,
+        "screener_extract": SCREENER_EXTRACT_SQL,
+        "payback_screen": PAYBACK_SCREEN_SQL,
+        "score_bands": SCORE_BANDS_SQL,
+    }
