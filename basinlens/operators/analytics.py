@@ -218,6 +218,11 @@ def operator_peer_benchmark(gold: DataFrame) -> DataFrame:
                     pct("avg_emissions").alias("emissions_pct_rank"))
 
 
+def _below(value: Column):
+    """Predicate of probe values under ``value`` (one argument: the element)."""
+    return lambda x: x < value
+
+
 def approx_percent_ranks(gold: DataFrame, probes: int = 1000, accuracy: int = 20000,
                          cfg: C.ScreenerConfig = SCREENER) -> DataFrame:
     """Approximate global percent ranks and deal score from one quantile sketch per column.
@@ -238,7 +243,7 @@ def approx_percent_ranks(gold: DataFrame, probes: int = 1000, accuracy: int = 20
         probe_values = summary[out] or []
         q = F.array(*[F.lit(float(v)) for v in probe_values]) if probe_values else \
             F.array().cast("array<double>")
-        below = F.size(F.filter(q, lambda x, v=F.col(c): x < v))
+        below = F.size(F.filter(q, _below(F.col(c))))
         frac = F.greatest(below - 1, F.lit(0)) / F.lit(float(probes))
         rank = F.least(F.lit(1.0), frac * n / (n - 1)) if n > 1 else F.lit(0.0)
         df = df.withColumn(out, F.when(F.col(c).isNotNull(), rank).otherwise(F.lit(0.0)))
