@@ -8,7 +8,7 @@ facility or well with a huge share of lines never has its lines gathered in one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basinlens import functions as X
@@ -59,24 +59,26 @@ def latest_mode(df: DataFrame, key: str, month: str, attrs: dict[str, str]) -> D
     """Per key, each attribute's most frequent non-NULL value in the key's latest month.
 
     Ties go to the smallest value; an attribute that is NULL on every line of that month
-    is NULL. Lines are first counted per (key, month, attribute, value) with map-side
-    combining; only those small counts are windowed by key.
+    is NULL. Lines are first narrowed to their key's latest month (a join with the
+    per-key maximum, which adaptive execution broadcasts when small and splits when
+    skewed), then counted per (key, attribute, value) with map-side combining.
     """
     names = list(attrs)
+    latest = df.groupBy(F.col(key).alias("_k")).agg(F.max(month).alias("_m"))
+    recent = df.join(latest, (F.col(key) == F.col("_k")) & (F.col(month) == F.col("_m")))
     pairs = F.explode(F.array(*[
         F.struct(F.lit(i).alias("a"), F.col(src).cast("string").alias("v"))
         for i, src in enumerate(attrs.values())]))
-    counts = (df.select(F.col(key).alias("_k"), F.col(month).alias("_m"), pairs.alias("_p"))
-              .groupBy("_k", "_m", F.col("_p.a").alias("a"), F.col("_p.v").alias("v"))
+    counts = (recent.select("_k", pairs.alias("_p"))
+              .filter(F.col("_p.v").isNotNull())
+              .groupBy("_k", F.col("_p.a").alias("a"), F.col("_p.v").alias("v"))
               .count())
-    latest = (counts.withColumn("_max_m", F.max("_m").over(Window.partitionBy("_k")))
-              .filter(F.col("_m") == F.col("_max_m")))
-    best = (latest.groupBy("_k", "a")
-            .agg(F.min(F.when(F.col("v").isNotNull(),
-                              F.struct((-F.col("count")).alias("n"), F.col("v").alias("v"))))
-                 .alias("best")))
-    return best.groupBy(F.col("_k").alias(key)).agg(
+    best = (counts.groupBy("_k", "a")
+            .agg(F.min(F.struct((-F.col("count")).alias("n"), F.col("v").alias("v"))).alias("best")))
+    chosen = best.groupBy("_k").agg(
         *[F.max(F.when(F.col("a") == i, F.col("best.v"))).alias(n) for i, n in enumerate(names)])
+    return (latest.select("_k").join(chosen, "_k", "left")
+            .select(F.col("_k").alias(key), *names))
 
 
 def geocode_facilities(volumetrics: DataFrame) -> DataFrame:

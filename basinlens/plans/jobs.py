@@ -21,8 +21,12 @@ from basinlens.streaming import merges
 DEFAULT_DATABASE = "basinlens"
 
 
+FACT_TABLES = ("volumetrics", "ngl_volumes", "completions")
+
+
 class Raw:
-    """Lazily read raw tables of one folder, each with its declared schema."""
+    """Lazily read raw tables of one folder, each with its declared schema; fact tables
+    stored in too few splits are spread over the cluster's cores."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root, self._cache = spark, root, {}
@@ -31,7 +35,8 @@ class Raw:
         if name.startswith("_"):
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = io.read_table(self.spark, self.root, name)
+            df = io.read_table(self.spark, self.root, name)
+            self._cache[name] = io.spread_if_undersplit(df) if name in FACT_TABLES else df
         return self._cache[name]
 
 
@@ -78,10 +83,16 @@ def _emissions(r: Raw) -> DataFrame:
 
 def screener(spark: SparkSession, root: str, cfg: C.ScreenerConfig = C.ScreenerConfig()
              ) -> DataFrame:
-    """The scored screener as one lazy plan over the raw tables, without publishing."""
+    """The scored screener over the raw tables, without publishing.
+
+    The three derived tables it joins (one row per facility, per well, per facility-month)
+    are each materialised once in the checkpoint folder, so the scoring plan reads small
+    stored tables instead of re-deriving them in every branch.
+    """
+    io.checkpoint_root(spark)
     r = Raw(spark, root)
-    return screening.score_wells(_wells(r), _facilities(r), cleaning.ngl_lines(r.ngl_volumes),
-                                 _emissions(r), cfg)
+    fac, wl, em = (_facilities(r).checkpoint(), _wells(r).checkpoint(), _emissions(r).checkpoint())
+    return screening.score_wells(wl, fac, cleaning.ngl_lines(r.ngl_volumes), em, cfg)
 
 
 def build_deal_screener(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE,

@@ -99,6 +99,22 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def spread_if_undersplit(df: DataFrame) -> DataFrame:
+    """Spreads a scan that has fewer input splits than the cluster has cores.
+
+    A dataset stored as a few row groups is read by a few tasks, and everything up to the
+    first shuffle runs in them. Large inputs have many more splits than cores and pass
+    through unchanged, so this never adds a shuffle of a big table.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Hashing the row position spreads rows evenly and reproducibly, without the sort
+        # a round-robin repartition needs to stay deterministic on retries.
+        return df.repartition(cores, F.monotonically_increasing_id())
+    return df
+
+
 def load_tables(spark: SparkSession, root: str, names: list[str] | tuple[str, ...]
                 ) -> dict[str, DataFrame]:
     """Reads every named table with its declared schema; all are checked before any is used."""
