@@ -341,6 +341,11 @@ def map_center(spark: SparkSession, root: str, **criteria) -> DataFrame:
     return serving.map_center(shortlist(spark, root, **criteria))
 
 
+def shortlist_table(spark: SparkSession, root: str, **criteria) -> DataFrame:
+    """The shortlist's nine display columns with display names, in rank order."""
+    return serving.shortlist_table(shortlist(spark, root, **criteria))
+
+
 def export_shortlist_csv(spark: SparkSession, root: str, path: str | None = None,
                          **criteria) -> DataFrame:
     """Writes the shortlist's display table as one CSV file and returns its read-back."""
