@@ -123,13 +123,18 @@ def build_wells(ngl: DataFrame, formations: DataFrame, field_codes: DataFrame) -
     return wells_from_lines(lines, formations, field_codes)
 
 
-def wells_from_lines(lines: DataFrame, formations: DataFrame, field_codes: DataFrame) -> DataFrame:
-    """build_wells over lines that are already de-duplicated and parsed."""
+def wells_from_lines(lines: DataFrame, formations: DataFrame, field_codes: DataFrame,
+                     extra: list | None = None) -> DataFrame:
+    """build_wells over lines that are already de-duplicated and parsed.
+
+    ``extra`` aggregates are computed in the same grouping and kept after the well columns.
+    """
+    extra = extra or []
     totals = lines.groupBy(F.col("WellID").alias("well_id")).agg(
         F.min("ProductionMonth").alias("first_production_month"),
         F.max("ProductionMonth").alias("last_production_month"),
         F.countDistinct("ProductionMonth").alias("active_months"),
-        *[F.sum(src).alias(dst) for dst, src in WELL_TOTALS.items()])
+        *[F.sum(src).alias(dst) for dst, src in WELL_TOTALS.items()], *extra)
     attrs = latest_mode(lines, "WellID", "ProductionMonth", WELL_ATTRIBUTES)
     attrs = attrs.withColumnRenamed("WellID", "well_id")
     wells = attrs.join(totals, "well_id")
@@ -137,7 +142,8 @@ def wells_from_lines(lines: DataFrame, formations: DataFrame, field_codes: DataF
     fields = F.broadcast(field_codes.select(F.col("field_code"), F.col("field_display_name")))
     wells = (wells.join(forms, F.substring(wells.pool_name, 1, 4) == forms.pool_prefix, "left")
              .join(fields, wells.field_name == fields.field_code, "left"))
-    return wells.select(*WELL_COLUMNS)
+    kept = [c for c in totals.columns if c not in WELL_COLUMNS]
+    return wells.select(*WELL_COLUMNS, *kept)
 
 
 def build_operators(volumetrics: DataFrame) -> DataFrame:

@@ -34,11 +34,16 @@ def operator_well_counts(wells: DataFrame) -> DataFrame:
             .groupBy("operator_baid").agg(F.count(F.lit(1)).alias("operator_well_count")))
 
 
-def production_windows(lines: DataFrame, cfg: C.ScreenerConfig = C.ScreenerConfig()) -> DataFrame:
-    """Recent and early mean volumes per well in one pass over parsed, de-duplicated lines.
+WINDOW_COLUMNS = ["recent_gas_e3m3", "recent_oil_m3", "recent_cond_m3", "recent_water_m3",
+                  "recent_months", "early_gas_e3m3", "early_oil_m3", "early_cond_m3"]
+
+
+def window_aggregates(cfg: C.ScreenerConfig = C.ScreenerConfig()) -> list[Column]:
+    """Aggregates of the recent and early windows over a well's parsed lines.
 
     recent_months counts recent lines, blank ones included, while the means skip NULLs.
-    Early means are NULL for a well without early lines.
+    Early means are NULL for a well without early lines. They can run in the same
+    grouping as the well's lifetime totals.
     """
     m = F.col("ProductionMonth")
     recent, early = m >= cfg.recent_since, m < cfg.early_before
@@ -46,7 +51,7 @@ def production_windows(lines: DataFrame, cfg: C.ScreenerConfig = C.ScreenerConfi
     def mean(cond: Column, c: str) -> Column:
         return F.avg(F.when(cond, F.col(c)))
 
-    return lines.groupBy(F.col("WellID").alias("well_id")).agg(
+    return [
         mean(recent, "GasProduction").alias("recent_gas_e3m3"),
         mean(recent, "OilProduction").alias("recent_oil_m3"),
         mean(recent, "CondensateProduction").alias("recent_cond_m3"),
@@ -54,7 +59,12 @@ def production_windows(lines: DataFrame, cfg: C.ScreenerConfig = C.ScreenerConfi
         F.count(F.when(recent, F.lit(1))).alias("recent_months"),
         mean(early, "GasProduction").alias("early_gas_e3m3"),
         mean(early, "OilProduction").alias("early_oil_m3"),
-        mean(early, "CondensateProduction").alias("early_cond_m3"))
+        mean(early, "CondensateProduction").alias("early_cond_m3")]
+
+
+def production_windows(lines: DataFrame, cfg: C.ScreenerConfig = C.ScreenerConfig()) -> DataFrame:
+    """Recent and early mean volumes per well in one pass over parsed, de-duplicated lines."""
+    return lines.groupBy(F.col("WellID").alias("well_id")).agg(*window_aggregates(cfg))
 
 
 def recent_production(lines: DataFrame, since: str = "2025-07") -> DataFrame:
@@ -194,9 +204,11 @@ def deal_score(df: DataFrame, cfg: C.ScreenerConfig = C.ScreenerConfig()) -> Dat
         "_r_liquids", "_r_boe", "_r_netback")
 
 
-def score_wells(wells: DataFrame, facilities: DataFrame, lines: DataFrame,
-                emissions: DataFrame, cfg: C.ScreenerConfig = C.ScreenerConfig()) -> DataFrame:
-    """The 35-column screener from built tables and parsed, de-duplicated NGL lines."""
-    windows = production_windows(lines, cfg)
+def score_wells(wells: DataFrame, facilities: DataFrame, lines: DataFrame | None,
+                emissions: DataFrame, cfg: C.ScreenerConfig = C.ScreenerConfig(),
+                windows: DataFrame | None = None) -> DataFrame:
+    """The 35-column screener from built tables and parsed, de-duplicated NGL lines (or
+    production windows already aggregated per well)."""
+    windows = windows if windows is not None else production_windows(lines, cfg)
     base = well_economics(screening_candidates(wells, facilities, windows, emissions, cfg), cfg)
     return deal_score(base, cfg).select(*SCREENER_COLUMNS)

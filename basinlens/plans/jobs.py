@@ -81,31 +81,51 @@ def _emissions(r: Raw) -> DataFrame:
     return dimensions.build_facility_emissions(r.volumetrics)
 
 
+def _scored(spark: SparkSession, r: Raw, cfg: C.ScreenerConfig, database: str | None
+            ) -> DataFrame:
+    """Builds facilities, wells (with the production windows in the same aggregation) and
+    facility emissions, each materialised once, then scores the wells.
+
+    With a database the three tables are published there and read back; without one they
+    are checkpointed to the shared checkpoint folder.
+    """
+    io.checkpoint_root(spark)
+    lines = cleaning.ngl_lines(r.ngl_volumes)
+    wells_plus = dimensions.wells_from_lines(lines, r.formations, r.field_codes,
+                                             extra=screening.window_aggregates(cfg))
+    built = {"facilities": _facilities(r), "wells": wells_plus, "facility_emissions": _emissions(r)}
+    if database is None:
+        t = {k: v.checkpoint() for k, v in built.items()}
+        wells = t["wells"].select(*dimensions.WELL_COLUMNS)
+    else:
+        wells_plus = wells_plus.checkpoint()
+        built["wells"] = wells_plus.select(*dimensions.WELL_COLUMNS)
+        t = {k: spark.table(io.publish_table(v, k, database)) for k, v in built.items()}
+        wells = t["wells"]
+        t["wells"] = wells_plus
+    windows = t["wells"].select("well_id", *screening.WINDOW_COLUMNS)
+    return screening.score_wells(wells, t["facilities"], None, t["facility_emissions"], cfg,
+                                 windows=windows)
+
+
 def screener(spark: SparkSession, root: str, cfg: C.ScreenerConfig = C.ScreenerConfig()
              ) -> DataFrame:
     """The scored screener over the raw tables, without publishing.
 
-    The three derived tables it joins (one row per facility, per well, per facility-month)
-    are each materialised once in the checkpoint folder, so the scoring plan reads small
-    stored tables instead of re-deriving them in every branch.
+    The derived tables it joins (one row per facility, per well, per facility-month) are
+    each materialised once in the checkpoint folder, and the production windows come out
+    of the same aggregation as the well totals, so scoring reads small stored tables only.
     """
-    io.checkpoint_root(spark)
-    r = Raw(spark, root)
-    fac, wl, em = (_facilities(r).checkpoint(), _wells(r).checkpoint(), _emissions(r).checkpoint())
-    return screening.score_wells(wl, fac, cleaning.ngl_lines(r.ngl_volumes), em, cfg)
+    return _scored(spark, Raw(spark, root), cfg, None)
 
 
 def build_deal_screener(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE,
                         cfg: C.ScreenerConfig = C.ScreenerConfig()) -> DataFrame:
-    """Builds and publishes wells, facilities and facility emissions, then the screener from
-    the published tables; returns the published screener. Reruns replace every table."""
-    r = Raw(spark, root)
-    built = {"facilities": _facilities(r), "wells": _wells(r), "facility_emissions": _emissions(r)}
-    names = {k: io.publish_table(v, k, database) for k, v in built.items()}
-    gold = screening.score_wells(spark.table(names["wells"]), spark.table(names["facilities"]),
-                                 cleaning.ngl_lines(r.ngl_volumes),
-                                 spark.table(names["facility_emissions"]), cfg)
-    out = _publish(gold, "gold_deal_screener", database)
+    """Builds and publishes wells, facilities and facility emissions, then scores the wells
+    from the published tables and publishes the screener; returns it. Reruns replace every
+    table."""
+    out = _publish(_scored(spark, Raw(spark, root), cfg, database), "gold_deal_screener",
+                   database)
     io.log.info("gold_deal_screener: %d rows", out.count())
     return out
 
