@@ -496,6 +496,174 @@ SCORE_BANDS_SQL = _screener_query("""SELECT well_id, deal_score,
     ELSE 180 END AS INTEGER) AS alpha FROM gold""")
 
 
+ATTACH_PRICES_SQL = _with(COMPONENTS, """SELECT c.well_id, c.production_month, c.gas_e3m3, c.oil_m3,
+  c.condensate_m3, p.wti_usd_bbl, p.wcs_usd_bbl, p.aeco_cad_gj, p.usd_cad
+  FROM components c LEFT JOIN market_prices p ON p.month = c.production_month""")
+
+ENRICH_WELL_MONTHS_SQL = _with(f"{NGL_LINES},\n{WELLS},\n{FACILITIES},\n{COMPONENTS}", """SELECT
+  c.well_id, c.production_month, w.formation, w.field_display_name, f.region, f.latitude,
+  f.longitude, c.gas_e3m3, c.oil_m3, c.condensate_m3, c.water_m3
+  FROM components c LEFT JOIN wells w ON w.well_id = c.well_id
+  LEFT JOIN facilities f ON f.facility_id = w.facility_id""")
+
+OPERATOR_TABLE = f"""op_lines AS (SELECT *, {PRODUCT_CLASS} AS cls FROM current_lines
+             WHERE {is_month('ProductionMonth')} AND OperatorBAID IS NOT NULL),
+operators AS (
+  SELECT s.OperatorBAID AS operator_baid, n.operator_name, s.facility_count
+  FROM (SELECT OperatorBAID, CAST(count(DISTINCT ReportingFacilityID) AS BIGINT) AS facility_count
+        FROM op_lines GROUP BY 1) s
+  LEFT JOIN {_latest_mode('op_lines', 'OperatorBAID', 'ProductionMonth', 'OperatorName', 'operator_name')} n
+    ON n.k = s.OperatorBAID)"""
+
+ENRICH_VOLUMETRICS_SQL = _with(f"{FACILITIES},\n{CURRENT_VOLUMETRICS},\n{OPERATOR_TABLE}", """SELECT
+  v.ProductionMonth, v.ReportingFacilityID, v.OperatorBAID, v.ActivityID, v.ProductID, v.FromToID,
+  v.SubmissionDate, v.Volume, f.facility_type, f.region, f.latitude, f.longitude,
+  o.operator_name AS company_name, o.facility_count AS company_facility_count
+  FROM volumetrics v LEFT JOIN facilities f ON f.facility_id = v.ReportingFacilityID
+  LEFT JOIN operators o ON o.operator_baid = v.OperatorBAID""")
+
+FACILITY_TRANSFER_FLOWS_SQL = _with(CURRENT_VOLUMETRICS, f"""SELECT production_month, from_facility,
+  to_facility, product_class, sum(CASE WHEN sent THEN Volume END) AS sent_volume,
+  sum(CASE WHEN NOT sent THEN Volume END) AS received_volume,
+  coalesce(sum(CASE WHEN sent THEN Volume END), 0.0)
+    - coalesce(sum(CASE WHEN NOT sent THEN Volume END), 0.0) AS imbalance
+  FROM (SELECT ProductionMonth AS production_month, ActivityID = 'DISP' AS sent,
+          CASE WHEN ActivityID = 'DISP' THEN ReportingFacilityID ELSE FromToID END AS from_facility,
+          CASE WHEN ActivityID = 'DISP' THEN FromToID ELSE ReportingFacilityID END AS to_facility,
+          {PRODUCT_CLASS} AS product_class, Volume
+        FROM current_lines WHERE {is_month('ProductionMonth')} AND FromToID IS NOT NULL
+          AND ActivityID IN ('DISP', 'REC'))
+  GROUP BY 1, 2, 3, 4""")
+
+OPERATOR_NAME_VARIANTS_SQL = """SELECT operator_baid, operator_name, line_count, first_month,
+  last_month, name_count, same > 1 AS cosmetic FROM (
+  SELECT *, CAST(count(*) OVER (PARTITION BY operator_baid) AS BIGINT) AS name_count,
+         count(*) OVER (PARTITION BY operator_baid, norm) AS same
+  FROM (SELECT OperatorBAID AS operator_baid, OperatorName AS operator_name,
+          CAST(count(*) AS BIGINT) AS line_count,
+          min(CASE WHEN regexp_full_match(ProductionMonth, '[0-9]{4}-(0[1-9]|1[0-2])') THEN ProductionMonth END) AS first_month,
+          max(CASE WHEN regexp_full_match(ProductionMonth, '[0-9]{4}-(0[1-9]|1[0-2])') THEN ProductionMonth END) AS last_month,
+          upper(regexp_replace(trim(OperatorName), ' +', ' ', 'g')) AS norm
+        FROM volumetrics WHERE OperatorBAID IS NOT NULL AND OperatorName IS NOT NULL
+        GROUP BY 1, 2))
+  WHERE name_count >= 2"""
+
+_NGL_SUM = ("CASE WHEN ethane_m3 IS NOT NULL AND propane_m3 IS NOT NULL AND butane_m3 IS NOT NULL"
+            " AND pentane_m3 IS NOT NULL THEN ethane_m3 + propane_m3 + butane_m3 + pentane_m3 END")
+
+PLANT_NGL_RECOVERY_RANKING_SQL = _with(_DISTINCT_COMPONENTS, f""", g AS (
+  SELECT facility_id, sum(gas_e3m3) AS gas_e3m3, sum({_NGL_SUM}) AS ngl_m3 FROM components
+  GROUP BY 1 HAVING sum(gas_e3m3) > 0),
+y AS (SELECT *, ngl_m3 / gas_e3m3 AS yield FROM g),
+r AS (SELECT facility_id, CAST(rank() OVER (ORDER BY yield DESC) AS INTEGER) AS recovery_rank,
+             percent_rank() OVER (ORDER BY yield) AS pct_rank FROM y WHERE yield IS NOT NULL)
+SELECT y.facility_id, y.gas_e3m3, y.ngl_m3, y.yield, r.recovery_rank, r.pct_rank
+FROM y LEFT JOIN r ON r.facility_id = y.facility_id""")
+
+FACILITY_FLARE_TREND_SQL = _with(EMISSIONS, """, y AS (
+  SELECT facility_id,
+    sum(CASE WHEN substr(production_month, 1, 4) = '2024' THEN flare_volume END)
+      / nullif(sum(CASE WHEN substr(production_month, 1, 4) = '2024' THEN production_volume END), 0) AS intensity_2024,
+    sum(CASE WHEN substr(production_month, 1, 4) = '2025' THEN flare_volume END)
+      / nullif(sum(CASE WHEN substr(production_month, 1, 4) = '2025' THEN production_volume END), 0) AS intensity_2025
+  FROM facility_emissions GROUP BY 1)
+SELECT facility_id, intensity_2024, intensity_2025, change,
+  CASE WHEN change > 0.1 THEN 'worsening' WHEN change < -0.1 THEN 'improving'
+       WHEN change IS NOT NULL THEN 'stable' END AS label
+FROM (SELECT *, intensity_2025 / nullif(intensity_2024, 0) - 1 AS change FROM y)""")
+
+_ROYALTY_RATES = {
+    "oil_rate_pct": ("oil_cad_m3", "q_oil", 10.0, OIL_TIERS, 194.0, 0.001350, 40.0),
+    "gas_rate_pct": ("gas_cad_gj", "q_gas", 5.0, GAS_TIERS, 345.5, 0.0004937, 36.0),
+    "propane_rate_pct": ("propane_cad_m3", "q_oil", 10.0, PROPANE_TIERS, 194.0, 0.001350, 36.0),
+    "butane_rate_pct": ("butane_cad_m3", "q_oil", 10.0, BUTANE_TIERS, 194.0, 0.001350, 36.0),
+}
+_SCHEDULE = f"""{ROYALTY_MONTHS},
+allowance AS (SELECT well_id, c_star FROM ({DRILLING_COST_ALLOWANCE_SQL})
+              WHERE c_star IS NOT NULL AND well_id IN (
+                SELECT well_id FROM completions WHERE spud_date >= DATE '2017-01-01')),
+sched AS (
+  SELECT r.*, a.c_star, p.oil_cad_m3, p.gas_cad_gj, p.propane_cad_m3, p.butane_cad_m3,
+    0.0 + coalesce(sum(r.month_revenue) OVER (PARTITION BY r.well_id ORDER BY r.production_month
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS revenue_before,
+    r.oil_m3 + r.condensate_m3 + r.pentane_m3 + 0.6817 * r.propane_m3 + 0.7908 * r.butane_m3 AS q_oil,
+    r.gas_e3m3 + r.ethane_m3 + 5.6146 * (r.oil_m3 + r.condensate_m3 + r.pentane_m3)
+      + 0.003829 * r.propane_m3 + 0.004441 * r.butane_m3 AS q_gas
+  FROM revenue r JOIN allowance a ON a.well_id = r.well_id
+  LEFT JOIN par_prices p ON p.month = r.production_month),
+rates AS (
+  SELECT *, revenue_before > c_star AS payout,
+    {', '.join(f"CASE WHEN revenue_before > c_star THEN {_rate(pc, q, b, t, th, k, cap)} ELSE 5.0 END AS {out}"
+               for out, (pc, q, b, t, th, k, cap) in _ROYALTY_RATES.items())}
+  FROM sched)"""
+
+ROYALTY_SCHEDULE_SQL = _with(_SCHEDULE, """SELECT well_id, production_month, revenue_before, c_star,
+  payout, oil_rate_pct, gas_rate_pct, propane_rate_pct, butane_rate_pct FROM rates""")
+
+ROYALTY_BY_OPERATOR_MONTH_SQL = _with(_SCHEDULE, """, company AS (
+  SELECT k_w AS well_id, k_m AS production_month, v AS operator_baid FROM (
+    SELECT WellID AS k_w, ProductionMonth AS k_m, OperatorBAID AS v,
+      row_number() OVER (PARTITION BY WellID, ProductionMonth ORDER BY count(*) DESC, OperatorBAID) AS rn
+    FROM (SELECT DISTINCT * FROM ngl_volumes WHERE WellID IS NOT NULL)
+    WHERE OperatorBAID IS NOT NULL GROUP BY 1, 2, 3) WHERE rn = 1),
+rows AS (
+  SELECT r.*, c.operator_baid,
+    coalesce((oil_m3 + condensate_m3 + pentane_m3) * oil_cad_m3, 0.0) * oil_rate_pct / 100
+    + coalesce(propane_m3 * propane_cad_m3, 0.0) * propane_rate_pct / 100
+    + coalesce(butane_m3 * butane_cad_m3, 0.0) * butane_rate_pct / 100
+    + coalesce(energy_gj * gas_cad_gj, 0.0) * gas_rate_pct / 100 AS royalty
+  FROM rates r LEFT JOIN company c ON c.well_id = r.well_id AND c.production_month = r.production_month
+  WHERE oil_rate_pct IS NOT NULL AND gas_rate_pct IS NOT NULL AND propane_rate_pct IS NOT NULL
+    AND butane_rate_pct IS NOT NULL)
+SELECT operator_baid, production_month, CAST(count(DISTINCT well_id) AS BIGINT) AS well_count,
+  sum(month_revenue) AS revenue_cad, sum(royalty) AS royalty_cad,
+  100 * sum(royalty) / nullif(sum(month_revenue), 0) AS effective_rate_pct
+FROM rows GROUP BY 1, 2""")
+
+FORMATION_TYPE_CURVES_SQL = _with(f"{NGL_LINES},\n{WELLS},\n{_DISTINCT_COMPONENTS}", """, wm AS (
+  SELECT well_id, production_month,
+    (sum(coalesce(oil_m3, 0.0)) + sum(coalesce(condensate_m3, 0.0))) * 6.293
+      + sum(coalesce(gas_e3m3, 0.0)) * 5.886 AS boe
+  FROM components GROUP BY 1, 2),
+pts AS (
+  SELECT w.formation, wm.well_id,
+    CAST((CAST(substr(wm.production_month, 1, 4) AS INT) * 12 + CAST(substr(wm.production_month, 6, 2) AS INT))
+       - (CAST(substr(w.first_production_month, 1, 4) AS INT) * 12
+          + CAST(substr(w.first_production_month, 6, 2) AS INT)) AS INTEGER) AS k, wm.boe
+  FROM wm JOIN wells w ON w.well_id = wm.well_id
+  WHERE w.formation IS NOT NULL AND w.first_production_month > '2024-01')
+SELECT formation, k, CAST(count(DISTINCT well_id) AS BIGINT) AS well_count,
+  quantile_cont(boe, 0.1) AS p10, quantile_cont(boe, 0.5) AS p50, quantile_cont(boe, 0.9) AS p90
+FROM pts GROUP BY 1, 2""")
+
+_EXTRACT = """SELECT well_id, facility_id, facility_name, operator_baid, operator_name, formation,
+  field_display_name, pool_name, region, operator_size_bucket, latitude, longitude, cum_boe,
+  recent_boe_per_day, liquids_cut, water_cut, production_trend_pct, netback_cad_per_boe,
+  emissions_intensity, operator_well_count, deal_score FROM gold
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL"""
+_SHORT = f""", short AS (
+  SELECT CAST(row_number() OVER (ORDER BY deal_score DESC NULLS LAST, well_id) AS INTEGER) AS rank, *
+  FROM ({_EXTRACT}) WHERE deal_score >= 50 AND coalesce(liquids_cut, 0.0) * 100 >= 0
+    AND coalesce(recent_boe_per_day, 0.0) >= 0
+  ORDER BY deal_score DESC NULLS LAST, well_id LIMIT 100)"""
+
+SHORTLIST_SQL = _screener_query(_SHORT + "\nSELECT * FROM short")
+SHORTLIST_KPIS_SQL = _screener_query(_SHORT + """
+SELECT CAST(count(*) AS BIGINT) AS wells, CAST(count(DISTINCT operator_baid) AS BIGINT) AS operators,
+  avg(deal_score) AS avg_deal_score, sum(recent_boe_per_day) AS total_boe_per_day FROM short""")
+MAP_CENTER_SQL = _screener_query(_SHORT + """
+SELECT avg(latitude) AS center_latitude, avg(longitude) AS center_longitude FROM short""")
+
+PRICE_SENSITIVITY_SQL = _screener_query(f""", s AS (SELECT unnest([-0.3, -0.15, 0.0, 0.15, 0.3]) AS shock),
+n AS (SELECT CAST(s.shock AS DOUBLE) AS shock, g.well_id,
+  CASE WHEN {_B.replace('r.', 'g.')} > 0 THEN {rnd(
+      "((coalesce(g.recent_oil_m3, 0.0) + coalesce(g.recent_cond_m3, 0.0)) * 6.293 * 75.0 * (1 + CAST(s.shock AS DOUBLE)) * 0.85"
+      " + coalesce(g.recent_gas_e3m3, 0.0) * 87.5 * (1 + CAST(s.shock AS DOUBLE)) * 0.85 - "
+      + _B.replace('r.', 'g.') + " * 12.0) / " + _B.replace('r.', 'g.'), 1)} END AS netback_cad_per_boe
+  FROM gold g, s)
+SELECT shock, well_id, netback_cad_per_boe, netback_cad_per_boe > 0 AS positive FROM n""")
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL stating its result."""
     return {
@@ -537,4 +705,18 @@ def reference_sql() -> dict[str, str]:
         "screener_extract": SCREENER_EXTRACT_SQL,
         "payback_screen": PAYBACK_SCREEN_SQL,
         "score_bands": SCORE_BANDS_SQL,
+        "attach_prices": ATTACH_PRICES_SQL,
+        "enrich_well_months": ENRICH_WELL_MONTHS_SQL,
+        "enrich_volumetrics": ENRICH_VOLUMETRICS_SQL,
+        "facility_transfer_flows": FACILITY_TRANSFER_FLOWS_SQL,
+        "operator_name_variants": OPERATOR_NAME_VARIANTS_SQL,
+        "plant_ngl_recovery_ranking": PLANT_NGL_RECOVERY_RANKING_SQL,
+        "facility_flare_trend": FACILITY_FLARE_TREND_SQL,
+        "royalty_schedule": ROYALTY_SCHEDULE_SQL,
+        "royalty_by_operator_month": ROYALTY_BY_OPERATOR_MONTH_SQL,
+        "formation_type_curves": FORMATION_TYPE_CURVES_SQL,
+        "shortlist": SHORTLIST_SQL,
+        "shortlist_kpis": SHORTLIST_KPIS_SQL,
+        "map_center": MAP_CENTER_SQL,
+        "price_sensitivity_scenarios": PRICE_SENSITIVITY_SQL,
     }
