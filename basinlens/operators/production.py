@@ -313,24 +313,26 @@ def flare_vent_operator_ranking(emissions: DataFrame, facilities: DataFrame, ban
                                 ) -> DataFrame:
     """Companies ranked by flare intensity, with vent intensity and the latest monthly trend.
 
-    The two latest months are found with scalar subqueries over the distinct months.
+    The two latest months come from the distinct months (bounded by the calendar) and are
+    broadcast as a two-row table that labels the matching facility-months.
     """
     fac = facilities.filter(F.col("operator_baid").isNotNull()).select("facility_id", "operator_baid")
-    em = emissions.join(fac, "facility_id")
     months = emissions.select("production_month").distinct()
-    last = months.agg(F.max("production_month")).scalar()
-    prev = months.filter(F.col("production_month") < last).agg(F.max("production_month")).scalar()
-    m = F.col("production_month")
+    latest_two = (months.withColumn("_r", F.row_number().over(
+        Window.orderBy(F.col("production_month").desc()))).filter(F.col("_r") <= 2))
+    em = (emissions.join(fac, "facility_id")
+          .join(F.broadcast(latest_two), "production_month", "left"))
+    r = F.col("_r")
 
-    def month_intensity(which: Column) -> Column:
-        return X.safe_div(F.sum(F.when(m == which, F.col("flare_volume"))),
-                          F.sum(F.when(m == which, F.col("production_volume"))))
+    def month_intensity(which: int) -> Column:
+        return X.safe_div(F.sum(F.when(r == which, F.col("flare_volume"))),
+                          F.sum(F.when(r == which, F.col("production_volume"))))
 
     g = em.groupBy("operator_baid").agg(
         F.sum("flare_volume").alias("_flare"), F.sum("vent_volume").alias("_vent"),
         F.sum("production_volume").alias("_prod"),
-        month_intensity(last).alias("last_flare_intensity"),
-        month_intensity(prev).alias("prev_flare_intensity"))
+        month_intensity(1).alias("last_flare_intensity"),
+        month_intensity(2).alias("prev_flare_intensity"))
     g = g.filter(F.col("_prod") > 0).withColumns({
         "flare_intensity": F.col("_flare") / F.col("_prod"),
         "vent_intensity": F.col("_vent") / F.col("_prod")})

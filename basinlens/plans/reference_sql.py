@@ -664,6 +664,109 @@ n AS (SELECT CAST(s.shock AS DOUBLE) AS shock, g.well_id,
 SELECT shock, well_id, netback_cad_per_boe, netback_cad_per_boe > 0 AS positive FROM n""")
 
 
+FLARE_VENT_OPERATOR_RANKING_SQL = _with(f"{FACILITIES},\n{EMISSIONS}", """, months AS (
+  SELECT max(production_month) AS last FROM facility_emissions),
+prev AS (SELECT max(production_month) AS prev FROM facility_emissions
+         WHERE production_month < (SELECT last FROM months)),
+g AS (
+  SELECT f.operator_baid, sum(e.flare_volume) AS fl, sum(e.vent_volume) AS ve,
+    sum(e.production_volume) AS pr,
+    sum(CASE WHEN e.production_month = (SELECT last FROM months) THEN e.flare_volume END)
+      / nullif(sum(CASE WHEN e.production_month = (SELECT last FROM months) THEN e.production_volume END), 0)
+      AS last_flare_intensity,
+    sum(CASE WHEN e.production_month = (SELECT prev FROM prev) THEN e.flare_volume END)
+      / nullif(sum(CASE WHEN e.production_month = (SELECT prev FROM prev) THEN e.production_volume END), 0)
+      AS prev_flare_intensity
+  FROM facility_emissions e JOIN facilities f ON f.facility_id = e.facility_id
+  WHERE f.operator_baid IS NOT NULL GROUP BY 1 HAVING sum(e.production_volume) > 0)
+SELECT operator_baid, fl / pr AS flare_intensity, ve / pr AS vent_intensity,
+  CAST(rank() OVER (ORDER BY fl / pr DESC) AS INTEGER) AS flare_rank,
+  last_flare_intensity, prev_flare_intensity,
+  CASE WHEN last_flare_intensity IS NULL OR prev_flare_intensity IS NULL THEN NULL
+       WHEN last_flare_intensity > 1.1 * prev_flare_intensity THEN 'worsening'
+       WHEN last_flare_intensity < 0.9 * prev_flare_intensity THEN 'improving'
+       ELSE 'stable' END AS trend
+FROM g""")
+
+OPERATOR_MONTHLY = f"""{CURRENT_VOLUMETRICS},
+op_month AS (
+  SELECT OperatorBAID AS operator_baid, ProductionMonth AS production_month,
+    coalesce(sum(CASE WHEN cls = 'Crude oil' THEN Volume END), 0.0) AS oil_m3,
+    coalesce(sum(CASE WHEN cls = 'Natural gas' THEN Volume END), 0.0) AS gas_e3m3,
+    coalesce(sum(CASE WHEN cls = 'Condensate' THEN Volume END), 0.0) AS condensate_m3,
+    coalesce(sum(CASE WHEN cls = 'Produced water' THEN Volume END), 0.0) AS water_m3,
+    CAST(count(*) AS BIGINT) AS line_count
+  FROM (SELECT *, {PRODUCT_CLASS} AS cls FROM current_lines
+        WHERE {is_month('ProductionMonth')} AND ActivityID = 'PROD' AND OperatorBAID IS NOT NULL)
+  GROUP BY 1, 2)"""
+
+OPERATOR_PRODUCTION_TREND_SQL = _with(OPERATOR_MONTHLY, """, b AS (
+  SELECT operator_baid, production_month, (oil_m3 + condensate_m3) * 6.293 + gas_e3m3 * 5.886 AS boe,
+    CAST(substr(production_month, 1, 4) AS INT) * 12 + CAST(substr(production_month, 6, 2) AS INT) AS idx
+  FROM op_month)
+SELECT c.operator_baid, c.production_month, c.boe, p.boe AS prev_boe,
+  c.boe / nullif(p.boe, 0) - 1 AS change_pct,
+  CASE WHEN c.boe / nullif(p.boe, 0) - 1 > 0.05 THEN 'growing'
+       WHEN c.boe / nullif(p.boe, 0) - 1 < -0.05 THEN 'declining'
+       WHEN c.boe / nullif(p.boe, 0) - 1 IS NOT NULL THEN 'flat' END AS trend
+FROM b c LEFT JOIN b p ON p.operator_baid = c.operator_baid AND p.idx = c.idx - 1""")
+
+PRODUCTION_ROLLUP_SQL = _with(f"{FACILITIES},\n{CURRENT_VOLUMETRICS}", f"""SELECT product_class,
+  production_month, region, facility_type,
+  CAST(CASE grouping(production_month, region, facility_type) WHEN 0 THEN 0 WHEN 1 THEN 1
+       WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS level,
+  sum(Volume) AS total_volume, CAST(count(*) AS BIGINT) AS line_count,
+  CAST(count(DISTINCT ReportingFacilityID) AS BIGINT) AS facility_count
+FROM (SELECT {PRODUCT_CLASS} AS product_class, v.ProductionMonth AS production_month, f.region,
+        f.facility_type, v.Volume, v.ReportingFacilityID
+      FROM current_lines v LEFT JOIN facilities f ON f.facility_id = v.ReportingFacilityID
+      WHERE {is_month('v.ProductionMonth')} AND v.ActivityID = 'PROD')
+GROUP BY GROUPING SETS ((product_class, production_month, region, facility_type),
+  (product_class, production_month, region), (product_class, production_month), (product_class))""")
+
+ROYALTY_BY_FACILITY_MONTH_SQL = ROYALTY_BY_OPERATOR_MONTH_SQL.replace(
+    "OperatorBAID AS v", "ReportingFacilityID AS v").replace(
+    "ORDER BY count(*) DESC, OperatorBAID", "ORDER BY count(*) DESC, ReportingFacilityID").replace(
+    "WHERE OperatorBAID IS NOT NULL GROUP BY", "WHERE ReportingFacilityID IS NOT NULL GROUP BY").replace(
+    "v AS operator_baid", "v AS facility_id").replace(
+    "c.operator_baid", "c.facility_id").replace(
+    "SELECT operator_baid, production_month, CAST(count(DISTINCT well_id)",
+    "SELECT facility_id, production_month, CAST(count(DISTINCT well_id)")
+
+VALIDATE_VOLUMETRICS_SQL = f"""SELECT rule, CAST(failed_lines AS BIGINT) AS failed_lines FROM (
+  SELECT 'bad_month' AS rule, count(*) FILTER (WHERE NOT {is_month('ProductionMonth')}) AS failed_lines
+    FROM volumetrics
+  UNION ALL SELECT 'bad_activity', count(*) FILTER (WHERE NOT coalesce(ActivityID IN
+    ('PROD', 'DISP', 'REC', 'FUEL', 'VENT', 'INJ', 'FLARE'), false)) FROM volumetrics
+  UNION ALL SELECT 'missing_facility', count(*) FILTER (WHERE coalesce(trim(ReportingFacilityID) = '', true))
+    FROM volumetrics
+  UNION ALL SELECT 'missing_volume', count(*) FILTER (WHERE Volume IS NULL) FROM volumetrics
+  UNION ALL SELECT 'repeated_line', (SELECT count(*) FROM volumetrics)
+    - (SELECT count(*) FROM (SELECT DISTINCT * FROM volumetrics)))"""
+
+MAP_POINTS_SQL = _screener_query(_SHORT + """
+SELECT well_id, latitude, longitude,
+  least(9000.0, greatest(800.0, 300.0 * sqrt(greatest(coalesce(recent_boe_per_day, 0.0), 0.0)))) AS radius,
+  CAST(CASE WHEN deal_score IS NULL OR isnan(deal_score) THEN 156 WHEN deal_score >= 85 THEN 22
+    WHEN deal_score >= 70 THEN 132 WHEN deal_score >= 55 THEN 234 WHEN deal_score >= 40 THEN 249
+    ELSE 239 END AS INTEGER) AS red,
+  CAST(CASE WHEN deal_score IS NULL OR isnan(deal_score) THEN 163 WHEN deal_score >= 85 THEN 163
+    WHEN deal_score >= 70 THEN 204 WHEN deal_score >= 55 THEN 179 WHEN deal_score >= 40 THEN 115
+    ELSE 68 END AS INTEGER) AS green,
+  CAST(CASE WHEN deal_score IS NULL OR isnan(deal_score) THEN 175 WHEN deal_score >= 85 THEN 74
+    WHEN deal_score >= 70 THEN 22 WHEN deal_score >= 55 THEN 8 WHEN deal_score >= 40 THEN 22
+    ELSE 68 END AS INTEGER) AS blue,
+  CAST(CASE WHEN deal_score IS NULL OR isnan(deal_score) THEN 140 WHEN deal_score >= 85 THEN 220
+    WHEN deal_score >= 70 THEN 210 WHEN deal_score >= 55 THEN 200 WHEN deal_score >= 40 THEN 190
+    ELSE 180 END AS INTEGER) AS alpha,
+  CAST(round_even(coalesce(liquids_cut, 0.0) * 100, 0) AS INTEGER) AS liquids_pct_label,
+  CAST(round_even(coalesce(production_trend_pct, 0.0) * 100, 0) AS INTEGER) AS trend_pct_label,
+  round_even(deal_score, 1) AS deal_score_label,
+  CAST(round_even(coalesce(recent_boe_per_day, 0.0), 0) AS INTEGER) AS recent_boe_label,
+  round_even(coalesce(netback_cad_per_boe, 0.0), 1) AS netback_label
+FROM short""")
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL stating its result."""
     return {
@@ -719,4 +822,10 @@ def reference_sql() -> dict[str, str]:
         "shortlist_kpis": SHORTLIST_KPIS_SQL,
         "map_center": MAP_CENTER_SQL,
         "price_sensitivity_scenarios": PRICE_SENSITIVITY_SQL,
+        "flare_vent_operator_ranking": FLARE_VENT_OPERATOR_RANKING_SQL,
+        "operator_production_trend": OPERATOR_PRODUCTION_TREND_SQL,
+        "production_rollup": PRODUCTION_ROLLUP_SQL,
+        "royalty_by_facility_month": ROYALTY_BY_FACILITY_MONTH_SQL,
+        "validate_volumetrics": VALIDATE_VOLUMETRICS_SQL,
+        "map_points": MAP_POINTS_SQL,
     }
