@@ -8,8 +8,9 @@ put them in a fresh folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basinlens import config as C
 from basinlens import sources as io
@@ -81,6 +82,14 @@ def _emissions(r: Raw) -> DataFrame:
     return dimensions.build_facility_emissions(r.volumetrics)
 
 
+def _concurrently(steps: dict) -> dict:
+    """Runs independent Spark actions from separate threads so their stages share the
+    cluster; returns each step's result under its name."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {k: pool.submit(fn) for k, fn in steps.items()}
+        return {k: f.result() for k, f in futures.items()}
+
+
 def _scored(spark: SparkSession, r: Raw, cfg: C.ScreenerConfig, database: str | None
             ) -> DataFrame:
     """Builds facilities, wells (with the production windows in the same aggregation) and
@@ -95,12 +104,15 @@ def _scored(spark: SparkSession, r: Raw, cfg: C.ScreenerConfig, database: str |
                                              extra=screening.window_aggregates(cfg))
     built = {"facilities": _facilities(r), "wells": wells_plus, "facility_emissions": _emissions(r)}
     if database is None:
-        t = {k: v.checkpoint() for k, v in built.items()}
+        t = _concurrently({k: v.checkpoint for k, v in built.items()})
         wells = t["wells"].select(*dimensions.WELL_COLUMNS)
     else:
+        def publish(name: str, df: DataFrame):
+            return lambda: spark.table(io.publish_table(df, name, database))
+
         wells_plus = wells_plus.checkpoint()
         built["wells"] = wells_plus.select(*dimensions.WELL_COLUMNS)
-        t = {k: spark.table(io.publish_table(v, k, database)) for k, v in built.items()}
+        t = _concurrently({k: publish(k, v) for k, v in built.items()})
         wells = t["wells"]
         t["wells"] = wells_plus
     windows = t["wells"].select("well_id", *screening.WINDOW_COLUMNS)
@@ -470,22 +482,30 @@ def refresh_screener_tables(spark: SparkSession, root: str, database: str = DEFA
     return io.table_row_counts(t)
 
 
-def _validated(checked: quality.Checked, out_dir: str) -> DataFrame:
-    checked.valid.write.mode("overwrite").parquet(f"{out_dir}/valid")
-    checked.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return checked.counts
+def _validated(spark: SparkSession, checked: quality.Checked, out_dir: str) -> DataFrame:
+    """Evaluates the checks once into ``out_dir/checked``, then writes the valid lines and
+    the quarantine from that copy and returns the failures per rule."""
+    checked.flagged.write.mode("overwrite").parquet(f"{out_dir}/checked")
+    stored = checked.from_flagged(spark.read.parquet(f"{out_dir}/checked"))
+    stored.valid.write.mode("overwrite").parquet(f"{out_dir}/valid")
+    stored.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return stored.counts
 
 
 def validate_volumetrics(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Writes valid lines and a quarantine with rule names; returns failures per rule."""
     out_dir = out_dir or io.scratch_path(spark, "validated-volumetrics")
-    return _validated(quality.validate_volumetrics(Raw(spark, root).volumetrics), out_dir)
+    # Row ids pick the first copy of a repeated line, so the lines come straight from the
+    # scan, whose row order is fixed, rather than through a shuffle.
+    lines = io.read_table(spark, root, "volumetrics")
+    return _validated(spark, quality.validate_volumetrics(lines), out_dir)
 
 
 def validate_ngl_volumes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Writes valid typed lines and a quarantine with rule names; returns failures per rule."""
     out_dir = out_dir or io.scratch_path(spark, "validated-ngl")
-    return _validated(quality.validate_ngl_volumes(Raw(spark, root).ngl_volumes), out_dir)
+    lines = io.read_table(spark, root, "ngl_volumes")
+    return _validated(spark, quality.validate_ngl_volumes(lines), out_dir)
 
 
 def publish_monthly_partitions(spark: SparkSession, root: str, path: str | None = None
