@@ -136,19 +136,53 @@ def type_curve_points(ngl: DataFrame, wells: DataFrame, after: str = "2024-01",
                     "boe"))
 
 
-def formation_type_curves(ngl: DataFrame, wells: DataFrame, after: str = "2024-01",
-                          cfg: C.ScreenerConfig = SCREENER) -> DataFrame:
-    """Exact p10/p50/p90 of BOE per formation and month since first production.
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: tuple[float, ...],
+                      names: tuple[str, ...]) -> DataFrame:
+    """Exact percentiles of ``value`` per group, interpolating linearly at p x (n - 1).
 
-    ``percentile`` interpolates linearly at p x (n - 1); its partial aggregate keeps one
-    count per distinct value of the group.
+    No task holds a whole group: rows are range-partitioned and sorted on (keys, value)
+    and stored once, row counts per (range partition, group) give each partition's offset
+    within its group, and only the rows at the needed ranks are kept and interpolated.
     """
-    pts = type_curve_points(ngl, wells, after, cfg)
-    g = pts.groupBy("formation", "k").agg(
-        F.countDistinct("well_id").alias("well_count"),
-        F.percentile("boe", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9))).alias("_p"))
-    return g.select("formation", "k", "well_count", F.col("_p")[0].alias("p10"),
-                    F.col("_p")[1].alias("p50"), F.col("_p")[2].alias("p90"))
+    spark = df.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = (df.select(*keys, value).repartitionByRange(parts, *keys, value)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    per_part = ranged.groupBy("_pid", *keys).count()
+    offsets = per_part.withColumns({
+        "_offset": F.coalesce(F.sum("count").over(Window.partitionBy(*keys).orderBy("_pid")
+                                                  .rowsBetween(Window.unboundedPreceding, -1)),
+                              F.lit(0)),
+        "_n": F.sum("count").over(Window.partitionBy(*keys))})
+    wanted = offsets.select("_pid", *keys, "_offset", "_n", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(p).alias("p")) for i, p in enumerate(probs)]))
+        .alias("_q"))
+    wanted = wanted.withColumn("_pos", F.col("_q.p") * (F.col("_n") - 1)).withColumns({
+        "_lo": F.floor("_pos"), "_hi": F.ceil("_pos")})
+    local = Window.partitionBy("_pid", *keys).orderBy(value)
+    ranked = ranged.withColumn("_local", F.row_number().over(local) - 1)
+    picked = ranked.join(wanted, ["_pid", *keys]).withColumn("_rank", F.col("_offset") + F.col("_local"))
+    ends = picked.filter((F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
+    per_q = ends.groupBy(*keys, F.col("_q.i").alias("_i"), "_pos", "_lo").agg(
+        F.max(F.when(F.col("_rank") == F.col("_lo"), F.col(value))).alias("_vlo"),
+        F.max(F.when(F.col("_rank") == F.col("_hi"), F.col(value))).alias("_vhi"))
+    per_q = per_q.withColumn("_v", F.col("_vlo") + (F.col("_pos") - F.col("_lo"))
+                             * (F.col("_vhi") - F.col("_vlo")))
+    return per_q.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(n) for i, n in enumerate(names)])
+
+
+def formation_type_curves(ngl: DataFrame, wells: DataFrame, after: str = "2024-01",
+                          cfg: C.ScreenerConfig = SCREENER) -> DataFrame:
+    """Exact p10/p50/p90 of BOE per formation and month since first production, with linear
+    interpolation at p x (n - 1), computed without gathering a group in one task."""
+    pts = type_curve_points(ngl, wells, after, cfg).checkpoint()
+    counts = pts.groupBy("formation", "k").agg(F.countDistinct("well_id").alias("well_count"))
+    bands = exact_percentiles(pts, ["formation", "k"], "boe", (0.1, 0.5, 0.9),
+                              ("p10", "p50", "p90"))
+    return counts.join(bands, ["formation", "k"]).select("formation", "k", "well_count",
+                                                         "p10", "p50", "p90")
 
 
 def formation_type_curves_approx(ngl: DataFrame, wells: DataFrame, after: str = "2024-01",

@@ -271,3 +271,16 @@ def test_yield_drift_uses_six_calendar_months(spark, small):
                 assert row.trailing_yield == pytest.approx(prior.mean())
             else:
                 assert pd.isna(row.trailing_yield)
+
+
+def test_exact_percentiles_with_a_hot_group_and_ties(spark):
+    rng = np.random.default_rng(7)
+    hot = np.round(rng.exponential(50, 3000), 1)
+    rows = [("hot", float(v)) for v in hot] + [("one", 5.0), ("two", 1.0), ("two", 3.0)]
+    rows += [("tied", 2.0)] * 7
+    df = spark.createDataFrame(rows, "g string, v double").repartition(16)
+    got = {r.g: r for r in analytics.exact_percentiles(
+        df, ["g"], "v", (0.1, 0.5, 0.9), ("p10", "p50", "p90")).collect()}
+    for g, vals in (("hot", hot), ("one", [5.0]), ("two", [1.0, 3.0]), ("tied", [2.0] * 7)):
+        assert [got[g].p10, got[g].p50, got[g].p90] == pytest.approx(
+            list(np.percentile(vals, [10, 50, 90])))
