@@ -55,16 +55,20 @@ WELL_COLUMNS = (["well_id", *WELL_ATTRIBUTES, "formation", "field_display_name",
                 + list(WELL_TOTALS))
 
 
-def latest_mode(df: DataFrame, key: str, month: str, attrs: dict[str, str]) -> DataFrame:
+def latest_mode(df: DataFrame, key: str, month: str, attrs: dict[str, str],
+                latest: DataFrame | None = None) -> DataFrame:
     """Per key, each attribute's most frequent non-NULL value in the key's latest month.
 
     Ties go to the smallest value; an attribute that is NULL on every line of that month
     is NULL. Lines are first narrowed to their key's latest month (a join with the
     per-key maximum, which adaptive execution broadcasts when small and splits when
-    skewed), then counted per (key, attribute, value) with map-side combining.
+    skewed), then counted per (key, attribute, value) with map-side combining. A caller
+    that already aggregates per key passes that maximum as ``latest`` (columns ``_k``
+    and ``_m``) to save a pass over ``df``.
     """
     names = list(attrs)
-    latest = df.groupBy(F.col(key).alias("_k")).agg(F.max(month).alias("_m"))
+    if latest is None:
+        latest = df.groupBy(F.col(key).alias("_k")).agg(F.max(month).alias("_m"))
     recent = df.join(latest, (F.col(key) == F.col("_k")) & (F.col(month) == F.col("_m")))
     pairs = F.explode(F.array(*[
         F.struct(F.lit(i).alias("a"), F.col(src).cast("string").alias("v"))
@@ -150,7 +154,6 @@ def build_operators(volumetrics: DataFrame) -> DataFrame:
     """One row per company code from current dated lines: latest name, facility count,
     first and last month and produced volume per product class (0 when none)."""
     lines = dated_lines(current_volumetrics(volumetrics)).filter(F.col("OperatorBAID").isNotNull())
-    names = latest_mode(lines, "OperatorBAID", "ProductionMonth", {"operator_name": "OperatorName"})
     cls = X.product_class("ProductID")
     prod = F.col("ActivityID") == "PROD"
 
@@ -165,6 +168,9 @@ def build_operators(volumetrics: DataFrame) -> DataFrame:
         produced("Natural gas").alias("gas_e3m3"),
         produced("Condensate").alias("condensate_m3"),
         produced("Produced water").alias("water_m3"))
+    latest = stats.select(F.col("OperatorBAID").alias("_k"), F.col("last_month").alias("_m"))
+    names = latest_mode(lines, "OperatorBAID", "ProductionMonth", {"operator_name": "OperatorName"},
+                        latest=latest)
     return (stats.join(names, "OperatorBAID")
             .select(F.col("OperatorBAID").alias("operator_baid"), "operator_name",
                     "facility_count", "first_month", "last_month", "oil_m3", "gas_e3m3",
