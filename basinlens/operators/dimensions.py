@@ -139,7 +139,8 @@ def wells_from_lines(lines: DataFrame, formations: DataFrame, field_codes: DataF
         F.max("ProductionMonth").alias("last_production_month"),
         F.countDistinct("ProductionMonth").alias("active_months"),
         *[F.sum(src).alias(dst) for dst, src in WELL_TOTALS.items()], *extra)
-    attrs = latest_mode(lines, "WellID", "ProductionMonth", WELL_ATTRIBUTES)
+    latest = totals.select(F.col("well_id").alias("_k"), F.col("last_production_month").alias("_m"))
+    attrs = latest_mode(lines, "WellID", "ProductionMonth", WELL_ATTRIBUTES, latest=latest)
     attrs = attrs.withColumnRenamed("WellID", "well_id")
     wells = attrs.join(totals, "well_id")
     forms = F.broadcast(formations.select(F.col("pool_prefix"), F.col("formation")))
