@@ -10,8 +10,8 @@ take quadratic time. Three things avoid it without losing a link:
 - Equal sets are one member.
 - Two sets of the wanted similarity share ``_SHARED`` retained values or more, so each may leave
   its ``_SHARED - 1`` commonest values out and still meet the other.
-- Members of a list meet a few pivots first. Once links have joined members into components,
-  only members of different components go on. Large groups of copies fall together at once.
+- Members of a list meet its most central ones first. Once links have joined members into
+  components, only members of different components go on. Large groups fall together at once.
 """
 
 from __future__ import annotations
@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 
 from basinlens.llm.common import stored
 
-_K = 32         # retained values of a sketch
-_SHARED = 10    # of them in common at a similarity of 0.75, but for one pair in 10 ** 7
-_LEAST = 0.4    # at 0.75, one pair in 10 ** 4 is estimated lower; another list may find it
+_K = 64         # retained values of a sketch
+_SHARED = 31    # of them in common at a similarity of 0.75, but for one pair in a million
+_LEAST = 0.5    # estimates at 0.75 are lower for one pair in a hundred thousand
 _PAIRS_PER_ROW = 200
 _BROADCAST_ROWS = 500_000       # of 16 bytes
 _SKETCH = "id long, text_key long, set_key binary, n_shingles long, sketch array<long>"
@@ -79,7 +79,11 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _inverted_lists(members: DataFrame) -> DataFrame:
-    """``value`` and ``member`` of every retained value that has to find partners."""
+    """``value``, ``member`` and ``centre`` for every retained value that has to find partners.
+
+    ``centre`` tells how many others share the member's values. The text that a group of copies
+    was made from has the highest, as each copy lacks some of the values.
+    """
     values = members.select("member", F.explode("sketch").alias("value"))
     held = values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = values.join(held, "value").join(
@@ -88,8 +92,8 @@ def _inverted_lists(members: DataFrame) -> DataFrame:
     alone = F.col("kept") - F.count("*").over(rarity)
     rank = alone + F.row_number().over(rarity.orderBy("holders", "value"))
     needed = F.least(F.lit(_SHARED), F.ceil(F.col("n_shingles") * 3 / 4))
-    return (shared.withColumn("rank", rank).where(F.col("rank") <= F.col("kept") - needed + 1)
-            .select("value", "member"))
+    return (shared.withColumn("rank", rank).withColumn("centre", F.sum("holders").over(rarity))
+            .where(F.col("rank") <= F.col("kept") - needed + 1).select("value", "member", "centre"))
 
 
 def _spread_join(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -148,14 +152,14 @@ def _links(members: DataFrame, docs: DataFrame) -> DataFrame | None:
     while True:
         mixed = active.groupBy("value").agg(F.min("label").alias("low"), F.max("label").alias("high"))
         active = stored(active.join(mixed.where("low < high"), "value").select(
-            "value", "member", "label"), "open-lists")
+            "value", "member", "centre", "label"), "open-lists")
         if active.isEmpty():
             return found
-        order = F.xxhash64("member", F.lit(pivots))
-        chosen = active.groupBy("value", F.pmod(order, F.lit(pivots)).alias("slot")).agg(
-            F.min(F.struct(order.alias("order"), "member", "label")).alias("pivot")).select(
-            "value", F.col("pivot.member").alias("pivot"), F.col("pivot.label").alias("pivot_label"))
-        chosen = stored(chosen, "pivots")
+        slot = F.pmod(F.xxhash64("member"), F.lit(pivots)).alias("slot")
+        chosen = stored(active.groupBy("value", slot).agg(
+            F.max(F.struct("centre", "member", "label")).alias("most")).select(
+            "value", F.col("most.member").alias("pivot"), F.col("most.label").alias("pivot_label")),
+            "pivots")
         pairs = active.join(chosen, "value").where("label != pivot_label").select(
             "pivot", "member").distinct()
         likely = stored(_spread_join(pairs, sketches).where(
@@ -171,7 +175,7 @@ def _links(members: DataFrame, docs: DataFrame) -> DataFrame | None:
         found = new if found is None else found.union(new)
         labels = components(found)
         active = active.join(labels, "member", "left").select(
-            "value", "member", F.coalesce("label", "member").alias("label"))
+            "value", "member", "centre", F.coalesce("label", "member").alias("label"))
         pivots *= 4
 
 
