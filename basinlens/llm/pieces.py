@@ -25,7 +25,7 @@ class PieceMemory(dict):
     """
 
     def __init__(self, encode: Callable[[str], Sequence[int]], dtype: str,
-                 capacity: int = 600_000):
+                 capacity: int = 400_000):
         super().__init__()
         self._encode = encode
         self._format = {"<u2": "<%dH", "<u4": "<%dI"}[dtype]

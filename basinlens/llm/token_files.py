@@ -219,7 +219,9 @@ def read(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
                     yield from _documents(ids, s.id_bytes, base, shard.starts, docs, of)
 
     key = F.col(keys.columns[0]).cast("long").alias("key")
-    return (keys.select(key).distinct().repartitionByRange("key").sortWithinPartitions("key")
+    # As many tasks as shards: keys are small, but what a task reads for them isn't.
+    return (keys.select(key).distinct().repartitionByRange(max(1, len(shards)), "key")
+            .sortWithinPartitions("key")
             .mapInArrow(look_up, _READ))
 
 
