@@ -239,3 +239,14 @@ def tenths_sum(c: str | Column) -> Column:
     """Sum of one-decimal values rounded to a whole number, computed exactly in tenths."""
     tenths = F.sum(F.round(col(c) * 10).cast("long"))
     return _half_up_quotient(tenths, F.lit(10)).cast("double")
+
+
+def exact_sum(c: Column) -> Column:
+    """Sum of a double column as a double, the same in whatever order rows are added up."""
+    return F.sum(c.cast("decimal(28,6)")).cast("double")
+
+
+def exact_mean(c: Column) -> Column:
+    """Mean of a double column, the same in whatever order rows are added up."""
+    number = c.cast("decimal(28,6)")
+    return F.sum(number).cast("double") / F.nullif(F.count(number), F.lit(0))

@@ -9,6 +9,8 @@ with a size check each round, never all pairs of a group.
 
 from __future__ import annotations
 
+import itertools
+
 from decimal import Decimal
 
 import numpy as np
@@ -38,16 +40,23 @@ def decline_points(ngl: DataFrame, cfg: C.ScreenerConfig = SCREENER) -> DataFram
 
 def exponential_decline_fit(ngl: DataFrame, min_points: int = 6,
                             cfg: C.ScreenerConfig = SCREENER) -> DataFrame:
-    """Least-squares line through ln(BOE) over months per well with enough points."""
+    """Least-squares line through ln(BOE) over months per well with enough points.
+
+    r2 is NULL for a well whose production never changes.
+    """
     pts = decline_points(ngl, cfg)
+    varies = F.min("ln_boe") < F.max("ln_boe")
     fit = pts.groupBy("well_id").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.regr_slope("ln_boe", "t").alias("_slope"),
         F.regr_intercept("ln_boe", "t").alias("_intercept"),
-        F.corr("ln_boe", "t").alias("_r"))
+        varies.alias("_varies"), F.covar_pop("ln_boe", "t").alias("_cov"),
+        F.var_pop("ln_boe").alias("_vy"), F.var_pop("t").alias("_vt"))
     return fit.filter(F.col("n_points") >= min_points).select(
         "well_id", "n_points", F.exp("_intercept").alias("qi_boe"),
-        (-F.col("_slope")).alias("decline_per_month"), F.pow("_r", 2).alias("r2"))
+        (-F.col("_slope")).alias("decline_per_month"), F.when(
+            F.col("_varies") & (F.col("_vy") > 0) & (F.col("_vt") > 0),
+            F.pow("_cov", F.lit(2)) / (F.col("_vy") * F.col("_vt"))).alias("r2"))
 
 
 HYPERBOLIC_SCHEMA = ("well_id string, n_points long, qi_boe double, di_per_month double, "
@@ -302,8 +311,7 @@ def _features(gold: DataFrame) -> DataFrame:
 FEATURES = ("f1", "f2", "f3", "f4")
 
 
-def similar_wells(gold: DataFrame, k: int = 10, cell: float = 0.05, max_rounds: int = 40
-                  ) -> DataFrame:
+def similar_wells(gold: DataFrame, k: int = 10, cell: float = 0.05) -> DataFrame:
     """The k nearest other wells of the same formation by Euclidean distance of liquids
     cut, log rate, water cut and trend; ties by neighbour id.
 
@@ -330,7 +338,7 @@ def similar_wells(gold: DataFrame, k: int = 10, cell: float = 0.05, max_rounds:
         F.struct(*[F.lit(v).alias(f"o{i}") for i, v in enumerate(o, start=1)])
         for o in [(a, b, c, d) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)
                   for d in (-1, 0, 1)]]))
-    for _ in range(max_rounds):
+    while True:
         cells = {f"c{i}": F.floor(F.col(f) / width) for i, f in enumerate(FEATURES, start=1)}
         grid = points.withColumns(cells).select("formation", *cells, F.col("pid").alias("cid"),
                                                 *[F.col(f).alias(f"g{f}") for f in FEATURES])
@@ -357,8 +365,6 @@ def similar_wells(gold: DataFrame, k: int = 10, cell: float = 0.05, max_rounds:
         if pending.isEmpty():
             break
         width *= 2
-    else:
-        raise RuntimeError("similar_wells did not settle every point")
     # Per well: the point's k + 1 nearest wells without the well itself, first k.
     per_well = feats.select("pid", "well_id").join(settled, "pid")
     per_well = per_well.filter(F.col("well_id") != F.col("neighbor_id"))
@@ -369,14 +375,14 @@ def similar_wells(gold: DataFrame, k: int = 10, cell: float = 0.05, max_rounds:
 
 # ---------------------------------------------------------------- graphs
 
-def _connected_min_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _connected_min_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Smallest reachable node label per node of an undirected graph (node, label).
 
     Min-label propagation with pointer jumping; each round's labels are checkpointed, and
     the loop ends when no label changes.
     """
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
                .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("_l")))
         step = (labels.join(via, "node", "left")
@@ -389,7 +395,6 @@ def _connected_min_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int =
         labels = new
         if changed.isEmpty():
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def geographic_asset_packages(gold: DataFrame, cell: float = 0.1) -> DataFrame:
@@ -423,8 +428,7 @@ def geographic_asset_packages(gold: DataFrame, cell: float = 0.1) -> DataFrame:
                                          F.col("package_wells").cast("long"), "package_score")
 
 
-def gas_plant_catchments(volumetrics: DataFrame, facilities: DataFrame, max_hops: int = 1000
-                         ) -> DataFrame:
+def gas_plant_catchments(volumetrics: DataFrame, facilities: DataFrame) -> DataFrame:
     """Every facility whose gas reaches each gas plant through reported dispositions.
 
     Breadth-first search backwards from all plants at once: each round joins the frontier
@@ -440,7 +444,7 @@ def gas_plant_catchments(volumetrics: DataFrame, facilities: DataFrame, max_hops
         F.col("facility_id").alias("plant_id"))
     frontier = plants.select("plant_id", F.col("plant_id").alias("node"))
     reached = None
-    for hops in range(1, max_hops + 1):
+    for hops in itertools.count(1):     # ends, as there are finitely many pairs to reach
         step = (frontier.join(edges, frontier.node == edges.dst)
                 .select("plant_id", F.col("src").alias("source_id"))
                 .filter(F.col("source_id") != F.col("plant_id")).distinct())

@@ -138,7 +138,7 @@ def wells_from_lines(lines: DataFrame, formations: DataFrame, field_codes: DataF
         F.min("ProductionMonth").alias("first_production_month"),
         F.max("ProductionMonth").alias("last_production_month"),
         F.countDistinct("ProductionMonth").alias("active_months"),
-        *[F.sum(src).alias(dst) for dst, src in WELL_TOTALS.items()], *extra)
+        *[X.exact_sum(F.col(src)).alias(dst) for dst, src in WELL_TOTALS.items()], *extra)
     latest = totals.select(F.col("well_id").alias("_k"), F.col("last_production_month").alias("_m"))
     attrs = latest_mode(lines, "WellID", "ProductionMonth", WELL_ATTRIBUTES, latest=latest)
     attrs = attrs.withColumnRenamed("WellID", "well_id")

@@ -49,7 +49,7 @@ def window_aggregates(cfg: C.ScreenerConfig = C.ScreenerConfig()) -> list[Column
     recent, early = m >= cfg.recent_since, m < cfg.early_before
 
     def mean(cond: Column, c: str) -> Column:
-        return F.avg(F.when(cond, F.col(c)))
+        return X.exact_mean(F.when(cond, F.col(c)))
 
     return [
         mean(recent, "GasProduction").alias("recent_gas_e3m3"),

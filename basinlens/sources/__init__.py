@@ -56,7 +56,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     When the session names none, a folder inside the session's warehouse is used and
-    registered, so ``DataFrame.checkpoint`` works; it is never a machine-local folder.
+    registered. On a cluster, name a folder or a warehouse that all executors share.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -99,22 +99,6 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def spread_if_undersplit(df: DataFrame) -> DataFrame:
-    """Spreads a scan that has fewer input splits than the cluster has cores.
-
-    A dataset stored as a few row groups is read by a few tasks, and everything up to the
-    first shuffle runs in them. Large inputs have many more splits than cores and pass
-    through unchanged, so this never adds a shuffle of a big table.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hashing the row position spreads rows evenly and reproducibly, without the sort
-        # a round-robin repartition needs to stay deterministic on retries.
-        return df.repartition(cores, F.monotonically_increasing_id())
-    return df
-
-
 def load_tables(spark: SparkSession, root: str, names: list[str] | tuple[str, ...]
                 ) -> dict[str, DataFrame]:
     """Reads every named table with its declared schema; all are checked before any is used."""
@@ -127,13 +111,26 @@ def register_views(tables: dict[str, DataFrame]) -> None:
 
 
 def publish_table(df: DataFrame, name: str, database: str | None = None) -> str:
-    """Replaces the catalog table ``database.name`` with ``df``; safe to repeat."""
+    """Replaces the catalog table ``database.name`` with ``df``; safe to repeat.
+
+    Each version is written to a folder of its own before the catalog points to it. A write
+    that fails leaves the old table as it was, readers of the old files can finish, and files
+    left by earlier sessions are never in the way.
+    """
     spark = df.sparkSession
-    full = name.lower()
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        full = f"`{database}`.`{name.lower()}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(full)
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
+    full = f"`{home.name}`.`{name.lower()}`"
+    folder = f"{home.locationUri.rstrip('/')}/_versions/{name.lower()}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    known = spark.catalog.tableExists(full)
+    if known and spark.table(full).schema == spark.read.parquet(folder).schema:
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(full)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{folder}'")
     log.info("published %s", full)
     return full
 

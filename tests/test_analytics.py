@@ -284,3 +284,23 @@ def test_exact_percentiles_with_a_hot_group_and_ties(spark):
     for g, vals in (("hot", hot), ("one", [5.0]), ("two", [1.0, 3.0]), ("tied", [2.0] * 7)):
         assert [got[g].p10, got[g].p50, got[g].p90] == pytest.approx(
             list(np.percentile(vals, [10, 50, 90])))
+
+
+def test_constant_production_has_a_fit_without_r2(spark, small):
+    """Wells that produce the same every month, made up for the test."""
+    ngl = io.read_table(spark, small, "ngl_volumes")
+    same = {c: F.lit("10") for c in ("OilProduction", "GasProduction", "CondensateProduction")}
+    ngl = ngl.withColumns(same)
+    constant = {r.well_id for r in analytics.decline_points(ngl).groupBy("well_id").agg(
+        (F.min("ln_boe") == F.max("ln_boe")).alias("same")).where("same").collect()}
+    fits = analytics.exponential_decline_fit(ngl).collect()
+    assert constant and {r.well_id for r in fits if r.r2 is None} == constant & {
+        r.well_id for r in fits}
+
+
+def test_exact_sums_do_not_depend_on_order(spark):
+    from basinlens import functions as X
+    rows = [(v,) for v in (0.1, 0.2, 0.3, 25010.25, -0.6) * 40]
+    sums = {spark.createDataFrame(r, "v double").repartition(n).agg(X.exact_sum(F.col("v"))).first()[0]
+            for n in (1, 3, 7) for r in (rows, rows[::-1])}
+    assert sums == {1000410.0}

@@ -82,3 +82,22 @@ def test_refresh_screener_tables(spark, small):
     gold = spark.table("refreshed.gold_deal_screener")
     assert counts["gold_deal_screener"] == gold.count() == jobs.screener(spark, small).count()
     assert gold.groupBy("well_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_publishing_ignores_files_of_an_earlier_session(spark):
+    """A new session's catalog is empty, but the tables' folders are still there."""
+    first = io.publish_table(spark.range(3), "leftover", "publish_test")
+    home = spark.catalog.getDatabase("publish_test").locationUri
+    spark.range(9).write.parquet(f"{home}/leftover")
+    spark.sql(f"DROP TABLE {first}")
+    for n in (4, 5):
+        io.publish_table(spark.range(n), "leftover", "publish_test")
+        assert spark.table(first).count() == n
+
+
+def test_a_failed_write_keeps_the_published_table(spark):
+    name = io.publish_table(spark.range(3), "kept", "publish_test")
+    with pytest.raises(Exception, match="no good"):
+        io.publish_table(spark.range(5).select(F.raise_error(F.lit("no good")).alias("id")), "kept",
+                         "publish_test")
+    assert spark.table(name).count() == 3

@@ -10,8 +10,8 @@ from tests.compare import diff, duckdb_rows
 
 NAMES = sorted(reference_sql())
 ODD = ["build_wells", "build_facilities", "build_operators", "build_facility_emissions",
-       "build_deal_screener", "geocode_facilities", "cumulative_revenue", "shut_in_wells",
-       "operator_daily_oil_rate", "well_monthly_components", "top_operators"]
+       "geocode_facilities", "cumulative_revenue", "shut_in_wells",
+       "operator_daily_oil_rate", "well_monthly_components"]
 
 
 def _check(spark, root, name):
