@@ -12,6 +12,8 @@ take quadratic time. Three things avoid it without losing a link:
   its ``_SHARED - 1`` commonest values out and still meet the other.
 - Members of a list meet its most central ones first. Once links have joined members into
   components, only members of different components go on. Large groups fall together at once.
+- Shingles that no other set holds are in no intersection. Where two sets can't reach the wanted
+  similarity without them, the pair isn't compared.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from basinlens.llm.common import stored
 _K = 64         # retained values of a sketch
 _SHARED = 31    # of them in common at a similarity of 0.75, but for one pair in a million
 _LEAST = 0.5    # estimates at 0.75 are lower for one pair in a hundred thousand
-_PAIRS_PER_ROW = 200
+_BLOCK = 200    # members that a pivot's items reach in one row
 _BROADCAST_ROWS = 500_000       # of 16 bytes
 _SKETCH = "id long, text_key long, set_key binary, n_shingles long, sketch array<long>"
 
@@ -79,7 +81,8 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _inverted_lists(members: DataFrame) -> DataFrame:
-    """``value``, ``member`` and ``centre`` for every retained value that has to find partners.
+    """``value``, ``member``, ``holders`` and ``centre`` for every retained value that has to find
+    partners.
 
     ``centre`` tells how many others share the member's values. The text that a group of copies
     was made from has the highest, as each copy lacks some of the values.
@@ -93,18 +96,37 @@ def _inverted_lists(members: DataFrame) -> DataFrame:
     rank = alone + F.row_number().over(rarity.orderBy("holders", "value"))
     needed = F.least(F.lit(_SHARED), F.ceil(F.col("n_shingles") * 3 / 4))
     return (shared.withColumn("rank", rank).withColumn("centre", F.sum("holders").over(rarity))
-            .where(F.col("rank") <= F.col("kept") - needed + 1).select("value", "member", "centre"))
+            .where(F.col("rank") <= F.col("kept") - needed + 1)
+            .select("value", "member", "holders", "centre"))
 
 
-def _spread_join(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Adds the columns of both sets of each pair; a pivot of many pairs has several rows."""
-    parts = pairs.groupBy("pivot").agg(F.floor(F.count("*") / _PAIRS_PER_ROW).alias("parts"))
-    dealt = pairs.join(parts, "pivot").withColumn("part", F.pmod("member", F.col("parts") + 1))
-    left = sets.join(parts, sets["member"] == parts["pivot"]).select(
-        "pivot", F.col("items").alias("pivot_items"),
-        F.explode(F.sequence(F.lit(0).cast("long"), "parts")).alias("part"))
-    return dealt.join(left, ["pivot", "part"]).join(sets, "member").select(
-        "pivot", "member", "pivot_items", "items")
+def _blocks(lists: DataFrame) -> DataFrame:
+    """``member`` and ``block``: at most some ``_BLOCK`` members that are likely to be compared
+    with the same pivots, as they meet in the same list."""
+    home = lists.groupBy("member").agg(F.max(F.struct("holders", "value")).alias("most")).select(
+        "member", F.col("most.value").alias("home"))
+    parts = home.groupBy("home").agg((F.floor(F.count("*") / _BLOCK) + 1).alias("parts"))
+    return home.join(parts, "home").select(
+        "member", F.xxhash64("home", F.pmod(F.xxhash64("member"), "parts")).alias("block"))
+
+
+def _bounds(sets: DataFrame) -> DataFrame:
+    """``member``, the ``size`` of its set, and how many of its shingles any other set holds."""
+    alone = (sets.select("member", F.explode("items").alias("item")).groupBy("item")
+             .agg(F.count("*").alias("holders"), F.min("member").alias("member"))
+             .where("holders = 1").groupBy("member").agg(F.count("*").alias("alone")))
+    return sets.select("member", F.size("items").alias("size")).join(alone, "member", "left").select(
+        "member", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Adds the items of both sets to each pair. A pivot's items travel once to each block of
+    members, not once for each pair."""
+    visits = pairs.join(blocks, "member").groupBy("pivot", "block").agg(
+        F.collect_list("member").alias("guests"))
+    pivots = sets.select(F.col("member").alias("pivot"), F.col("items").alias("pivot_items"))
+    return visits.join(pivots, "pivot").join(sets.join(blocks, "member"), "block").where(
+        F.array_contains("guests", F.col("member"))).select("pivot", "member", "pivot_items", "items")
 
 
 def _union_estimate(a: Column, b: Column) -> Column:
@@ -134,10 +156,11 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame, docs: DataFrame) -> DataFrame | None:
-    """``pivot``-``member`` links that join all members of similar sets into components."""
+    """``member`` and ``label`` of all members that are linked with others."""
     lists = stored(_inverted_lists(members), "inverted-lists")
-    wanted = lists.select("member").distinct().join(members, "member")
-    keys = stored(wanted.select("text_key", "member", "set_key"), "candidates")
+    blocks = stored(_blocks(lists), "blocks")
+    keys = stored(blocks.select("member").join(members, "member")
+                  .select("text_key", "member", "set_key"), "candidates")
     texts = keys.select("text_key")
     if keys.count() <= _BROADCAST_ROWS:
         texts = F.broadcast(texts)
@@ -146,37 +169,43 @@ def _links(members: DataFrame, docs: DataFrame) -> DataFrame | None:
              .dropDuplicates(["set_key"]))
     sets = stored(whole.join(keys, "set_key").select("member", F.col("shingles").alias("items")),
                   "shingle-sets")
-    sketches = members.select("member", F.col("sketch").alias("items"))
-    active = lists.withColumn("label", F.col("member"))
+    sketches = sets.select("member", F.slice("items", 1, _K).alias("items"))
+    active = (lists.drop("holders").join(_bounds(sets).where("4 * common >= 3 * size"), "member")
+              .withColumn("label", F.col("member")))
     found, labels, pivots = None, None, 1
     while True:
-        mixed = active.groupBy("value").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        active = stored(active.join(mixed.where("low < high"), "value").select(
-            "value", "member", "centre", "label"), "open-lists")
+        held = active.groupBy("value", "label").agg(F.count("*").alias("rows"))
+        mixed = held.groupBy("value").agg(F.max(F.struct("rows", "label")).alias("most"),
+                                          F.count("*").alias("labels")).where("labels > 1")
+        active = stored(active.join(mixed, "value").select(
+            *active.columns, (F.col("label") != F.col("most.label")).alias("apart")), "open-lists")
         if active.isEmpty():
-            return found
+            return labels
+        # Of two members with different labels, one at least is apart from the list's main label.
         slot = F.pmod(F.xxhash64("member"), F.lit(pivots)).alias("slot")
-        chosen = stored(active.groupBy("value", slot).agg(
-            F.max(F.struct("centre", "member", "label")).alias("most")).select(
-            "value", F.col("most.member").alias("pivot"), F.col("most.label").alias("pivot_label")),
+        chosen = stored(active.where("apart").groupBy("value", slot).agg(
+            F.max(F.struct("centre", "member", "label", "size", "common")).alias("most")).select(
+            "value", F.col("most.member").alias("pivot"), F.col("most.label").alias("pivot_label"),
+            F.col("most.size").alias("pivot_size"), F.col("most.common").alias("pivot_common")),
             "pivots")
-        pairs = active.join(chosen, "value").where("label != pivot_label").select(
-            "pivot", "member").distinct()
-        likely = stored(_spread_join(pairs, sketches).where(
+        pairs = active.join(chosen, "value").where(
+            "label != pivot_label and 7 * least(common, pivot_common) >= 3 * (size + pivot_size)"
+        ).select("pivot", "member").distinct()
+        likely = stored(_compared(pairs, sketches, blocks).where(
             _union_estimate(F.col("pivot_items"), F.col("items")) >= _LEAST)
             .select("pivot", "member"), "likely-pairs")
-        common = F.size(F.array_intersect("pivot_items", "items"))
-        union = F.size("pivot_items") + F.size("items") - common
-        new = stored(_spread_join(likely, sets).where(100 * common >= 75 * union)
+        both = F.size(F.array_intersect("pivot_items", "items"))
+        union = F.size("pivot_items") + F.size("items") - both
+        new = stored(_compared(likely, sets, blocks).where(100 * both >= 75 * union)
                      .select("pivot", "member"), "new-links")
         # A pivot has met everyone in its list.
         active = active.join(chosen.select("value", F.col("pivot").alias("member")),
-                             ["value", "member"], "left_anti").drop("label")
+                             ["value", "member"], "left_anti").drop("label", "apart")
         found = new if found is None else found.union(new)
         labels = components(found)
-        active = active.join(labels, "member", "left").select(
-            "value", "member", "centre", F.coalesce("label", "member").alias("label"))
-        pivots *= 4
+        active = active.join(labels, "member", "left").withColumn(
+            "label", F.coalesce("label", "member"))
+        pivots *= 64
 
 
 def _grouped(docs: DataFrame, id_column: str, text: str) -> DataFrame:
@@ -189,10 +218,10 @@ def _grouped(docs: DataFrame, id_column: str, text: str) -> DataFrame:
         F.min("id").alias("first_id"), F.first("text_key").alias("text_key"),
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
         .withColumn("member", F.monotonically_increasing_id()), "shingle-classes")
-    found = _links(members, keyed)
+    labels = _links(members, keyed)
     of = members.select("set_key", "first_id", F.col("member").alias("label"))
-    if found is not None:
-        joined = of.withColumnRenamed("label", "member").join(components(found), "member", "left")
+    if labels is not None:
+        joined = of.withColumnRenamed("label", "member").join(labels, "member", "left")
         joined = joined.withColumn("label", F.coalesce("label", "member"))
         smallest = joined.groupBy("label").agg(F.min("first_id").alias("first_id"))
         of = joined.select("set_key", "label").join(smallest, "label")
