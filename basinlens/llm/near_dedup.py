@@ -119,6 +119,13 @@ def _bounds(sets: DataFrame) -> DataFrame:
         "member", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
 
 
+def _only(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of some members. Only these are shuffled, if the members can be broadcast."""
+    if members.count() <= _BROADCAST_ROWS:
+        members = F.broadcast(members)
+    return rows.join(members, "member", "left_semi")
+
+
 def _compared(pairs: DataFrame, sets: DataFrame, blocks: DataFrame) -> DataFrame:
     """Adds the items of both sets to each pair. A pivot's items travel once to each block of
     members, not once for each pair."""
@@ -144,14 +151,14 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         near = (edges.join(labels.toDF("other", "label"), "other").groupBy("member")
                 .agg(F.min("label").alias("near")))
-        nearer = labels.join(near, "member").select("member", F.least("label", "near").alias("via"))
+        nearer = labels.join(near, "member").select(
+            "member", F.least("label", "near").alias("via"), F.col("label").alias("old"))
         # A label is a member itself, so its own label is at least as small.
         jump = labels.toDF("via", "far")
         new = stored(nearer.join(jump, "via").select(
-            "member", F.least("via", "far").alias("label")), "labels")
-        moved = new.join(labels.withColumnRenamed("label", "old"), "member").where("label < old")
-        labels = new
-        if moved.isEmpty():
+            "member", F.least("via", "far").alias("label"), "old"), "labels")
+        labels = new.drop("old")
+        if new.where("label < old").isEmpty():
             return labels
 
 
@@ -169,7 +176,7 @@ def _links(members: DataFrame, docs: DataFrame) -> DataFrame | None:
              .dropDuplicates(["set_key"]))
     sets = stored(whole.join(keys, "set_key").select("member", F.col("shingles").alias("items")),
                   "shingle-sets")
-    sketches = sets.select("member", F.slice("items", 1, _K).alias("items"))
+    sketches = members.select("member", F.col("sketch").alias("items"))
     active = (lists.drop("holders").join(_bounds(sets).where("4 * common >= 3 * size"), "member")
               .withColumn("label", F.col("member")))
     found, labels, pivots = None, None, 1
@@ -191,21 +198,27 @@ def _links(members: DataFrame, docs: DataFrame) -> DataFrame | None:
         pairs = active.join(chosen, "value").where(
             "label != pivot_label and 7 * least(common, pivot_common) >= 3 * (size + pivot_size)"
         ).select("pivot", "member").distinct()
-        likely = stored(_compared(pairs, sketches, blocks).where(
+        open_sketches = _only(sketches, active.select("member").distinct())
+        likely = stored(_compared(pairs, open_sketches, blocks).where(
             _union_estimate(F.col("pivot_items"), F.col("items")) >= _LEAST)
             .select("pivot", "member"), "likely-pairs")
+        # A pivot has met everyone in its list.
+        active = active.join(chosen.select("value", F.col("pivot").alias("member")),
+                             ["value", "member"], "left_anti").drop("apart")
+        pivots *= 4096
+        if likely.isEmpty():
+            continue
+        compared = likely.select("pivot").union(likely.select("member")).toDF("member").distinct()
         both = F.size(F.array_intersect("pivot_items", "items"))
         union = F.size("pivot_items") + F.size("items") - both
-        new = stored(_compared(likely, sets, blocks).where(100 * both >= 75 * union)
+        new = stored(_compared(likely, _only(sets, compared), blocks).where(100 * both >= 75 * union)
                      .select("pivot", "member"), "new-links")
-        # A pivot has met everyone in its list.
-        active = active.join(chosen.select("value", F.col("pivot").alias("member")),
-                             ["value", "member"], "left_anti").drop("label", "apart")
+        if new.isEmpty():
+            continue
         found = new if found is None else found.union(new)
         labels = components(found)
-        active = active.join(labels, "member", "left").withColumn(
+        active = active.drop("label").join(labels, "member", "left").withColumn(
             "label", F.coalesce("label", "member"))
-        pivots *= 64
 
 
 def _grouped(docs: DataFrame, id_column: str, text: str) -> DataFrame:
