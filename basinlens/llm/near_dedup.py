@@ -5,12 +5,12 @@ the same retained value meet in that value's inverted list. Candidates pass if t
 their union, made from their two sketches, estimates enough overlap; then the full sets decide.
 
 Lists of values that many documents share can be long, and comparing all their members would
-take quadratic time. Three things avoid it without losing a link:
+take quadratic time. Four things avoid it without losing a link:
 
 - Equal sets are one member.
 - Two sets of the wanted similarity share ``_SHARED`` retained values or more, so each may leave
   its ``_SHARED - 1`` commonest values out and still meet the other.
-- Members of a list meet its most central ones first. Once links have joined members into
+- Members of a list meet its most central one first. Once links have joined members into
   components, only members of different components go on. Large groups fall together at once.
 - Shingles that no other set holds are in no intersection. Where two sets can't reach the wanted
   similarity without them, the pair isn't compared.
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ from basinlens.llm.common import stored
 _K = 64         # retained values of a sketch
 _SHARED = 31    # of them in common at a similarity of 0.75, but for one pair in a million
 _LEAST = 0.5    # estimates at 0.75 are lower for one pair in a hundred thousand
-_BLOCK = 200    # members that a pivot's items reach in one row
+_BLOCK_ITEMS = 10_000   # shingles of the members that are compared in one go
 _BROADCAST_ROWS = 500_000       # of 16 bytes
 _SKETCH = "id long, text_key long, set_key binary, n_shingles long, sketch array<long>"
 
@@ -81,8 +81,8 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _inverted_lists(members: DataFrame) -> DataFrame:
-    """``value``, ``member``, ``holders`` and ``centre`` for every retained value that has to find
-    partners.
+    """``value``, ``member``, ``n_shingles``, ``holders`` and ``centre`` for every retained value
+    that has to find partners.
 
     ``centre`` tells how many others share the member's values. The text that a group of copies
     was made from has the highest, as each copy lacks some of the values.
@@ -97,15 +97,16 @@ def _inverted_lists(members: DataFrame) -> DataFrame:
     needed = F.least(F.lit(_SHARED), F.ceil(F.col("n_shingles") * 3 / 4))
     return (shared.withColumn("rank", rank).withColumn("centre", F.sum("holders").over(rarity))
             .where(F.col("rank") <= F.col("kept") - needed + 1)
-            .select("value", "member", "holders", "centre"))
+            .select("value", "member", "n_shingles", "holders", "centre"))
 
 
 def _blocks(lists: DataFrame) -> DataFrame:
-    """``member`` and ``block``: at most some ``_BLOCK`` members that are likely to be compared
-    with the same pivots, as they meet in the same list."""
-    home = lists.groupBy("member").agg(F.max(F.struct("holders", "value")).alias("most")).select(
-        "member", F.col("most.value").alias("home"))
-    parts = home.groupBy("home").agg((F.floor(F.count("*") / _BLOCK) + 1).alias("parts"))
+    """``member`` and ``block``: members with some ``_BLOCK_ITEMS`` shingles in all that are likely
+    to be compared with the same pivots, as they meet in the same list."""
+    home = lists.groupBy("member").agg(F.max(F.struct("holders", "value")).alias("most"),
+                                       F.first("n_shingles").alias("size")).select(
+        "member", "size", F.col("most.value").alias("home"))
+    parts = home.groupBy("home").agg((F.floor(F.sum("size") / _BLOCK_ITEMS) + 1).alias("parts"))
     return home.join(parts, "home").select(
         "member", F.xxhash64("home", F.pmod(F.xxhash64("member"), "parts")).alias("block"))
 
@@ -119,27 +120,71 @@ def _bounds(sets: DataFrame) -> DataFrame:
         "member", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
 
 
-def _only(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows of some members. Only these are shuffled, if the members can be broadcast."""
-    if members.count() <= _BROADCAST_ROWS:
-        members = F.broadcast(members)
-    return rows.join(members, "member", "left_semi")
+def _linked_labels(block: pa.Table) -> pa.Table:
+    """Compares the guests of a block with its members, by sketches and then by whole sets.
 
+    Returns pairs of labels that a link joins. Labels joined by earlier links count as one, so
+    there are fewer pairs than rows, however many links the block has.
+    """
+    guest, label = block["guest"].to_numpy(), block["label"].to_numpy().copy()
+    items = block["items"].combine_chunks()
+    size = items.value_lengths().to_numpy()
+    end = np.cumsum(size)
+    owner = np.repeat(np.arange(len(size)), size)
+    values, codes = np.unique(items.flatten().to_numpy(), return_inverse=True)
+    place = np.arange(len(codes)) - (end - size)[owner]
+    sketch = np.full((len(size), _K), len(values))      # codes are in the order of the hashes
+    sketch[owner[place < _K], place[place < _K]] = codes[place < _K]
+    last = np.where(size > _K, sketch[:, -1], len(values) - 1)
+    of_member = ~guest[owner]
+    member_owner, member_codes = owner[of_member], codes[of_member]
+    pairs = []
+    for g in np.flatnonzero(guest):
+        apart = ~guest & (label != label[g])
+        if not apart.any():
+            continue
+        has = np.zeros(len(values) + 1, bool)
+        has[codes[end[g] - size[g]:end[g]]] = True
+        # Up to this value, the two sketches hold all of the union.
+        known = np.minimum(last, last[g])
+        within = sketch <= known[:, None]
+        both = (has[sketch] & within).sum(1)
+        union = within.sum(1) + np.searchsorted(sketch[g], known, "right") - both
+        likely = apart & (both >= _LEAST * union)
+        if not likely.any():
+            continue
+        both = np.bincount(member_owner, has[member_codes], len(size))
+        linked = likely & (100 * both >= 75 * (size + size[g] - both))
+        for other in np.unique(label[linked]):
+            pairs.append((label[g], other))
+            label[label == other] = label[g]
+    found = np.array(pairs, "int64").reshape(-1, 2)
+    return pa.table({"pivot": found[:, 0], "member": found[:, 1]})
 
-def _compared(pairs: DataFrame, sets: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Adds the items of both sets to each pair. A pivot's items travel once to each block of
-    members, not once for each pair."""
-    visits = pairs.join(blocks, "member").groupBy("pivot", "block").agg(
-        F.collect_list("member").alias("guests"))
-    pivots = sets.select(F.col("member").alias("pivot"), F.col("items").alias("pivot_items"))
-    return visits.join(pivots, "pivot").join(sets.join(blocks, "member"), "block").where(
-        F.array_contains("guests", F.col("member"))).select("pivot", "member", "pivot_items", "items")
 
+def _compared(active: DataFrame, pivots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of labels joined by links between the pivots and the members of their lists.
 
-def _union_estimate(a: Column, b: Column) -> Column:
-    """The similarity of two sets, from the smallest values of the union of their sketches."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, _K)
-    return F.size(F.array_intersect(F.array_intersect(a, b), union)) / F.size(union)
+    A pivot's set travels once to each block of members. Where many pivots visit a block, they
+    are dealt to several copies of it, so that no task gets more than two blocks' worth of sets.
+    """
+    places = active.groupBy("value", "block").agg(
+        F.min("label").alias("least"), F.max("label").alias("most"),
+        F.min("size").alias("smallest"), F.max("common").alias("common"))
+    visits = stored(places.join(pivots, "value").where(
+        "(least != pivot_label or most != pivot_label)"
+        " and 7 * least(common, pivot_common) >= 3 * (smallest + pivot_size)")
+        .select("block", "pivot", "pivot_label", "pivot_size").distinct(), "visits")
+    parts = visits.groupBy("block").agg(
+        (F.floor(F.sum("pivot_size") / _BLOCK_ITEMS) + 1).alias("parts"))
+    guests = visits.join(parts, "block").select(
+        "block", F.pmod(F.xxhash64("pivot"), "parts").alias("part"), F.lit(True).alias("guest"),
+        F.col("pivot").alias("member"), F.col("pivot_label").alias("label"))
+    hosts = active.select("block", "member", "label").distinct().join(parts, "block").select(
+        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+        F.lit(False).alias("guest"), "member", "label")
+    return (guests.union(hosts).join(sets, "member").groupBy("block", "part")
+            .applyInArrow(_linked_labels, "pivot long, member long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -176,49 +221,31 @@ def _links(members: DataFrame, docs: DataFrame) -> DataFrame | None:
              .dropDuplicates(["set_key"]))
     sets = stored(whole.join(keys, "set_key").select("member", F.col("shingles").alias("items")),
                   "shingle-sets")
-    sketches = members.select("member", F.col("sketch").alias("items"))
-    active = (lists.drop("holders").join(_bounds(sets).where("4 * common >= 3 * size"), "member")
-              .withColumn("label", F.col("member")))
-    found, labels, pivots = None, None, 1
-    while True:
+    active = (lists.select("value", "member", "centre").join(
+        _bounds(sets).where("4 * common >= 3 * size"), "member").join(blocks, "member")
+        .withColumn("label", F.col("member")))
+    found, labels = None, None
+    # First the most central member of each list meets the others, then all that are still apart.
+    for slot in (F.lit(0), F.col("member")):
         held = active.groupBy("value", "label").agg(F.count("*").alias("rows"))
         mixed = held.groupBy("value").agg(F.max(F.struct("rows", "label")).alias("most"),
                                           F.count("*").alias("labels")).where("labels > 1")
         active = stored(active.join(mixed, "value").select(
             *active.columns, (F.col("label") != F.col("most.label")).alias("apart")), "open-lists")
-        if active.isEmpty():
-            return labels
         # Of two members with different labels, one at least is apart from the list's main label.
-        slot = F.pmod(F.xxhash64("member"), F.lit(pivots)).alias("slot")
-        chosen = stored(active.where("apart").groupBy("value", slot).agg(
+        pivots = active.where("apart").groupBy("value", slot.alias("slot")).agg(
             F.max(F.struct("centre", "member", "label", "size", "common")).alias("most")).select(
             "value", F.col("most.member").alias("pivot"), F.col("most.label").alias("pivot_label"),
-            F.col("most.size").alias("pivot_size"), F.col("most.common").alias("pivot_common")),
-            "pivots")
-        pairs = active.join(chosen, "value").where(
-            "label != pivot_label and 7 * least(common, pivot_common) >= 3 * (size + pivot_size)"
-        ).select("pivot", "member").distinct()
-        open_sketches = _only(sketches, active.select("member").distinct())
-        likely = stored(_compared(pairs, open_sketches, blocks).where(
-            _union_estimate(F.col("pivot_items"), F.col("items")) >= _LEAST)
-            .select("pivot", "member"), "likely-pairs")
-        # A pivot has met everyone in its list.
-        active = active.join(chosen.select("value", F.col("pivot").alias("member")),
-                             ["value", "member"], "left_anti").drop("apart")
-        pivots *= 4096
-        if likely.isEmpty():
-            continue
-        compared = likely.select("pivot").union(likely.select("member")).toDF("member").distinct()
-        both = F.size(F.array_intersect("pivot_items", "items"))
-        union = F.size("pivot_items") + F.size("items") - both
-        new = stored(_compared(likely, _only(sets, compared), blocks).where(100 * both >= 75 * union)
-                     .select("pivot", "member"), "new-links")
+            F.col("most.size").alias("pivot_size"), F.col("most.common").alias("pivot_common"))
+        new = stored(_compared(active, pivots, sets), "new-links")
+        active = active.drop("apart")
         if new.isEmpty():
             continue
         found = new if found is None else found.union(new)
         labels = components(found)
         active = active.drop("label").join(labels, "member", "left").withColumn(
             "label", F.coalesce("label", "member"))
+    return labels
 
 
 def _grouped(docs: DataFrame, id_column: str, text: str) -> DataFrame:
