@@ -109,19 +109,25 @@ def hyperbolic_decline_fit(ngl: DataFrame, min_points: int = 6,
         _fit_hyperbolic, HYPERBOLIC_SCHEMA)
 
 
-def production_forecast(ngl: DataFrame, wells: DataFrame, horizon: int = 6,
+def production_forecast(ngl: DataFrame, wells: DataFrame, horizon: int = 6, idle_months: int = 3,
                         cfg: C.ScreenerConfig = SCREENER) -> DataFrame:
-    """Monthly BOE for the next months per well (exponential fit) and per formation (sum
-    of its wells' forecasts)."""
-    pts = decline_points(ngl, cfg)
-    last = pts.groupBy("well_id").agg(F.max("_idx").alias("_last_idx"), F.max("t").alias("_last_t"))
-    fit = exponential_decline_fit(ngl, cfg=cfg).join(last, "well_id")
-    steps = fit.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    """Monthly BOE per well (exponential fit) and per formation (sum of its wells' forecasts)
+    for the months after the table's last one.
+
+    Wells that produced nothing in the table's last ``idle_months`` months count as shut in and
+    get no forecast.
+    """
+    latest = ngl.filter(X.is_month("ProductionMonth")).agg(F.max("ProductionMonth")).first()[0]
+    now = X.month_index(F.lit(latest).cast("string"))
+    spans = decline_points(ngl, cfg).groupBy("well_id").agg(
+        F.min("_idx").alias("_first_idx"), F.max("_idx").alias("_last_idx"))
+    active = spans.filter(F.col("_last_idx") > now - idle_months)
+    steps = exponential_decline_fit(ngl, cfg=cfg).join(active, "well_id").withColumn(
+        "horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    age = now + F.col("horizon") - F.col("_first_idx")
     per_well = steps.select(
-        "well_id", "horizon", X.month_from_index(F.col("_last_idx") + F.col("horizon"))
-        .alias("forecast_month"),
-        (F.col("qi_boe") * F.exp(-F.col("decline_per_month") * (F.col("_last_t") + F.col("horizon"))))
-        .alias("boe_forecast"))
+        "well_id", "horizon", X.month_from_index(now + F.col("horizon")).alias("forecast_month"),
+        (F.col("qi_boe") * F.exp(-F.col("decline_per_month") * age)).alias("boe_forecast"))
     form = (per_well.join(wells.select("well_id", "formation"), "well_id")
             .filter(F.col("formation").isNotNull())
             .groupBy("formation", "forecast_month", "horizon")

@@ -304,3 +304,25 @@ def test_exact_sums_do_not_depend_on_order(spark):
     sums = {spark.createDataFrame(r, "v double").repartition(n).agg(X.exact_sum(F.col("v"))).first()[0]
             for n in (1, 3, 7) for r in (rows, rows[::-1])}
     assert sums == {1000410.0}
+
+
+def test_forecast_starts_after_the_last_month_of_the_table(spark, small):
+    """Made-up wells: one halves each month, one is steady but misses the last month, and one is
+    shut in."""
+    months = [f"2024-{m:02d}" for m in range(1, 9)]
+    rows = [("halving", m, str(1280 / 2 ** i)) for i, m in enumerate(months)]
+    rows += [("steady", m, "10") for m in months[:-1]]
+    rows += [("shut", m, "500") for m in ["2023-11", "2023-12", *months[:5]]]
+    given = spark.createDataFrame(rows, "WellID string, ProductionMonth string, OilProduction string")
+    ngl = given.select(*(given[f.name] if f.name in given.columns
+                         else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in io.read_table(spark, small, "ngl_volumes").schema))
+    wells = given.select(F.col("WellID").alias("well_id"), F.lit("F").alias("formation")).distinct()
+    steady = analytics.decline_points(ngl).where("well_id = 'steady'").first().boe
+    got = analytics.production_forecast(ngl, wells).collect()
+    assert {r.entity for r in got if r.level == "well"} == {"halving", "steady"}
+    total = sorted((r.forecast_month, r.wells, r.boe_forecast) for r in got if r.level == "formation")
+    assert [(m, n) for m, n, _ in total] == [(m, 2) for m in (
+        "2024-09", "2024-10", "2024-11", "2024-12", "2025-01", "2025-02")]
+    assert [v for *_, v in total] == pytest.approx(
+        [steady * (1 + 128 / 2 ** (7 + h)) for h in range(1, 7)])
