@@ -441,9 +441,9 @@ def gas_plant_catchments(volumetrics: DataFrame, facilities: DataFrame) -> DataF
     with the (distinct) disposition edges and drops pairs already reached, so a pair is
     kept at its shortest hop count.
     """
-    lines = dated_lines(current_volumetrics(volumetrics)).filter(
+    lines = current_volumetrics(dated_lines(volumetrics).filter(
         (F.col("ActivityID") == "DISP") & F.col("FromToID").isNotNull()
-        & (X.product_class("ProductID") == "Natural gas"))
+        & (X.product_class("ProductID") == "Natural gas")))
     edges = lines.select(F.col("ReportingFacilityID").alias("src"),
                          F.col("FromToID").alias("dst")).distinct().checkpoint()
     plants = facilities.filter(F.col("facility_type_code") == "GP").select(

@@ -36,6 +36,9 @@ def current_volumetrics(volumetrics: DataFrame) -> DataFrame:
     with NULL equal to NULL; dates compare as text with NULL lowest. Lines that share the
     greatest date of their key are all kept. The latest date per key comes from a partial
     aggregate and is joined back, so a hot key never sits in one task's memory.
+
+    Filters on key columns keep or drop whole keys, so apply them to the input: they then
+    reach both scans.
     """
     key = VOLUMETRICS_LINE_KEY
     latest = (volumetrics.groupBy(*key)

@@ -143,9 +143,9 @@ def operator_daily_oil_rate(volumetrics: DataFrame, units: C.DocumentedUnits = D
 
     Consumers sort by rate descending, then name.
     """
-    lines = dated_lines(current_volumetrics(volumetrics)).filter(
+    lines = current_volumetrics(dated_lines(volumetrics).filter(
         (F.col("ActivityID") == "PROD")
-        & (F.col("ProductID").contains("OIL") | F.col("ProductID").contains("CRD")))
+        & (F.col("ProductID").contains("OIL") | F.col("ProductID").contains("CRD"))))
     g = lines.groupBy(F.col("OperatorName").alias("operator_name")).agg(
         F.sum("Volume").alias("_v"), F.countDistinct("ProductionMonth").alias("_m"))
     rate = F.round(F.col("_v") * units.bbl_per_m3 / (F.col("_m") * units.days_per_month), 0)
@@ -200,11 +200,11 @@ def operator_name_variants(volumetrics: DataFrame) -> DataFrame:
 def facility_transfer_flows(volumetrics: DataFrame) -> DataFrame:
     """What each facility reports sending to another against what the receiver reports
     receiving, per month and product class, in one grouped pass (no join)."""
-    lines = dated_lines(current_volumetrics(volumetrics)).filter(F.col("FromToID").isNotNull())
+    lines = current_volumetrics(dated_lines(volumetrics).filter(
+        F.col("FromToID").isNotNull() & F.col("ActivityID").isin("DISP", "REC")))
     act, me, other = F.col("ActivityID"), F.col("ReportingFacilityID"), F.col("FromToID")
     sent = act == "DISP"
-    recv = act == "REC"
-    flows = lines.filter(sent | recv).select(
+    flows = lines.select(
         F.col("ProductionMonth").alias("production_month"),
         F.when(sent, me).otherwise(other).alias("from_facility"),
         F.when(sent, other).otherwise(me).alias("to_facility"),
@@ -221,7 +221,7 @@ def production_rollup(volumetrics: DataFrame, facilities: DataFrame) -> DataFram
 
     level 0 groups month, region and type; 1 month and region; 2 month; 3 the class.
     """
-    lines = dated_lines(current_volumetrics(volumetrics)).filter(F.col("ActivityID") == "PROD")
+    lines = current_volumetrics(dated_lines(volumetrics).filter(F.col("ActivityID") == "PROD"))
     fac = facilities.select(F.col("facility_id").alias("ReportingFacilityID"), "region",
                             "facility_type")
     df = lines.join(fac, "ReportingFacilityID", "left").select(
