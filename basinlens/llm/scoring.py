@@ -1,20 +1,20 @@
 """Log probabilities of texts by context-tree weighting over bytes.
 
-A text is a sequence of words and one end. Each word is its bytes and a space; each byte is
-eight binary decisions, whose context is the bytes before it in the word. A node of the
-context tree estimates a decision from its own counts (Krichevsky-Trofimov), and context-tree
-weighting mixes the estimates of all depths by how well each explains the corpus.
-
-Counts cover all training documents. Contexts that hold less than a small share of the
-training bytes are merged with their siblings, so the tree has a size bound whatever the size
-of the corpus, and can be sent to every task.
+A text is its words, each followed by a space, and one end. Each byte is eight binary
+decisions, whose context is the bytes before it in the word. A node of the context tree
+estimates a decision from its own counts (Krichevsky-Trofimov), and context-tree weighting
+mixes the estimates of all depths by how well each explains the corpus.
+
+Counts cover every context of all training documents. The tree is weighted in parts: contexts
+that end in the same three bytes are weighted together in one task, and only sums for the last
+two bytes, of which there are at most 65,536, meet on the driver.
 """
 
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,32 +25,50 @@ from pyspark.sql import functions as F
 from basinlens.llm.common import stored
 
 _DEPTH = 6
-_SHARE = 2.0 ** -15     # of the training bytes in a context: at most 2 ** 15 for each depth
-_BLOCK = 32 << 20       # bytes of text that share a list of words
-_START = int.from_bytes(b" " * _DEPTH, "big")      # the context of a word's first byte
-_END = 10               # the byte that stands for the end of a text
+_TOP = 2                # contexts up to this depth are weighted on the driver
+_PARTS = 1024           # of the tree below them
+_BLOCK = 32 << 20       # bytes of text that share a list of words and one of contexts
+_SLICE = 8 << 20        # bytes of text looked at together
+_GAP = " " * _DEPTH     # between words, so that contexts end there
 _BLOCKS = ("block long, id long, held_out boolean, codes binary, code int, word string, "
-           "train long")
+           "train long, part int, grams binary, counts binary")
+
+
+def _runs(size: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cuts items of these sizes into runs of about ``most`` in all, or of one larger item."""
+    total, at = np.cumsum(size), 0
+    while at < len(size):
+        to = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + most)))
+        yield at, to
+        at = to
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents as codes into the list of words of their block, and those lists."""
+    """Documents as codes into the list of words of their block, those lists, and the counts
+    of the block's bytes in context."""
     for batch in batches:
-        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy())
-        at = 0
-        while at < len(batch):
-            to = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + _BLOCK)))
+        size = pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy()
+        for at, to in _runs(size, _BLOCK):
             yield from _block(batch.slice(at, to - at))
-            at = to
+
+
+def _rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
+    """``n`` rows of the table of blocks, null where no column is given."""
+    fields = [field.split() for field in _BLOCKS.split(", ")]
+    kinds = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "binary": pa.binary(),
+             "string": pa.string()}
+    return pa.RecordBatch.from_arrays(
+        [columns[name] if name in columns else pa.nulls(n, kinds[kind]) for name, kind in fields],
+        names=[name for name, _ in fields])
 
 
 def _block(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     text = pc.fill_null(docs.column(2), "").cast(pa.large_string())
-    words = pc.ascii_split_whitespace(pc.ascii_lower(text))
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(text)))
     owner = pc.list_parent_indices(words).to_numpy()
     coded = words.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
-    empty = pc.index(coded.dictionary, "").as_py()      # white space at an end of a text
+    empty = pc.index(coded.dictionary, "").as_py()      # the only word of an empty text
     owner, codes = owner[codes != empty], codes[codes != empty]
     ends = np.searchsorted(owner, np.arange(len(docs) + 1))
     training = ~docs.column(1).to_numpy(zero_copy_only=False)
@@ -59,50 +77,56 @@ def _block(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     n, v = len(docs), len(coded.dictionary)
     packed = pa.array([codes[a:b].astype("<i4").tobytes() for a, b in zip(ends, ends[1:])],
                       pa.binary())
-    names = [field.split()[0] for field in _BLOCKS.split(", ")]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(np.full(n, block)), docs.column(0), docs.column(1), packed,
-         pa.nulls(n, pa.int32()), pa.nulls(n, pa.string()), pa.nulls(n, pa.int64())], names=names)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(np.full(v, block)), pa.nulls(v, pa.int64()), pa.nulls(v, pa.bool_()),
-         pa.nulls(v, pa.binary()), pa.array(np.arange(v, dtype="int32")),
-         coded.dictionary.cast(pa.string()), pa.array(train, pa.int64())], names=names
-    ).filter(pc.not_equal(coded.dictionary, ""))
-
-
-def _positions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of the words and the space after each, below the ``_DEPTH`` bytes before it
-    in one number; and the word that each belongs to."""
-    gap = b" " * _DEPTH
-    data = np.frombuffer(gap + gap.join(words) + gap, "uint8")
-    part = data != 32
-    part[1:] |= data[:-1] != 32
-    at = np.flatnonzero(part)
-    gram = np.zeros(len(at), "int64")
-    for back in range(_DEPTH, -1, -1):
-        gram = gram << 8 | data[at - back]
-    return gram, np.cumsum(np.r_[0, gram[:-1] & 255 == 32])[:len(gram)]
-
-
-def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct bytes in context with their counts, added up over many words at a time."""
-    words: list[bytes] = []
-    counts: list[np.ndarray] = []
-
-    def added() -> pa.RecordBatch:
-        gram, owner = _positions(words)
-        found, which = np.unique(gram, return_inverse=True)
-        n = np.bincount(which, np.concatenate(counts)[owner])
-        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["gram", "n"])
-
-    for batch in batches:
-        words += batch.column(0).cast(pa.binary()).to_pylist()
-        counts.append(batch.column(1).to_numpy())
-        if len(words) >= 500_000:
-            yield added()
-            words, counts = [], []
-    if words:
-        yield added()
+    yield _rows(n, block=pa.array(np.full(n, block)), id=docs.column(0), held_out=docs.column(1),
+                codes=packed)
+    yield _rows(v, block=pa.array(np.full(v, block)), code=pa.array(np.arange(v, dtype="int32")),
+                word=coded.dictionary.cast(pa.string()), train=pa.array(train, pa.int64())
+                ).filter(pc.not_equal(coded.dictionary, ""))
+    gram, count = np.zeros(0, "int64"), np.zeros(0, "int64")
+    for counted in (True, False):
+        some = words.filter(pa.array(training == counted))
+        size = pc.binary_length(text.filter(pa.array(training == counted))).to_numpy()
+        for a, b in _runs(size, _SLICE):
+            found, times = np.unique(_grams(some.slice(a, b - a))[0], return_counts=True)
+            gram, place = np.unique(np.r_[gram, found], return_inverse=True)
+            count = np.bincount(place, np.r_[count, times * counted]).astype("int64")
+    part = ((gram >> 8 * (_DEPTH - _TOP)) * 2654435761 >> 16) % _PARTS
+    order = np.argsort(part, kind="stable")
+    found, starts = np.unique(part[order], return_index=True)
+    cut = list(zip(starts, [*starts[1:], len(order)]))
+    yield _rows(len(found), block=pa.array(np.full(len(found), block)),
+                part=pa.array(found.astype("int32")),
+                grams=pa.array([_packed(gram[order[a:b]]) for a, b in cut], pa.binary()),
+                counts=pa.array([_packed(count[order[a:b]]) for a, b in cut], pa.binary()))
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed with all first bytes together, then all second ones and so on."""
+    return zlib.compress(numbers.astype("<i8").view("uint8").reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), "uint8").reshape(8, -1).T.copy().view("<i8")[:, 0]
+
+
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of texts, which are lists of words, and where each text starts.
+
+    A byte is the lowest in a number; above it are the ``_DEPTH`` bytes before it, the last one
+    highest. So the contexts of each depth are the highest bytes.
+    """
+    start, gap, end, none = (pa.scalar(x, pa.large_string()) for x in (" " * _DEPTH, _GAP, "\n", ""))
+    joined = pc.binary_join(texts, gap)
+    framed = pc.binary_join_element_wise(
+        start, joined, pc.if_else(pc.equal(joined, none), none, gap), end, none)
+    ends = np.cumsum(pc.binary_length(framed).to_numpy())
+    data = np.frombuffer(framed.buffers()[2], "uint8")[:ends[-1]]
+    before = np.r_[np.uint8(10), data[:-1]]
+    part = (data != 32) | (before != 32) & (before != 10)    # only the first space of a gap
+    gram = data.astype("int64")
+    for back in range(1, _DEPTH + 1):
+        gram[back:] |= data[:-back].astype("int64") << 8 * (_DEPTH + 1 - back)
+    return gram[part], np.r_[0, np.cumsum(part)[ends[:-1] - 1]]
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -118,118 +142,87 @@ def _block_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
             - np.log(np.pi))
 
 
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones at the 255 binary decisions of a byte, numbered as in a heap."""
-    tree = np.zeros((len(counts), 512))
-    tree[:, 256:] = counts
-    for node in range(255, 0, -1):
-        tree[:, node] = tree[:, 2 * node] + tree[:, 2 * node + 1]
-    return tree[:, 2:512:2], tree[:, 3:512:2]
-
-
-@dataclass
-class Model:
-    """``contexts[d]`` are the sorted contexts of depth d; ``rows[d]`` starts their rows in
-    ``log10``, which has the log probability of each of the 256 bytes."""
-
-    contexts: list[np.ndarray]
-    rows: list[int]
-    log10: np.ndarray
-
-    @classmethod
-    def of(cls, tables: list[tuple[np.ndarray, np.ndarray]]) -> Model:
-        """Weights the tree; ``tables[d]`` are sorted contexts with their counts of bytes."""
-        parents = [None] + [np.searchsorted(tables[d - 1][0], tables[d][0] & ((1 << 8 * (d - 1)) - 1))
-                            for d in range(1, len(tables))]
-        merged, stop, below = [], [], None
-        for d in range(len(tables) - 1, -1, -1):
-            counts = tables[d][1]
-            own = _block_probability(*_decisions(counts))
-            rest = counts.copy()
-            split = np.zeros(len(counts), bool)
-            children = np.zeros_like(own)
-            if d + 1 < len(tables) and len(tables[d + 1][0]):
-                np.subtract.at(rest, parents[d + 1], tables[d + 1][1])
-                np.add.at(children, parents[d + 1], below)
-                split[parents[d + 1]] = True
-            # What the kept contexts below don't cover is one more context.
-            zeros, ones = _decisions(rest)
-            children += _block_probability(zeros, ones)
-            weighted = np.where(split[:, None], np.logaddexp(own, children) - np.log(2), own)
-            stop.insert(0, np.where(split[:, None], np.exp(own - np.log(2) - weighted), 1.0)
-                        .astype("float32"))
-            merged.insert(0, ((ones + 0.5) / (zeros + ones + 1)).astype("float32"))
-            below = weighted
-        out, mix, left = [], None, None
-        for d, (_, counts) in enumerate(tables):
-            zeros, ones = _decisions(counts)
-            one = (ones + 0.5) / (zeros + ones + 1)
-            mix = 0 if d == 0 else mix[parents[d]]
-            left = 1 if d == 0 else left[parents[d]]
-            mix = mix + left * stop[d] * one
-            left = left * (1 - stop[d])
-            out.append(_bytes(mix + left * merged[d]))
-        return cls([c for c, _ in tables], np.cumsum([0, *(len(c) for c, _ in tables)]).tolist(),
-                   np.vstack(out))
-
-    def _log10(self, gram: np.ndarray) -> np.ndarray:
-        """Of each last byte after those before it, in its deepest known context."""
-        row = np.zeros(len(gram), "int64")
-        for d in range(1, len(self.contexts)):
-            known = self.contexts[d]
-            if len(known):
-                context = gram >> 8 & ((1 << 8 * d) - 1)
-                at = np.minimum(np.searchsorted(known, context), len(known) - 1)
-                row = np.where(known[at] == context, self.rows[d] + at, row)
-        return self.log10[row, gram & 255]
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word with the space after it."""
-        gram, owner = _positions(words)
-        return np.bincount(owner, self._log10(gram), len(words))
-
-    def end(self) -> float:
-        """The log10 probability that a text ends where a word could begin."""
-        return float(self._log10(np.array([_START << 8 | _END]))[0])
-
-
-def _bytes(one: np.ndarray) -> np.ndarray:
-    """Log10 probabilities of 256 bytes from those of a one at each binary decision."""
-    tree = np.zeros((len(one), 512), "float32")
-    for node in range(1, 256):
-        tree[:, 2 * node] = tree[:, node] + np.log10(1 - one[:, node - 1])
-        tree[:, 2 * node + 1] = tree[:, node] + np.log10(one[:, node - 1])
-    return tree[:, 256:]
-
-
-def fit(words: DataFrame, n_texts: int) -> Model:
-    """Learns from ``word`` and ``n``, the counts of a corpus of ``n_texts`` texts."""
-    grams = stored(words.where("n > 0").select("word", "n").mapInArrow(_grams, "gram long, n double")
-                   .groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    total = (grams.agg(F.sum("n")).first()[0] or 0) + n_texts
-    depth = F.explode(F.sequence(F.lit(0), F.lit(_DEPTH))).alias("depth")
-    kept = (grams.select("gram", "n", depth)
-            .select("depth", F.expr("gram & (shiftleft(1L, 8 * (depth + 1)) - 1)").alias("gram"), "n")
-            .groupBy("depth", "gram").agg(F.sum("n").alias("n"))
-            .groupBy("depth", F.shiftright("gram", 8).alias("context"))
-            .agg(F.sum("n").alias("n"), F.collect_list(F.struct(
-                F.expr("gram & 255").alias("byte"), "n")).alias("bytes"))
-            .where((F.col("n") >= _SHARE * total) | (F.col("depth") == 0)).collect())
-    tables = []
-    for d in range(_DEPTH + 1):
-        found = {r.context: r.bytes for r in kept if r.depth == d}
-        ends = _START & ((1 << 8 * d) - 1)
-        if d == 0 or n_texts >= _SHARE * total:
-            found.setdefault(ends, [])
-        contexts = np.array(sorted(found), "int64")
-        counts = np.zeros((len(contexts), 256))
-        for i, context in enumerate(contexts.tolist()):
-            for byte, n in found[context]:
-                counts[i, byte] = n
-            if context == ends:
-                counts[i, _END] += n_texts
-        tables.append((contexts, counts))
-    return Model.of(tables)
+def _decisions(gram: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The eight binary decisions of each byte in context.
+
+    Returns their distinct keys (the context above the number of the decision, as in a heap),
+    zeros and ones, and for each byte the places of its decisions and their outcomes.
+    """
+    byte = (gram & 255 | 256)[:, None]
+    bit = np.arange(7, -1, -1)
+    one = byte >> bit & 1
+    key, place = np.unique((gram >> 8 << 8)[:, None] | byte >> bit + 1, return_inverse=True)
+    place = place.reshape(one.shape)
+    ones = np.bincount(place.ravel(), (count[:, None] * one).ravel(), len(key))
+    both = np.bincount(place.ravel(), np.repeat(count, 8), len(key))
+    return key, both - ones, ones, place, one
+
+
+def _raise(depths: int, key: np.ndarray, zeros: np.ndarray, ones: np.ndarray,
+           below: np.ndarray | None = None) -> tuple[list[tuple], tuple[np.ndarray, ...]]:
+    """Weights so many depths of the tree, from the deepest up.
+
+    ``below`` has the log probability by the contexts below each key. Returns for each depth
+    the weight of its own estimates, these, and the places of the keys one depth above; and
+    the sums for the keys above all of them.
+    """
+    levels = []
+    for _ in range(depths):
+        own = _block_probability(zeros, ones)
+        weighted = own if below is None else np.logaddexp(own, below) - np.log(2)
+        stop = np.ones(len(key)) if below is None else np.exp(own - np.log(2) - weighted)
+        key, place = np.unique(key >> 16 << 8 | key & 255, return_inverse=True)
+        levels.append((stop, (ones + 0.5) / (zeros + ones + 1), place))
+        zeros, ones, below = (np.bincount(place, x, len(key)) for x in (zeros, ones, weighted))
+    return levels, (key, zeros, ones, below)
+
+
+def _mix(levels: list[tuple], mix: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Adds the estimates of these depths to ``mix``, from the top down; ``left`` is the weight
+    that remains for the depths below."""
+    for stop, one, place in reversed(levels):
+        mix, left = mix[place] + left[place] * stop * one, left[place] * (1 - stop)
+    return mix, left
+
+
+def _merged(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct bytes in context of all blocks, their counts, and the places of each block's."""
+    grams = [_unpacked(x.as_py()) for x in lists["grams"]]
+    gram, place = np.unique(np.concatenate(grams), return_inverse=True)
+    count = np.bincount(place, np.concatenate([_unpacked(x.as_py()) for x in lists["counts"]]))
+    return gram, count, np.split(place, np.cumsum([len(g) for g in grams])[:-1])
+
+
+def byte_scores(lists: DataFrame) -> DataFrame:
+    """Log10 probabilities of bytes in context, learned from the counts of all blocks.
+
+    Takes and returns lists by ``block`` and ``part`` of the tree. Bytes that only held-out
+    texts have are in the lists with a count of 0.
+    """
+    def summed(lists_: pa.Table) -> pa.Table:
+        gram, count, _ = _merged(lists_)
+        _, sums = _raise(_DEPTH - _TOP, *_decisions(gram, count)[:3])
+        return pa.table(dict(zip(("key", "zeros", "ones", "below"), sums)))
+
+    top = (lists.groupBy("part").applyInArrow(summed, "key long, zeros double, ones double, below double")
+           .groupBy("key").agg(F.sum("zeros"), F.sum("ones"), F.sum("below")).toArrow())
+    sums = [c.to_numpy() for c in top.columns]
+    order = np.argsort(sums[0])
+    keys = sums[0][order]
+    levels, (root, *_) = _raise(_TOP + 1, *(x[order] for x in sums))
+    mix, left = _mix(levels, np.zeros(len(root)), np.ones(len(root)))
+
+    def scored(lists_: pa.Table) -> pa.Table:
+        gram, count, places = _merged(lists_)
+        key, zeros, ones, place, one = _decisions(gram, count)
+        levels_, (above, *_) = _raise(_DEPTH - _TOP, key, zeros, ones)
+        at = np.searchsorted(keys, above)
+        chance = _mix(levels_, mix[at], left[at])[0][place]
+        log10 = np.log10(np.where(one == 1, chance, 1 - chance)).sum(axis=1).astype("<f4")
+        return pa.table({"block": lists_["block"], "grams": lists_["grams"],
+                         "log10s": pa.array([log10[p].tobytes() for p in places], pa.binary())})
+
+    return lists.groupBy("part").applyInArrow(scored, "block long, grams binary, log10s binary")
 
 
 def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text: str = "text"
@@ -246,38 +239,42 @@ def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text: st
                                 docs[text].alias("text")).mapInArrow(_blocks, _BLOCKS), "word-blocks")
     listed = blocks.where("word is not null")
     words = stored(listed.groupBy("word").agg(F.sum("train").alias("n")), "words")
-    texts = blocks.where("word is null")
+    texts = blocks.where("codes is not null")
     n_texts = texts.where("not held_out").count()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     total, distinct = total + n_texts, distinct + (n_texts > 0)
-    model = fit(words, n_texts)
-    end = model.end()
     floor = float(np.log10(total + distinct + 1))
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = model.score(batch.column(0).cast(pa.binary()).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)],
-                                             names=["word", "n", "log10"])
-
-    def summed(docs_: pa.Table, words_: pa.Table) -> pa.Table:
-        size = (pc.max(words_["code"]).as_py() or 0) + 1
-        n, log10 = np.zeros(size), np.zeros(size)
-        n[words_["code"]] = words_["n"]
-        log10[words_["code"]] = words_["log10"]
-        by = np.stack([n > 0, np.log10(n + 1) - floor, log10])
-        sums = np.array([[len(c), *by[:, c].sum(axis=1)] for c in
-                         (np.frombuffer(x.as_py(), "<i4") for x in docs_["codes"])])
-        last = (n_texts > 0, np.log10(n_texts + 1) - floor, end)
+    def summed(docs_: pa.Table, found: pa.Table) -> pa.Table:
+        words_ = found.filter(pc.is_valid(found["code"])).sort_by("code")
+        codes_ = words_["code"].to_numpy()
+        n = words_["n"].to_numpy()
+        by = np.stack([n > 0, np.log10(n + 1) - floor])
+        word = words_["word"].combine_chunks().cast(pa.large_string())
+        lists = found.filter(pc.is_valid(found["grams"]))
+        known = pa.array(np.concatenate([_unpacked(x.as_py()) for x in lists["grams"]]))
+        log10 = np.concatenate([np.frombuffer(x.as_py(), "<f4") for x in lists["log10s"]])
+        packed = docs_["codes"].combine_chunks()
+        size = pc.binary_length(packed).to_numpy().astype("int64")
+        sums = []
+        for a, b in _runs(size, _SLICE):
+            at = np.searchsorted(codes_, np.frombuffer(b"".join(packed[a:b].to_pylist()), "<i4"))
+            ends = np.r_[0, np.cumsum(size[a:b] // 4)]
+            gram, starts = _grams(pa.LargeListArray.from_arrays(ends, word.take(pa.array(at))))
+            tree = log10[pc.index_in(pa.array(gram), value_set=known).to_numpy()]
+            so_far = np.c_[[0, 0], np.cumsum(by[:, at], axis=1)]
+            sums.append(np.c_[np.diff(so_far[:, ends]).T, np.add.reduceat(tree, starts, dtype="float64")])
+        n_known, base, tree = np.concatenate(sums).T
         return pa.table({"id": docs_["id"], "held_out": docs_["held_out"],
-                         "n_tokens": sums[:, 0].astype("int64") + 1,
-                         "n_known": sums[:, 1].astype("int64") + int(last[0]),
-                         "train_tokens": np.full(len(sums), total),
-                         "base_score": sums[:, 2] + last[1], "score": sums[:, 3] + last[2]})
-
-    known = words.mapInArrow(scored, "word string, n long, log10 double")
-    looked_up = listed.select("block", "code", "word").join(known, "word").select(
-        F.col("block").alias("in_block"), "code", "n", "log10")
+                         "n_tokens": size // 4 + 1,
+                         "n_known": n_known.astype("int64") + int(n_texts > 0),
+                         "train_tokens": np.full(len(size), total),
+                         "base_score": base + np.log10(n_texts + 1) - floor, "score": tree})
+
+    scores = byte_scores(blocks.where("grams is not null").select("block", "part", "grams", "counts"))
+    looked_up = (listed.select("block", "code", "word").join(words, "word")
+                 .select("block", "code", "word", "n")
+                 .unionByName(scores, allowMissingColumns=True).withColumnRenamed("block", "in_block"))
     return (texts.select("block", "id", "held_out", "codes").groupBy("block")
             .cogroup(looked_up.groupBy("in_block")).applyInArrow(
                 summed, "id long, held_out boolean, n_tokens long, n_known long, "

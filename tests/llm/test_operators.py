@@ -169,8 +169,21 @@ def test_scores_follow_counts_and_sum_to_one(spark, odd_docs, no_docs):
     rows = scoring.score(odd_docs, F.lit(False)).collect()
     assert len(rows) == odd_docs.count() and all(r.score < 0 and r.n_known == r.n_tokens for r in rows)
     assert scoring.score(no_docs, F.lit(False)).isEmpty()
-    one = np.random.default_rng(0).random((3, 255))
-    assert np.allclose((10 ** scoring._bytes(one)).sum(axis=1), 1, atol=1e-4)
+    every = (ord("a") << 48) + np.arange(256)       # each byte after one context
+    lists = spark.createDataFrame([(1, 0, scoring._packed(every), scoring._packed(every % 3))],
+                                  "block long, part int, grams binary, counts binary")
+    log10 = np.frombuffer(scoring.byte_scores(lists).first().log10s, "<f4")
+    assert (10.0 ** log10).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_rare_words_are_learned_in_a_large_corpus(spark):
+    rng = random.Random(5)
+    common = [(i, " ".join(words(rng, 4000)), False) for i in range(40)]
+    rare = [(100 + i, "zyxwvu", False) for i in range(8)]
+    asked = [(200, "zyxwvu", True), (201, "zuwxvy", True)]
+    docs = spark.createDataFrame(common + rare + asked, "doc_id long, text string, held boolean")
+    found = {r.id: r.score for r in scoring.score(docs, F.col("held")).where("held_out").collect()}
+    assert found[200] > found[201] + 4
 
 
 def test_rates_meet_targets(spark):
