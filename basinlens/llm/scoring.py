@@ -1,9 +1,9 @@
 """Log probabilities of texts by context-tree weighting over bytes.
 
 A text is its words, each followed by a space, and one end. Each byte is eight binary
-decisions, whose context is the bytes before it in the word. A node of the context tree
-estimates a decision from its own counts (Krichevsky-Trofimov), and context-tree weighting
-mixes the estimates of all depths by how well each explains the corpus.
+decisions, whose context is the bytes before it, across words, so that their order counts. A
+node of the context tree estimates a decision from its own counts (Krichevsky-Trofimov), and
+context-tree weighting mixes the estimates of all depths by how well each explains the corpus.
 
 Counts cover every context of all training documents. The tree is weighted in parts: contexts
 that end in the same three bytes are weighted together in one task, and only sums for the last
@@ -29,7 +29,6 @@ _TOP = 2                # contexts up to this depth are weighted on the driver
 _PARTS = 1024           # of the tree below them
 _BLOCK = 32 << 20       # bytes of text that share a list of words and one of contexts
 _SLICE = 8 << 20        # bytes of text looked at together
-_GAP = " " * _DEPTH     # between words, so that contexts end there
 _BLOCKS = ("block long, id long, held_out boolean, codes binary, code int, word string, "
            "train long, part int, grams binary, counts binary")
 
@@ -115,18 +114,19 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     A byte is the lowest in a number; above it are the ``_DEPTH`` bytes before it, the last one
     highest. So the contexts of each depth are the highest bytes.
     """
-    start, gap, end, none = (pa.scalar(x, pa.large_string()) for x in (" " * _DEPTH, _GAP, "\n", ""))
+    start, gap, end, none = (pa.scalar(x, pa.large_string()) for x in (" " * _DEPTH, " ", "\n", ""))
     joined = pc.binary_join(texts, gap)
     framed = pc.binary_join_element_wise(
         start, joined, pc.if_else(pc.equal(joined, none), none, gap), end, none)
     ends = np.cumsum(pc.binary_length(framed).to_numpy())
+    starts = np.r_[0, ends[:-1]]
     data = np.frombuffer(framed.buffers()[2], "uint8")[:ends[-1]]
-    before = np.r_[np.uint8(10), data[:-1]]
-    part = (data != 32) | (before != 32) & (before != 10)    # only the first space of a gap
+    part = np.ones(len(data), bool)
+    part[starts[:, None] + np.arange(_DEPTH)] = False       # only context of a text's first bytes
     gram = data.astype("int64")
     for back in range(1, _DEPTH + 1):
         gram[back:] |= data[:-back].astype("int64") << 8 * (_DEPTH + 1 - back)
-    return gram[part], np.r_[0, np.cumsum(part)[ends[:-1] - 1]]
+    return gram[part], starts - _DEPTH * np.arange(len(starts))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:

@@ -186,6 +186,14 @@ def test_rare_words_are_learned_in_a_large_corpus(spark):
     assert found[200] > found[201] + 4
 
 
+def test_scores_depend_on_word_order(spark):
+    docs = spark.createDataFrame([(i, "red cat sat low " * 20, False) for i in range(20)] + [
+        (100, "red cat sat low red cat", True), (101, "cat red low sat cat red", True)],
+        "doc_id long, text string, held boolean")
+    found = {r.id: r.score for r in scoring.score(docs, F.col("held")).where("held_out").collect()}
+    assert found[100] > found[101] + 3
+
+
 def test_rates_meet_targets(spark):
     rows = [(100, [0.9, 0.1])] * 30 + [(50, [0.2, 0.8])] * 20
     table = spark.createDataFrame(rows, "tokens int, shares array<double>")
