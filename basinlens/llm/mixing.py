@@ -93,11 +93,12 @@ def fit_rates(weighted: DataFrame, targets: Sequence[float], most: float | None
 
 def mix(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float],
         total_tokens: float | None = None, most: float | None = None, id_column: str = "doc_id",
-        text: str = "text") -> DataFrame:
+        text: str = "text", whole_domain: str | None = None) -> DataFrame:
     """Gives each document a rate such that domains get shares of the tokens by ``weights``.
 
     ``labelled`` has ``text`` and ``domain``; a domain without a weight gets none of the
-    tokens. ``total_tokens`` is the size of the mix, by default that of ``docs``; ``most``
+    tokens. ``total_tokens`` is the size of the mix, by default that of ``docs``, or with
+    ``whole_domain`` the size at which all tokens of that domain have its share; ``most``
     bounds the rates. Returns ``doc`` (the row's columns as a struct), ``shares`` (probability
     by domain), ``n_tokens`` (runs of letters and of other signs), ``rate`` and ``copies``: the
     rate rounded up or down by a hash of the document, so that it's right on average. A text
@@ -111,8 +112,12 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float],
     key = F.xxhash64(F.col("doc")[id_column], F.col("doc")[text]).alias("key")
     # Narrow rows for the sums; the texts aren't read again for each step.
     narrow = stored(read.select(key, "tokens", "shares"), "domain-shares")
-    size = total_tokens or narrow.agg(F.sum("tokens")).first()[0] or 0
     whole = sum(weights.values())
+    counted, share = F.col("tokens"), 1.0
+    if whole_domain in domains:
+        counted = counted * F.col("shares")[domains.index(whole_domain)]
+        share = weights[whole_domain] / whole
+    size = total_tokens or (narrow.agg(F.sum(counted)).first()[0] or 0) / share
     errors = fit_rates(narrow, [size * weights.get(d, 0.0) / whole for d in domains], most)
     chance = F.pmod(F.xxhash64(key, F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
     by_name = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("shares"))

@@ -35,9 +35,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thins out toxic and rough text. No document is repeated: its copies are gone for good."""
+    """Thins out toxic and rough text, and keeps the clean text whole.
+
+    No document is repeated: its copies are gone for good.
+    """
     labelled = mixing.quality_domains(docs, read(spark, sf_dir, "labels"))
-    return mixing.mix(docs, labelled, QUALITY_WEIGHTS, most=1.0).where("copies > 0").select("doc.*")
+    mixed = mixing.mix(docs, labelled, QUALITY_WEIGHTS, most=1.0, whole_domain="clean")
+    return mixed.where("copies > 0").select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

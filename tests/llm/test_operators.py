@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from basinlens import sources as io
 from basinlens.llm import (bpe, exact_dedup, jobs, language, mixing, near_dedup, scoring, sharding,
                            token_files, top_k, url_rules)
@@ -203,6 +204,17 @@ def test_rates_meet_targets(spark):
     assert sums[0] == pytest.approx(2000, rel=0.01) and sums[1] == pytest.approx(2000, rel=0.01)
 
 
+def test_mixing_keeps_an_almost_clean_corpus(spark, scratch):
+    rng = random.Random(3)
+    docs = [(i, " ".join(rng.choices(["junk", "spam", "buy"] if i % 50 == 0 else
+                                     ["rock", "river", "tree", "cloud"], k=40))) for i in range(2000)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    table.select("doc_id", F.lit(0).alias("toxic"), (F.col("doc_id") % 50 != 0).cast("int")
+                 .alias("quality")).write.parquet(f"{scratch}/labels.parquet")
+    kept = corpus_pipeline.mix_by_quality(spark, table, scratch)
+    assert kept.where("doc_id % 50 != 0").count() == 1960
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.NET/en/1?x", "https://example.com/de/2#y", "http://x.org/fr/", None, "",
             "no scheme", "http://notnet/", "http://shop.bad.org/a", "http://bad.org?u=http://x.net/"]
