@@ -28,7 +28,7 @@ _DEPTH = 6
 _TOP = 2                # contexts up to this depth are weighted on the driver
 _PARTS = 1024           # of the tree below them
 _BLOCK = 32 << 20       # bytes of text that share a list of words and one of contexts
-_SLICE = 8 << 20        # bytes of text looked at together
+_SLICE = 2 << 20        # bytes of text, or of codes, looked at together
 _BLOCKS = ("block long, id long, held_out boolean, codes binary, code int, word string, "
            "train long, part int, grams binary, counts binary")
 
@@ -81,14 +81,7 @@ def _block(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield _rows(v, block=pa.array(np.full(v, block)), code=pa.array(np.arange(v, dtype="int32")),
                 word=coded.dictionary.cast(pa.string()), train=pa.array(train, pa.int64())
                 ).filter(pc.not_equal(coded.dictionary, ""))
-    gram, count = np.zeros(0, "int64"), np.zeros(0, "int64")
-    for counted in (True, False):
-        some = words.filter(pa.array(training == counted))
-        size = pc.binary_length(text.filter(pa.array(training == counted))).to_numpy()
-        for a, b in _runs(size, _SLICE):
-            found, times = np.unique(_grams(some.slice(a, b - a))[0], return_counts=True)
-            gram, place = np.unique(np.r_[gram, found], return_inverse=True)
-            count = np.bincount(place, np.r_[count, times * counted]).astype("int64")
+    gram, count = _counted(words, pc.binary_length(text).to_numpy(), training)
     part = ((gram >> 8 * (_DEPTH - _TOP)) * 2654435761 >> 16) % _PARTS
     order = np.argsort(part, kind="stable")
     found, starts = np.unique(part[order], return_index=True)
@@ -99,6 +92,24 @@ def _block(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
                 counts=pa.array([_packed(count[order[a:b]]) for a, b in cut], pa.binary()))
 
 
+def _counted(words: pa.Array, size: np.ndarray, training: np.ndarray
+             ) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct bytes in context of texts of these sizes, and their counts in training texts."""
+    grams, counts, merged = [np.zeros(0, "int64")], [np.zeros(0, "int64")], 0
+    for a, b in [*_runs(size, _SLICE), (len(size), len(size))]:
+        for counted in (True, False):
+            some = words.slice(a, b - a).filter(pa.array(training[a:b] == counted))
+            if len(some):
+                found, times = np.unique(_grams(some)[0], return_counts=True)
+                grams.append(found)
+                counts.append(times * counted)
+        if b == a or sum(map(len, grams)) > 2 * merged + 1_000_000:
+            gram, place = np.unique(np.concatenate(grams), return_inverse=True)
+            grams, counts = [gram], [np.bincount(place, np.concatenate(counts)).astype("int64")]
+            merged = len(gram)
+    return grams[0], counts[0]
+
+
 def _packed(numbers: np.ndarray) -> bytes:
     """Compressed with all first bytes together, then all second ones and so on."""
     return zlib.compress(numbers.astype("<i8").view("uint8").reshape(-1, 8).T.tobytes(), 1)
