@@ -61,9 +61,15 @@ def _rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
         names=[name for name, _ in fields])
 
 
+def _words(text: pa.Array) -> pa.Array:
+    text = pc.fill_null(text, "").cast(pa.large_string())
+    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(text)))
+
+
 def _block(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    text = pc.fill_null(docs.column(2), "").cast(pa.large_string())
-    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(text)))
+    block = uuid.uuid4().int >> 66
+    yield _contexts(docs, block)        # first, while no words take up memory
+    words = _words(docs.column(2))
     owner = pc.list_parent_indices(words).to_numpy()
     coded = words.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
@@ -72,7 +78,6 @@ def _block(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     ends = np.searchsorted(owner, np.arange(len(docs) + 1))
     training = ~docs.column(1).to_numpy(zero_copy_only=False)
     train = np.bincount(codes[training[owner]], minlength=len(coded.dictionary))
-    block = uuid.uuid4().int >> 66
     n, v = len(docs), len(coded.dictionary)
     packed = pa.array([codes[a:b].astype("<i4").tobytes() for a, b in zip(ends, ends[1:])],
                       pa.binary())
@@ -81,29 +86,34 @@ def _block(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield _rows(v, block=pa.array(np.full(v, block)), code=pa.array(np.arange(v, dtype="int32")),
                 word=coded.dictionary.cast(pa.string()), train=pa.array(train, pa.int64())
                 ).filter(pc.not_equal(coded.dictionary, ""))
-    gram, count = _counted(words, pc.binary_length(text).to_numpy(), training)
+
+
+def _contexts(docs: pa.RecordBatch, block: int) -> pa.RecordBatch:
+    """The counts of a block's bytes in context, by part of the tree."""
+    gram, count = _counted(docs)
     part = ((gram >> 8 * (_DEPTH - _TOP)) * 2654435761 >> 16) % _PARTS
     order = np.argsort(part, kind="stable")
     found, starts = np.unique(part[order], return_index=True)
     cut = list(zip(starts, [*starts[1:], len(order)]))
-    yield _rows(len(found), block=pa.array(np.full(len(found), block)),
-                part=pa.array(found.astype("int32")),
-                grams=pa.array([_packed(gram[order[a:b]]) for a, b in cut], pa.binary()),
-                counts=pa.array([_packed(count[order[a:b]]) for a, b in cut], pa.binary()))
+    return _rows(len(found), block=pa.array(np.full(len(found), block)),
+                 part=pa.array(found.astype("int32")),
+                 grams=pa.array([_packed(gram[order[a:b]]) for a, b in cut], pa.binary()),
+                 counts=pa.array([_packed(count[order[a:b]]) for a, b in cut], pa.binary()))
 
 
-def _counted(words: pa.Array, size: np.ndarray, training: np.ndarray
-             ) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct bytes in context of texts of these sizes, and their counts in training texts."""
+def _counted(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct bytes in context, and their counts in training documents."""
+    size = pc.fill_null(pc.binary_length(docs.column(2)), 0).to_numpy()
     grams, counts, merged = [np.zeros(0, "int64")], [np.zeros(0, "int64")], 0
     for a, b in [*_runs(size, _SLICE), (len(size), len(size))]:
         for counted in (True, False):
-            some = words.slice(a, b - a).filter(pa.array(training[a:b] == counted))
+            some = docs.slice(a, b - a)
+            some = some.filter(pc.equal(some.column(1), not counted))
             if len(some):
-                found, times = np.unique(_grams(some)[0], return_counts=True)
+                found, times = np.unique(_grams(_words(some.column(2)))[0], return_counts=True)
                 grams.append(found)
                 counts.append(times * counted)
-        if b == a or sum(map(len, grams)) > 2 * merged + 1_000_000:
+        if b == a or sum(map(len, grams)) > merged + 1_000_000:
             gram, place = np.unique(np.concatenate(grams), return_inverse=True)
             grams, counts = [gram], [np.bincount(place, np.concatenate(counts)).astype("int64")]
             merged = len(gram)
