@@ -48,7 +48,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy()
         for at, to in _runs(size, _BLOCK):
-            yield from _block(batch.slice(at, to - at))
+            # A copy: splitting the words of a slice that starts later gives wrong ones.
+            yield from _block(batch.take(pa.array(np.arange(at, to))))
 
 
 def _rows(n: int, **columns: pa.Array) -> pa.RecordBatch:

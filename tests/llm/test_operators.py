@@ -10,6 +10,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -195,6 +196,14 @@ def test_scores_depend_on_word_order(spark):
     assert found[100] > found[101] + 3
 
 
+def test_blocks_cut_from_a_batch_hold_their_own_words(monkeypatch):
+    monkeypatch.setattr(scoring, "_BLOCK", 8)
+    docs = pa.RecordBatch.from_arrays([pa.array([1, 2, 3]), pa.array([False] * 3),
+                                       pa.array(["red cat sat", "low sun", "old oak tree"])], list("abc"))
+    found = [w for b in scoring._blocks(iter([docs])) for w in b["word"].to_pylist() if w]
+    assert found == "red cat sat low sun old oak tree".split()
+
+
 def test_rates_meet_targets(spark):
     rows = [(100, [0.9, 0.1])] * 30 + [(50, [0.2, 0.8])] * 20
     table = spark.createDataFrame(rows, "tokens int, shares array<double>")
