@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinlens import sources as io
-from basinlens.llm import (bpe, exact_dedup, language, mixing, near_dedup, scoring, sharding,
-                           token_files, top_k, url_rules)
+from basinlens.llm import (bpe, exact_dedup, language, mixing, near_dedup, repeated_passages,
+                           scoring, sharding, token_files, top_k, url_rules)
 from basinlens.llm.common import id_remainder, read
 from basinlens.llm.url_rules import Rule
 
@@ -108,3 +108,10 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     labelled = pages.where(number != "").select("url", number.cast("long").alias("number")).join(
         labels, "number")
     return url_rules.judge(pages, labelled, URL_RULES)
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one holds."""
+    found = repeated_passages.remove_repeats(read(spark, root, "documents"), window=50)
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed",
+                        F.sha2("kept", 256).alias("kept_sha256"))
