@@ -1,7 +1,7 @@
 """Exact deduplication with keyed state that outlives a run.
 
-Arriving documents are written once, with a row number and the digest of their normalised
-text. A streaming aggregation over those files keeps, for every digest ever seen, the
+Every delivery of documents is written once, with row numbers and the digests of their normalised
+texts. A streaming aggregation over those files keeps, for every digest ever seen, the
 smallest document id with the row that holds its text, and the number of documents. The state
 is in RocksDB on the executors' disks, never expires, and is saved to the shared folder. An
 equal digest is only a hint: whole texts are compared before a document counts as a copy.
@@ -9,6 +9,7 @@ equal digest is only a hint: whole texts are compared before a document counts a
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,8 @@ _STORE = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
 }
-_ARRIVAL = "digest string, id long, row long"
+_ARRIVAL = "digest string, id long, row long, delivery string"
+_KEEP = "struct<keyless: boolean, id: long, delivery: string, row: long>"
 #: So many copies are compared with one row of their kept text; more copies get more rows.
 _COPIES_PER_ROW = 200
 
@@ -39,6 +41,10 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def _first_row() -> Column:
+    return F.min(F.struct(F.col("id").isNull().alias("keyless"), "id", "delivery", "row"))
+
+
 def update_state(spark: SparkSession, arrivals: str, folder: str) -> DataFrame:
     """Adds the files of ``arrivals`` that are new to the state kept in ``folder``.
 
@@ -51,8 +57,7 @@ def update_state(spark: SparkSession, arrivals: str, folder: str) -> DataFrame:
         spark.conf.set(k, v)
     try:
         seen = (spark.readStream.schema(_ARRIVAL).parquet(arrivals).groupBy("digest")
-                .agg(F.min(F.struct(F.col("id").isNull().alias("keyless"), "id", "row"))
-                     .alias("keep"), F.count("*").alias("group_size")))
+                .agg(_first_row().alias("keep"), F.count("*").alias("group_size")))
         query = (seen.writeStream.outputMode("update").trigger(availableNow=True)
                  .option("checkpointLocation", f"{folder}/state")
                  .foreachBatch(lambda changed, number: changed.write.mode("overwrite").parquet(
@@ -62,54 +67,83 @@ def update_state(spark: SparkSession, arrivals: str, folder: str) -> DataFrame:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     # The smallest id only falls and the size only grows, so the changes add up to the state.
-    keep = "struct<keyless: boolean, id: long, row: long>"
-    return (spark.read.schema(f"digest string, keep {keep}, group_size long")
+    return (spark.read.schema(f"digest string, keep {_KEEP}, group_size long")
             .parquet(f"{folder}/changes").groupBy("digest")
             .agg(F.min("keep").alias("keep"), F.max("group_size").alias("group_size")))
 
 
-def find_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
-                digest: Callable[[Column], Column] = sha256) -> DataFrame:
-    """Finds, for every row, the row that stays among those of equal normalised text.
+def _decided(docs: DataFrame, id_column: str, text: str, digest: Callable[[Column], Column],
+             folder: str | None) -> tuple[DataFrame, DataFrame]:
+    """The delivered rows with their row numbers, and what was found of each row number.
 
-    Returns ``doc`` (the row's columns as a struct, so no name can clash), ``digest``,
-    ``keep_id``, ``group_size`` and ``kept``. The smallest id stays; rows without an id come
-    after all others, and of rows with the same id and text one stays. Null texts are empty
-    ones. ``digest`` may be any hash: texts that share it by chance are told apart.
+    Only rows of equal digest have their texts fetched and compared.
     """
     spark = docs.sparkSession
-    folder = io.scratch_path(spark, "exact-dedup")
+    folder, delivery = folder or io.scratch_path(spark, "exact-dedup"), uuid.uuid4().hex
     arrivals = f"{folder}/arrivals"
     (docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
      .select("doc", digest(normalised(F.col("doc")[text])).alias("digest"),
              F.col("doc")[id_column].cast("long").alias("id"),
              F.monotonically_increasing_id().alias("row"))
-     .write.parquet(arrivals))
-    rows = spark.read.parquet(arrivals)
-    found = rows.join(update_state(spark, arrivals, folder), "digest")
-    whole = normalised(F.col("doc")[text]).alias("whole")
-    parts = F.floor(F.col("group_size") / _COPIES_PER_ROW)
-    copies = found.where(F.col("row") != F.col("keep.row")).select(
-        "digest", "id", "row", whole, F.col("keep.row").alias("like"),
-        F.pmod("row", parts + 1).alias("part"))
-    originals = found.where((F.col("row") == F.col("keep.row")) & (F.col("group_size") > 1)).select(
-        F.col("row").alias("like"), whole.alias("original"),
-        F.explode(F.sequence(F.lit(0).cast("long"), parts)).alias("part"))
-    other = stored(copies.join(originals, ["like", "part"])
-                   .where(F.col("whole") != F.col("original")).select("digest", "id", "row", "whole"),
-                   "digest-clashes")
-    regrouped = other.groupBy("digest", "whole").agg(
-        F.min(F.struct(F.col("id").isNull().alias("keyless"), "id", "row")).alias("own_keep"),
-        F.count("*").alias("own_size"))
-    own = other.join(regrouped, ["digest", "whole"]).select("row", "own_keep", "own_size")
+     .write.parquet(f"{arrivals}/delivery={delivery}"))
+    rows = spark.read.parquet(f"{arrivals}/delivery={delivery}")
+    seen = update_state(spark, arrivals, folder)
+    found = stored(rows.select("digest", "id", "row", F.lit(delivery).alias("delivery"))
+                   .join(seen, "digest"), "seen-digests")
+    own = (F.col("row") == F.col("keep.row")) & (F.col("delivery") == F.col("keep.delivery"))
+    copies = stored(found.where(~own).select(
+        "digest", "id", "row", "delivery", F.col("keep.delivery").alias("first_delivery"),
+        F.col("keep.row").alias("first_row"),
+        F.floor(F.col("group_size") / _COPIES_PER_ROW).alias("parts")), "copies")
+    firsts = stored(copies.select("first_delivery", "first_row", "parts").distinct(), "first-rows")
+    everything = spark.read.schema(_texts_schema(text)).parquet(arrivals)
+    whole = normalised(F.col("doc")[text])
+    originals = firsts.join(everything, (firsts.first_row == everything["row"])
+                            & (firsts.first_delivery == everything["delivery"])).select(
+        "first_delivery", "first_row", whole.alias("original"),
+        F.explode(F.sequence(F.lit(0).cast("long"), "parts")).alias("part"))
+    texts = copies.join(rows.select("row", whole.alias("whole")), "row").withColumn(
+        "part", F.pmod("row", F.col("parts") + 1))
+    other = stored(texts.join(originals, ["first_delivery", "first_row", "part"])
+                   .where(F.col("whole") != F.col("original"))
+                   .select("digest", "id", "row", "delivery", "whole"), "digest-clashes")
+    regrouped = other.groupBy("digest", "whole").agg(_first_row().alias("own_keep"),
+                                                     F.count("*").alias("own_size"))
+    apart = other.join(regrouped, ["digest", "whole"]).select("row", "own_keep", "own_size")
     less = other.groupBy("digest").agg(F.count("*").alias("less"))
     keep = F.coalesce("own_keep", "keep")
-    return (found.join(own, "row", "left").join(less, "digest", "left")
-            .select("doc", "digest", keep["id"].alias("keep_id"),
-                    F.coalesce("own_size", F.col("group_size") - F.coalesce("less", F.lit(0)))
-                    .alias("group_size"), (keep["row"] == F.col("row")).alias("kept")))
+    return rows, found.join(apart, "row", "left").join(less, "digest", "left").select(
+        "row", keep["id"].alias("keep_id"),
+        F.coalesce("own_size", F.col("group_size") - F.coalesce("less", F.lit(0))).alias("group_size"),
+        ((keep["row"] == F.col("row")) & (keep["delivery"] == F.col("delivery"))).alias("kept"))
+
 
+def _texts_schema(text: str) -> str:
+    return f"doc struct<`{text}`: string>, row long, delivery string"
 
-def drop_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay when one of each group of equal texts does."""
-    return find_copies(docs, id_column, text).where("kept").select("doc.*")
+
+def find_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
+                digest: Callable[[Column], Column] = sha256, folder: str | None = None) -> DataFrame:
+    """Finds, for every row, the row that stays among those of equal normalised text.
+
+    Returns ``doc`` (the row's columns as a struct, so no name can clash), ``digest``,
+    ``keep_id``, ``group_size`` and ``kept``. The smallest id stays; rows without an id come
+    after all others, and of rows with the same id and text one stays. Null texts are empty
+    ones. ``digest`` may be any hash: texts that share it by chance are told apart.
+
+    With a ``folder`` that earlier deliveries used, their documents count too. Texts that share a
+    digest by chance are told apart within a delivery only.
+    """
+    rows, found = _decided(docs, id_column, text, digest, folder)
+    return rows.join(found, "row").select("doc", "digest", "keep_id", "group_size", "kept")
+
+
+def drop_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
+                folder: str | None = None) -> DataFrame:
+    """The rows of ``docs`` that stay when one of each group of equal texts does.
+
+    ``folder`` is as for ``find_copies``.
+    """
+    rows, found = _decided(docs, id_column, text, sha256, folder)
+    gone = stored(found.where("not kept").select("row"), "dropped-rows")
+    return rows.join(gone, "row", "left_anti").select("doc.*")
