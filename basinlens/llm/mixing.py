@@ -4,14 +4,15 @@ Documents belong to domains in part: a classifier learned from a labelled table
 document a probability for every domain. Least squares then finds a rate for each document, how
 often it is to occur, such that the expected tokens of each domain match their targets.
 
-The steps of the projected gradient method need one small sum over all documents each. A
-document's rate follows from its probabilities and the errors of the steps so far, which are a
-few numbers, so no rates are stored between steps. With errors relative to the tokens at hand,
-a step length of 1 always converges.
+Probabilities are rounded to three decimals. Documents with the same ones get the same rate, so the
+steps of the projected gradient method run over the distinct ones with their tokens, a table far
+smaller than the corpus. With errors relative to the tokens at hand, a step length of 1 always
+converges.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,72 +24,72 @@ from pyspark.sql import functions as F
 
 from basinlens.llm.common import stored
 
+_STEPS_PER_TABLE = 20   # more would make long plans
 
-def fit_domains(labelled: DataFrame, sample_rows: int = 20_000) -> tuple[PipelineModel, list[str]]:
+
+def fit_domains(labelled: DataFrame, sample_rows: int = 20_000
+                ) -> tuple[PipelineModel | None, list[str]]:
     """Learns domains from ``text`` and ``domain``.
 
     Fits on about ``sample_rows`` rows, evenly spread over the table by hash; rows without a
     domain teach nothing. Returns the model and the domains in the order of its probabilities.
+    With fewer than two domains, or without any words, there is no model.
     """
     known = labelled.select("text", "domain").where(F.col("domain").isNotNull())
     counts = {r.domain: r["count"] for r in known.groupBy("domain").count().collect()}
     domains = sorted(counts)
     if len(domains) < 2:
-        raise ValueError("mixing needs rows of two domains or more")
+        return None, domains
     share = min(1.0, sample_rows / sum(counts.values()))
     number = F.coalesce(*(F.when(F.col("domain") == d, F.lit(float(i)))
                           for i, d in enumerate(domains)))
     sample = stored(known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= share * 1_000_003)
                     .select(F.coalesce("text", F.lit("")).alias("text"), number.alias("number")),
                     "labelled-sample")
+    if sample.where(F.col("text").rlike(r"\S")).isEmpty():
+        return None, domains
     steps = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="words", gaps=False,
-                       pattern=r"\p{L}+|[^\p{L}\s]+"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 12, minDF=5,
-                        binary=True),
+        _words(),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 12, binary=True),
         LogisticRegression(labelCol="number", family="multinomial", regParam=0.001, maxIter=40,
                            standardization=False)])
     return steps.fit(sample), domains
 
 
-def _rate(shares: Column, errors: Sequence[Sequence[float]], most: float | None) -> Column:
-    """A document's rate after the steps with these errors, from a rate of 1."""
-    if not errors:
-        return F.lit(1.0)
-    steps = F.array(*(F.array(*map(F.lit, e)) for e in errors))
+def _words() -> RegexTokenizer:
+    return RegexTokenizer(inputCol="text", outputCol="words", gaps=False, pattern=r"\p{L}+|[^\p{L}\s]+")
 
-    def step(rate: Column, error: Column) -> Column:
-        change = F.aggregate(F.zip_with(shares, error, lambda p, e: p * e), F.lit(0.0),
-                             lambda a, b: a + b)
-        moved = F.greatest(F.lit(0.0), rate - change)
-        return moved if most is None else F.least(F.lit(float(most)), moved)
 
-    return F.aggregate(steps, F.lit(1.0), step)
+def _moved(rate: Column, shares: Column, error: Sequence[float], most: float | None) -> Column:
+    """A rate after one step against the errors, kept within its bounds."""
+    moved = F.greatest(F.lit(0.0), rate - sum(shares[i] * e for i, e in enumerate(error)))
+    return moved if most is None else F.least(F.lit(float(most)), moved)
 
 
 def fit_rates(weighted: DataFrame, targets: Sequence[float], most: float | None = None,
-              tolerance: float = 0.001, max_steps: int = 50) -> list[list[float]]:
-    """The errors of each gradient step for rows of ``tokens`` and ``shares`` (of the domains).
+              tolerance: float = 0.001) -> DataFrame:
+    """``shares`` and ``rate`` for the distinct shares in rows of ``tokens`` and ``shares``.
 
-    ``targets`` are tokens for each domain. Ends when no domain's error moves by more than
-    ``tolerance`` of its tokens, at the latest after ``max_steps``.
+    ``targets`` are tokens for each domain. Steps go on until no domain's error moves by more
+    than ``tolerance`` of its tokens.
     """
-    n = len(targets)
-
-    def totals(rate: Column) -> list[float]:
-        row = weighted.agg(*(F.sum(rate * F.col("tokens") * F.col("shares")[i])
-                             for i in range(n))).first()
+    def totals(table: DataFrame) -> list[float]:
+        row = table.agg(*(F.sum(F.col("rate") * F.col("tokens") * F.col("shares")[i])
+                          for i in range(len(targets)))).first()
         return [x or 0.0 for x in row]
 
-    at_hand = totals(F.lit(1.0))
-    errors: list[list[float]] = []
-    while len(errors) < max_steps:
-        sums = totals(_rate(F.col("shares"), errors, most))
+    table = stored(weighted.groupBy("shares").agg(F.sum("tokens").alias("tokens"))
+                   .withColumn("rate", F.lit(1.0)), "rates")
+    sums = at_hand = totals(table)
+    last = None
+    for step in itertools.count(1):
         error = [(s - t) / a if a else 0.0 for s, t, a in zip(sums, targets, at_hand)]
-        if errors and max(abs(a - b) for a, b in zip(error, errors[-1])) <= tolerance:
-            break
-        errors.append(error)
-    return errors
+        if last is not None and max(abs(a - b) for a, b in zip(error, last)) <= tolerance:
+            return table.select("shares", "rate")
+        table = table.withColumn("rate", _moved(F.col("rate"), F.col("shares"), error, most))
+        if step % _STEPS_PER_TABLE == 0:
+            table = stored(table, "rates")
+        sums, last = totals(table), error
 
 
 def mix(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float],
@@ -101,29 +102,37 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float],
     ``whole_domain`` the size at which all tokens of that domain have its share; ``most``
     bounds the rates. Returns ``doc`` (the row's columns as a struct), ``shares`` (probability
     by domain), ``n_tokens`` (runs of letters and of other signs), ``rate`` and ``copies``: the
-    rate rounded up or down by a hash of the document, so that it's right on average. A text
-    that is null or empty has no tokens and keeps the rate of its probabilities.
+    rate rounded up or down by a hash of the document, so that it's right on average.
+
+    A text that is null or empty has no tokens and keeps the rate of its probabilities. Rows with
+    the same id and text get the same ``copies``. Where ``labelled`` is empty, or knows one domain
+    only, nothing tells documents apart: ``shares`` are empty and each document occurs once.
     """
     model, domains = fit_domains(labelled)
     row = F.struct(*(docs[c] for c in docs.columns)).alias("doc")
-    read = model.transform(docs.select(row, F.coalesce(docs[text], F.lit("")).alias("text")))
-    read = read.select("doc", F.size("words").alias("tokens"),
-                       vector_to_array("probability").alias("shares"))
-    key = F.xxhash64(F.col("doc")[id_column], F.col("doc")[text]).alias("key")
-    # Narrow rows for the sums; the texts aren't read again for each step.
-    narrow = stored(read.select(key, "tokens", "shares"), "domain-shares")
+    texts = docs.select(row, F.coalesce(docs[text], F.lit("")).alias("text"))
+    if model is None:
+        return _words().transform(texts).select(
+            "doc", F.create_map().cast("map<string, double>").alias("shares"),
+            F.size("words").cast("long").alias("n_tokens"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
+    shares = F.transform(vector_to_array("probability"), lambda p: F.round(p, 3))
+    # Stored with the documents: each text is classified once, and the steps read two columns.
+    read = stored(model.transform(texts).select("doc", F.size("words").alias("tokens"),
+                                                shares.alias("shares")), "domain-shares")
     whole = sum(weights.values())
     counted, share = F.col("tokens"), 1.0
     if whole_domain in domains:
         counted = counted * F.col("shares")[domains.index(whole_domain)]
         share = weights[whole_domain] / whole
-    size = total_tokens or (narrow.agg(F.sum(counted)).first()[0] or 0) / share
-    errors = fit_rates(narrow, [size * weights.get(d, 0.0) / whole for d in domains], most)
-    chance = F.pmod(F.xxhash64(key, F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
+    size = total_tokens or (read.agg(F.sum(counted)).first()[0] or 0) / share
+    rates = stored(fit_rates(read.select("tokens", "shares"), [size * weights.get(d, 0.0) / whole
+                                                               for d in domains], most), "fitted-rates")
+    key = F.xxhash64(F.col("doc")[id_column], F.col("doc")[text], F.lit("copies"))
+    chance = F.pmod(key, F.lit(1 << 30)) / (1 << 30)
     by_name = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("shares"))
-    return (read.withColumn("rate", _rate(F.col("shares"), errors, most))
-            .select("doc", by_name.alias("shares"), F.col("tokens").cast("long").alias("n_tokens"),
-                    "rate", F.floor(F.col("rate") + chance).cast("int").alias("copies")))
+    return read.join(rates, "shares").select(
+        "doc", by_name.alias("shares"), F.col("tokens").cast("long").alias("n_tokens"), "rate",
+        F.floor(F.col("rate") + chance).cast("int").alias("copies"))
 
 
 def quality_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
