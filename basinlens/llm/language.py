@@ -110,16 +110,19 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
     language teach nothing.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # Copies would make a language look better covered than it is.
+    counts = {r.lang: r.texts for r in rows.groupBy("lang").agg(
+        F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not counts:
         return Model({}, families)
     spread = F.pmod(F.xxhash64("text"), F.lit(1_000_000_007))
-    part = F.coalesce(*(F.when(F.col("lang") == k, F.lit(1.2 * rows_per_language / n))
+    part = F.coalesce(*(F.when(F.col("lang") == k, F.lit(1.2 * rows_per_language / max(n, 1)))
                         for k, n in counts.items()))
-    # At most a fifth more than needed is expected; aggregation keeps repeated texts to one row.
-    sample = (rows.where(spread < part * 1_000_000_007).select("lang", "text").distinct()
-              .withColumn("features", _features(F.col("text"))).drop("text")
-              .limit(2 * rows_per_language * len(counts)).collect())
+    # A fifth more than needed is expected; aggregation keeps repeated texts to one row.
+    sample = (rows.where(spread < part * 1_000_000_007).select("lang", "text", spread.alias("spread")).distinct()
+              .orderBy("spread", "lang").limit(2 * rows_per_language * len(counts))
+              .select("lang", "spread", _features(F.col("text")).alias("features")).collect())
+    sample.sort(key=lambda r: (r.spread, r.lang, r.features))
     by: dict[str, list[Sequence[float]]] = {}
     for r in sample:
         if len(by.setdefault(r.lang, [])) < rows_per_language:

@@ -15,6 +15,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basinlens.llm.common import stored
+
 _UNWANTED = "verdict=block"
 
 
@@ -54,16 +56,49 @@ def tokens(host_: Column, path_: Column) -> Column:
                                                   lambda x: ~x.isin("host:", "path:"))))
 
 
-def mine(labelled: DataFrame, support: float = 0.005, confidence: float = 0.8) -> DataFrame:
+def _merged(labelled: DataFrame) -> DataFrame:
+    """``token`` and ``stands_for``: tokens that occur in exactly the same URLs act as one.
+
+    Without this, a long path that URLs share would give a rule for every combination of its words.
+    """
+    held = labelled.select(F.xxhash64(F.monotonically_increasing_id()).alias("row"), "tokens")
+    places = held.select("row", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("urls"), F.sum(F.col("row").cast("decimal(38,0)")).alias("sum"),
+        F.bit_xor("row").alias("xor"))
+    return places.groupBy("urls", "sum", "xor").agg(
+        F.min("token").alias("token"), F.array_sort(F.collect_list("token")).alias("stands_for")).select(
+        "token", "stands_for")
+
+
+def _not_implied(rules: DataFrame) -> DataFrame:
+    """The rules that don't hold all tokens of another one."""
+    by_anchor = rules.select(F.col("rule_tokens").alias("smaller"), "anchor")
+    implied = (rules.select("rule_tokens", F.explode("rule_tokens").alias("anchor")).join(by_anchor, "anchor")
+               .where((F.size("smaller") < F.size("rule_tokens"))
+                      & (F.size(F.array_except("smaller", "rule_tokens")) == 0)))
+    return rules.join(implied.select("rule_tokens").distinct(), "rule_tokens", "left_anti")
+
+
+def mine(labelled: DataFrame, support: float = 0.005, confidence: float = 0.8, least_urls: int = 10
+         ) -> DataFrame:
     """Token combinations of which at least ``confidence`` of the URLs are unwanted.
 
-    ``labelled`` has ``tokens`` and ``unwanted``; ``support`` is the least share of all labelled
-    URLs that hold the combination and are unwanted. Returns ``rule_tokens`` and ``anchor``, the
-    rarest of them. A rule that another one implies is left out.
+    ``labelled`` has ``tokens`` and ``unwanted``. ``support`` is the least share of all labelled
+    URLs that hold the combination and are unwanted, and ``least_urls`` their least number.
+    Returns ``rule_tokens`` and ``anchor``, the rarest of them. Tokens that always occur together
+    are one token, and a rule that another one implies is left out.
     """
-    baskets = labelled.select(F.when(F.col("unwanted"), F.concat(
+    labelled = stored(labelled.select("tokens", "unwanted"), "labelled-urls")
+    urls = labelled.count()
+    merged = stored(_merged(labelled), "merged-tokens")
+    # Each URL keeps one token of those that always occur together.
+    numbered = labelled.withColumn("row", F.monotonically_increasing_id())
+    kept = (numbered.select("row", "unwanted", F.explode("tokens").alias("token")).join(merged, "token")
+            .groupBy("row", "unwanted").agg(F.collect_list("token").alias("tokens")))
+    baskets = kept.select(F.when(F.col("unwanted"), F.concat(
         "tokens", F.array(F.lit(_UNWANTED)))).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(minSupport=support, minConfidence=confidence).fit(baskets)
+    model = FPGrowth(minSupport=min(1.0, max(support, least_urls / max(urls, 1))),
+                     minConfidence=confidence).fit(stored(baskets, "baskets"))
     found = model.associationRules.where(F.col("consequent") == F.array(F.lit(_UNWANTED))).select(
         F.array_sort("antecedent").alias("rule_tokens"))
     frequent = model.freqItemsets.where(F.size("items") == 1).select(
@@ -71,7 +106,11 @@ def mine(labelled: DataFrame, support: float = 0.005, confidence: float = 0.8) -
     rarest = (found.select("rule_tokens", F.explode("rule_tokens").alias("token"))
               .join(frequent, "token").groupBy("rule_tokens")
               .agg(F.min(F.struct("freq", "token")).alias("rarest")))
-    return rarest.select("rule_tokens", F.col("rarest.token").alias("anchor"))
+    rules = stored(rarest.select("rule_tokens", F.col("rarest.token").alias("anchor")), "url-rules")
+    whole = (_not_implied(rules).select("rule_tokens", "anchor", F.explode("rule_tokens").alias("token"))
+             .join(merged, "token").groupBy("rule_tokens", "anchor")
+             .agg(F.array_sort(F.flatten(F.collect_list("stands_for"))).alias("all_tokens")))
+    return whole.select(F.col("all_tokens").alias("rule_tokens"), "anchor")
 
 
 def matched(sets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -85,8 +124,9 @@ def judge(pages: DataFrame, labelled: DataFrame, rules: Sequence[Rule], url: str
           ) -> DataFrame:
     """Adds ``host``, ``path``, ``rule`` (of the list, or null) and ``verdict`` to every page.
 
-    ``labelled`` has ``url`` and ``unwanted``. A URL that is null or has no ``://`` has an empty
-    host and path, and is allowed. Columns of ``pages`` with those names are replaced.
+    ``labelled`` has ``url`` and ``unwanted``; where it is empty, only the list blocks. A URL that
+    is null or has no ``://`` has an empty host and path, and is allowed. Repeated rows stay.
+    Columns of ``pages`` with the names of the added ones are replaced.
     """
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     parts = pages.select(F.struct(*(pages[c] for c in kept)).alias("page"),

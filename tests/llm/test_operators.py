@@ -93,6 +93,16 @@ def test_exact_dedup_with_clashing_digests(spark, odd_docs, no_docs):
     assert exact_dedup.drop_copies(odd_docs).columns == odd_docs.columns
 
 
+def test_exact_dedup_over_two_deliveries(spark):
+    folder = io.scratch_path(spark, "deliveries")
+    first = spark.createDataFrame([(5, "a b"), (6, "c"), (7, "d")], "doc_id long, text string")
+    second = spark.createDataFrame([(1, "a  b"), (8, "c"), (9, "e"), (10, "e")], "doc_id long, text string")
+    assert exact_dedup.drop_copies(first, folder=folder).count() == 3
+    found = exact_dedup.find_copies(second, folder=folder).orderBy("doc.doc_id").collect()
+    assert [(r.keep_id, r.group_size, r.kept) for r in found] == [
+        (1, 2, True), (6, 2, False), (9, 2, True), (9, 2, False)]
+
+
 def _one_space(text):
     out = (text or "").translate({c: " " for c in (9, 10, 11, 12, 13)})
     while "  " in out:
@@ -167,6 +177,15 @@ def test_language_on_held_out_documents(spark, data_dir, odd_docs, no_docs):
         assert all(r[1] == "und" for r in rows if not any(c.isalpha() for c in r.text or ""))
 
 
+def test_languages_are_learned_in_spite_of_copies(spark):
+    rng = random.Random(4)
+    rows = [("de", "der die das und ist nicht")] * 4000 + [
+        (lang, " ".join(rng.choices(known, k=20))) for lang, known in
+        (("de", ["der", "und", "nicht", "ist"]), ("en", ["the", "and", "not", "is"])) for _ in range(30)]
+    model = language.fit(spark.createDataFrame(rows, "lang string, text string"))
+    assert model.predict("und der ist nicht")[0] == "de" and model.predict("and the is not")[0] == "en"
+
+
 def test_scores_follow_counts_and_sum_to_one(spark, odd_docs, no_docs):
     rows = scoring.score(odd_docs, F.lit(False)).collect()
     assert len(rows) == odd_docs.count() and all(r.score < 0 and r.n_known == r.n_tokens for r in rows)
@@ -207,10 +226,39 @@ def test_blocks_cut_from_a_batch_hold_their_own_words(monkeypatch):
 def test_rates_meet_targets(spark):
     rows = [(100, [0.9, 0.1])] * 30 + [(50, [0.2, 0.8])] * 20
     table = spark.createDataFrame(rows, "tokens int, shares array<double>")
-    errors = mixing.fit_rates(table, [2000.0, 2000.0], tolerance=1e-6)
-    rate = mixing._rate(F.col("shares"), errors, None)
-    sums = table.agg(*(F.sum(rate * F.col("tokens") * F.col("shares")[i]) for i in (0, 1))).first()
-    assert sums[0] == pytest.approx(2000, rel=0.01) and sums[1] == pytest.approx(2000, rel=0.01)
+    rates = {tuple(r.shares): r.rate for r in
+             mixing.fit_rates(table, [2000.0, 2000.0], tolerance=1e-6).collect()}
+    for i in (0, 1):
+        assert sum(rates[tuple(s)] * t * s[i] for t, s in rows) == pytest.approx(2000, rel=0.01)
+
+
+def test_rates_equal_those_of_a_plain_solver(spark):
+    rng = np.random.default_rng(3)
+    shares = rng.dirichlet([0.4, 0.3, 0.2], 300).round(3)
+    tokens = rng.integers(0, 900, 300)
+    whole = tokens @ shares
+    for targets, most in ((whole * [0.5, 2, 0], None), (whole * [1.0, 0.3, 0], 1.0)):
+        rate, error, last = np.ones(300), None, np.inf
+        while error is None or np.abs(error - last).max() > 1e-4:
+            last = np.inf if error is None else error
+            error = ((rate * tokens) @ shares - targets) / whole
+            if np.abs(error - last).max() > 1e-4:
+                rate = np.clip(rate - shares @ error, 0, most)
+        table = spark.createDataFrame([(int(t), s.tolist()) for t, s in zip(tokens, shares)],
+                                      "tokens int, shares array<double>")
+        got = {tuple(r.shares): r.rate for r in mixing.fit_rates(table, targets.tolist(), most, 1e-4).collect()}
+        assert [got[tuple(s)] for s in shares.tolist()] == pytest.approx(rate.tolist(), abs=1e-6)
+
+
+def test_mixing_of_odd_and_missing_rows(spark, odd_docs, no_docs):
+    few = spark.createDataFrame([("good words", "a"), ("bad", "b"), ("", "b"), (None, None)],
+                                "text string, domain string")
+    weights = {"a": 0.5, "b": 0.5}
+    for labelled in (few, few.where("false"), few.where("domain = 'a'"), few.where("text = ''")):
+        found = mixing.mix(odd_docs, labelled, weights)
+        assert found.count() == odd_docs.count() and found.where("copies is null or rate < 0").isEmpty()
+        assert found.select("doc.*").columns == odd_docs.columns
+        assert mixing.mix(no_docs, labelled, weights).isEmpty()
 
 
 def test_mixing_keeps_an_almost_clean_corpus(spark, scratch):
@@ -238,3 +286,57 @@ def test_url_rules(spark):
         3: ("", "", None, "allow"), 4: ("", "", None, "allow"), 5: ("", "", None, "allow"),
         6: ("notnet", "/", None, "allow"), 7: ("shop.bad.org", "/a", None, "block"),
         8: ("bad.org", "", None, "block")}
+
+
+def test_mined_url_rules_equal_enumeration(spark):
+    rng = random.Random(2)
+    rows = []
+    for _ in range(300):
+        tokens = sorted(t for t in "abcdef" if rng.random() < 0.4)
+        tokens += ["x", "y", "z"] if "a" in tokens and "b" in tokens else []    # always together
+        rows.append((tokens, rng.random() < (0.95 if {"a", "b"} <= set(tokens) or "f" in tokens else 0.3)))
+    table = spark.createDataFrame(rows, "tokens array<string>, unwanted boolean")
+    rules = []
+    for n in range(1, 7):
+        for combination in itertools.combinations(["a", "b", "c", "d", "e", "f", "x"], n):
+            held = [unwanted for tokens, unwanted in rows if set(combination) <= set(tokens)]
+            if sum(held) >= 30 and sum(held) >= 0.8 * len(held) and not any(
+                    set(r) < set(combination) for r in rules):
+                rules.append(combination)
+    want = sorted(sorted([*r, "y", "z"] if "x" in r else r) for r in rules)
+    assert sorted(r.rule_tokens for r in url_rules.mine(table, least_urls=30).collect()) == want
+
+
+def test_long_and_missing_urls(spark):
+    long = "http://bad.org/" + "/".join("".join(c) for c in itertools.islice(
+        itertools.product("abcdefg", repeat=3), 100))
+    labelled = spark.createDataFrame([(long, True)] * 30 + [(f"http://good.org/{i}", False) for i in range(30)]
+                                     + [(None, True), ("", None)], "url string, unwanted boolean")
+    pages = spark.createDataFrame([(1, long, "h", 5), (1, long, "h", 5), (2, "http://good.org/a", None, 6),
+                                   (None, None, None, None)], "page_id long, url string, host string, tokens int")
+    got = url_rules.judge(pages, labelled, jobs.URL_RULES)
+    assert sorted((r.verdict for r in got.collect())) == ["allow", "allow", "block", "block"]
+    assert got.where("tokens = 5").count() == 2
+    assert url_rules.judge(pages.where("false"), labelled, jobs.URL_RULES).isEmpty()
+    assert url_rules.judge(pages, labelled.where("false"), jobs.URL_RULES).where("verdict = 'block'").isEmpty()
+
+
+def test_pipeline_of_odd_documents(spark, scratch, no_docs):
+    rng = random.Random(6)
+    known = {"en": ["the", "and", "not", "is", "tree"], "de": ["der", "und", "nicht", "ist", "baum"]}
+    rows = [(i, " ".join(rng.choices(known[lang], k=60)), lang if i % 3 else None, "web", 1, None)
+            for i in range(120) for lang in [("en", "de")[i % 2]]]
+    copies = [(200 + i, *rows[i][1:]) for i in range(20)]
+    near = [(300 + i, rows[i][1] + " tree", *rows[i][2:]) for i in range(20)]
+    odd = [(400 + i, t, None, None, None, None) for i, t in enumerate([None, "", " ", "12 34", "?"])]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, found string"
+    docs = spark.createDataFrame(rows + copies + near + odd, schema)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")).write.parquet(
+        f"{scratch}/labels.parquet")
+    found = corpus_pipeline.run(spark, scratch)
+    assert sorted(r.doc_id for r in found.collect()) == list(range(120))
+    assert found.where("not decodes_to_text or lang is null").isEmpty()
+    empty = spark.createDataFrame([], schema)
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, scratch).isEmpty(), name
