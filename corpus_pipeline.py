@@ -1,6 +1,8 @@
 """From raw documents to token ids for language-model training, in five stages.
 
-Each stage is written as Parquet, and the next one reads it.
+Each stage is written as Parquet, and the next one reads it. Columns that the stages don't know
+pass through all but the last. Documents without letters (null and empty ones too) go in the
+first stage; of repeated rows one is left. Empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     found = docs.select(F.struct(*docs.columns).alias("doc"),
                         language.identify(F.col("text"), model)["lang_pred"].alias("found"))
     known = found.where(F.col("found") != language.UNKNOWN)
-    return known.select("doc.*", "found").withColumn("lang", F.coalesce("lang", "found")).drop("found")
+    return known.select(*(F.coalesce("doc.lang", "found").alias(c) if c == "lang" else F.col("doc")[c].alias(c)
+                          for c in docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
