@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import base64
 import functools
+from array import array
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -81,16 +83,13 @@ class Codec:
         self._tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             self._tokens[rank] = token
-        self._pieces = PieceMemory(self._encode_piece, "<u4")
+        self._pieces = PieceMemory(self._encode_piece, "<u4", capacity=120_000_000)
 
-        self._merged = functools.lru_cache(maxsize=200_000)(
-            lambda match: merge(match.encode(), self._ranks))
-
-    def _encode_piece(self, piece: str) -> list[int]:
+    def _encode_piece(self, piece: str) -> Sequence[int]:
         matches = self._split(piece)
         if len(matches) == 1:
             return merge(piece.encode(), self._ranks)
-        return [i for match in matches for i in self._merged(match)]
+        return array("I", b"".join(map(self._pieces.__getitem__, matches)))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as packed 32-bit integers."""
@@ -106,6 +105,13 @@ def codec(path: str) -> Codec:
     return Codec(read_ranks(path))
 
 
+def _slices(batches: Iterator[pa.Array], rows: int = 200) -> Iterator[pa.Array]:
+    """Few rows at a time, so that no results for whole batches pile up in memory."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def encode(text: Column, ranks_path: str) -> Column:
     """The BPE ids of a text column as ``array<int>``; a null text counts as empty.
 
@@ -113,11 +119,14 @@ def encode(text: Column, ranks_path: str) -> Column:
     """
 
     @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = codec(ranks_path)
-        packed = [known.encode(t.as_py()) for t in texts]
-        ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype="int32")
-        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), "<i4"))
+        for texts in _slices(batches):
+            ids, ends = bytearray(), [0]
+            for text in texts:
+                ids += known.encode(text.as_py())
+                ends.append(len(ids) // 4)
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(ids, "<i4"))
 
     # Otherwise Spark may encode anew for each use of the column, as for decoding it.
     return encoded.asNondeterministic()(text)
@@ -127,9 +136,10 @@ def decode(ids: Column, ranks_path: str) -> Column:
     """The bytes that a column of ids stands for; null ids give null."""
 
     @F.arrow_udf("binary")
-    def decoded(lists: pa.Array) -> pa.Array:
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = codec(ranks_path)
-        return pa.array([known.decode(x.values.to_numpy().tolist()) if x.is_valid else None
-                         for x in lists], pa.binary())
+        for lists in _slices(batches):
+            yield pa.array([known.decode(x.values.to_numpy().tolist()) if x.is_valid else None
+                            for x in lists], pa.binary())
 
     return decoded(ids)

@@ -10,32 +10,42 @@ from __future__ import annotations
 
 import re
 import struct
+import sys
 from collections.abc import Callable, Sequence
 
 #: The characters with the Unicode property White_Space.
 _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]").findall
+_ENTRY_BYTES = 100      # of the dictionary itself
 
 
 class PieceMemory(dict):
     """Packed ids of pieces; ``encode`` gives the ids of a piece that isn't remembered.
 
-    ``dtype`` is the integer type of the packed ids. At ``capacity`` pieces the memory starts
-    afresh, so it stays bounded however many different pieces the texts hold.
+    ``dtype`` is the integer type of the packed ids. When pieces take up half of ``capacity``
+    bytes, they grow old, and those that were old and not used since are forgotten. So memory
+    stays bounded however many and long pieces the texts hold, and frequent ones stay in it.
     """
 
     def __init__(self, encode: Callable[[str], Sequence[int]], dtype: str,
-                 capacity: int = 400_000):
+                 capacity: int = 80_000_000):
         super().__init__()
         self._encode = encode
         self._format = {"<u2": "<%dH", "<u4": "<%dI"}[dtype]
-        self._capacity = capacity
+        self._capacity, self._used = capacity, 0
+        self._old: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self._capacity:
+        packed = self._old.get(piece)
+        if packed is None:
+            ids = self._encode(piece)
+            packed = struct.pack(self._format % len(ids), *ids)
+        self._used += sys.getsizeof(piece) + sys.getsizeof(packed) + _ENTRY_BYTES
+        if self._used > self._capacity // 2:
+            self._old = self.copy()
             self.clear()
-        ids = self._encode(piece)
-        packed = self[piece] = struct.pack(self._format % len(ids), *ids)
+            self._used = 0
+        self[piece] = packed
         return packed
 
     def packed(self, text: str) -> bytes:
