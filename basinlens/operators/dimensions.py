@@ -151,31 +151,49 @@ def wells_from_lines(lines: DataFrame, formations: DataFrame, field_codes: DataF
     return wells.select(*WELL_COLUMNS, *kept)
 
 
-def build_operators(volumetrics: DataFrame) -> DataFrame:
-    """One row per company code from current dated lines: latest name, facility count,
-    first and last month and produced volume per product class (0 when none)."""
-    lines = dated_lines(current_volumetrics(volumetrics)).filter(F.col("OperatorBAID").isNotNull())
+def company_months(volumetrics: DataFrame) -> DataFrame:
+    """Current dated lines per facility, month, company code and name: their number, and the volume
+    produced per product class (0 when none).
+
+    Everything about companies follows from this table, so filings are resolved once.
+    """
+    lines = dated_lines(current_volumetrics(volumetrics))
     cls = X.product_class("ProductID")
-    prod = F.col("ActivityID") == "PROD"
 
     def produced(name: str):
-        return F.coalesce(F.sum(F.when(prod & (cls == name), F.col("Volume"))), F.lit(0.0))
-
-    stats = lines.groupBy("OperatorBAID").agg(
-        F.countDistinct("ReportingFacilityID").alias("facility_count"),
-        F.min("ProductionMonth").alias("first_month"),
-        F.max("ProductionMonth").alias("last_month"),
-        produced("Crude oil").alias("oil_m3"),
-        produced("Natural gas").alias("gas_e3m3"),
-        produced("Condensate").alias("condensate_m3"),
+        return F.coalesce(F.sum(F.when((F.col("ActivityID") == "PROD") & (cls == name), F.col("Volume"))),
+                          F.lit(0.0))
+
+    return lines.groupBy(F.col("ReportingFacilityID").alias("facility_id"),
+                         F.col("ProductionMonth").alias("production_month"),
+                         F.col("OperatorBAID").alias("operator_baid"),
+                         F.col("OperatorName").alias("operator_name")).agg(
+        F.count(F.lit(1)).alias("line_count"), produced("Crude oil").alias("oil_m3"),
+        produced("Natural gas").alias("gas_e3m3"), produced("Condensate").alias("condensate_m3"),
         produced("Produced water").alias("water_m3"))
-    latest = stats.select(F.col("OperatorBAID").alias("_k"), F.col("last_month").alias("_m"))
-    names = latest_mode(lines, "OperatorBAID", "ProductionMonth", {"operator_name": "OperatorName"},
-                        latest=latest)
-    return (stats.join(names, "OperatorBAID")
-            .select(F.col("OperatorBAID").alias("operator_baid"), "operator_name",
-                    "facility_count", "first_month", "last_month", "oil_m3", "gas_e3m3",
-                    "condensate_m3", "water_m3"))
+
+
+def company_names(months: DataFrame) -> DataFrame:
+    """Per company code, the most frequent name in its latest month, ties to the smallest."""
+    counts = months.where(F.col("operator_baid").isNotNull()).groupBy(
+        "operator_baid", "production_month", "operator_name").agg(F.sum("line_count").alias("n"))
+    by_month = counts.groupBy("operator_baid", "production_month").agg(
+        F.min(F.when(F.col("operator_name").isNotNull(), F.struct((-F.col("n")).alias("n"), "operator_name")))
+        .alias("most"))
+    return by_month.groupBy("operator_baid").agg(
+        F.max_by("most.operator_name", "production_month").alias("operator_name"))
+
+
+def build_operators(months: DataFrame) -> DataFrame:
+    """One row per company code from ``company_months``: latest name, facility count, first and
+    last month and produced volume per product class."""
+    volumes = ("oil_m3", "gas_e3m3", "condensate_m3", "water_m3")
+    stats = months.where(F.col("operator_baid").isNotNull()).groupBy("operator_baid").agg(
+        F.countDistinct("facility_id").alias("facility_count"),
+        F.min("production_month").alias("first_month"), F.max("production_month").alias("last_month"),
+        *(F.sum(c).alias(c) for c in volumes))
+    return stats.join(company_names(months), "operator_baid").select(
+        "operator_baid", "operator_name", "facility_count", "first_month", "last_month", *volumes)
 
 
 def build_facility_emissions(volumetrics: DataFrame, current: bool = False) -> DataFrame:

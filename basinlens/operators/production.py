@@ -43,6 +43,15 @@ def well_month_boe(ngl: DataFrame, cfg: C.ScreenerConfig = SCREENER) -> DataFram
                                               F.col("gas_e3m3"), cfg))
 
 
+def production_forecast_points(forecast: DataFrame, ngl: DataFrame, cfg: C.ScreenerConfig = SCREENER
+                               ) -> DataFrame:
+    """A forecast's well rows beside the BOE that the well reported for that month."""
+    reported = well_month_boe(ngl, cfg).select("well_id", F.col("production_month").alias("forecast_month"), "boe")
+    wells = forecast.where(F.col("level") == "well").select(
+        F.col("entity").alias("well_id"), "forecast_month", "boe_forecast")
+    return wells.join(reported, ["well_id", "forecast_month"])
+
+
 # ---------------------------------------------------------------- per-well-month ratios
 
 def liquid_gas_ratio(monthly: DataFrame) -> DataFrame:
@@ -297,8 +306,8 @@ def facility_flare_trend(emissions: DataFrame, first: str = "2024", second: str
     year = F.substring("production_month", 1, 4)
 
     def intensity(y: str) -> Column:
-        return X.safe_div(F.sum(F.when(year == y, F.col("flare_volume"))),
-                          F.sum(F.when(year == y, F.col("production_volume"))))
+        return X.ratio(F.sum(F.when(year == y, F.col("flare_volume"))),
+                       F.sum(F.when(year == y, F.col("production_volume"))))
 
     g = emissions.groupBy("facility_id").agg(intensity(first).alias("intensity_2024"),
                                              intensity(second).alias("intensity_2025"))

@@ -8,20 +8,25 @@ put them in a fresh folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+import functools
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from basinlens import config as C
 from basinlens import sources as io
-from basinlens.operators import (analytics, cleaning, dimensions, production, quality, royalty,
-                                 screening, serving)
+from basinlens.operators import (analytics, changes, cleaning, dimensions, production, quality,
+                                 royalty, screening, serving)
 from basinlens.schemas import RAW_TABLES
 from basinlens.streaming import merges
 
 DEFAULT_DATABASE = "basinlens"
-
-
+SCREENER = "gold_deal_screener"
+SCREENER_SOURCES = ("ngl_volumes", "volumetrics", "formations", "field_codes")
+#: The dashboard's datasets, each a published table named ``dashboard_<dataset>``.
+DASHBOARD = {"summary": serving.summary_kpis, "top_operators": serving.top_operators,
+             "by_formation": serving.formation_ranking, "top_wells": serving.top_wells}
 
 
 class Raw:
@@ -37,10 +42,17 @@ class Raw:
             self._cache[name] = io.read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def before(self, month: str) -> Raw:
+        """The same folder with only those lines of both fact tables that are older than ``month``."""
+        older = Raw(self.spark, self.root)
+        for name in ("volumetrics", "ngl_volumes"):
+            older._cache[name] = getattr(self, name).where(F.col("ProductionMonth") < month)
+        return older
 
-def _publish(df: DataFrame, name: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    full = io.publish_table(df, name, database)
-    return df.sparkSession.table(full)
+
+def _publish(df: DataFrame, name: str, database: str = DEFAULT_DATABASE, catalog: str | None = None,
+             tag: str = "") -> DataFrame:
+    return df.sparkSession.table(io.publish_table(df, name, database, catalog, tag))
 
 
 # ---------------------------------------------------------------- derived tables
@@ -54,8 +66,13 @@ def build_wells(spark: SparkSession, root: str) -> DataFrame:
     return _publish(dimensions.build_wells(r.ngl_volumes, r.formations, r.field_codes), "wells")
 
 
+def _company_months(r: Raw) -> DataFrame:
+    io.checkpoint_root(r.spark)
+    return dimensions.company_months(r.volumetrics).checkpoint()
+
+
 def build_operators(spark: SparkSession, root: str) -> DataFrame:
-    return _publish(dimensions.build_operators(Raw(spark, root).volumetrics), "operators")
+    return _publish(dimensions.build_operators(_company_months(Raw(spark, root))), "operators")
 
 
 def build_facility_emissions(spark: SparkSession, root: str) -> DataFrame:
@@ -87,8 +104,8 @@ def _concurrently(steps: dict) -> dict:
         return {k: f.result() for k, f in futures.items()}
 
 
-def _scored(spark: SparkSession, r: Raw, cfg: C.ScreenerConfig, database: str | None
-            ) -> DataFrame:
+def _scored(spark: SparkSession, r: Raw, cfg: C.ScreenerConfig, database: str | None,
+            catalog: str | None = None) -> DataFrame:
     """Builds facilities, wells (with the production windows in the same aggregation) and
     facility emissions, each materialised once, then scores the wells.
 
@@ -105,7 +122,7 @@ def _scored(spark: SparkSession, r: Raw, cfg: C.ScreenerConfig, database: str |
         wells = t["wells"].select(*dimensions.WELL_COLUMNS)
     else:
         def publish(name: str, df: DataFrame):
-            return lambda: spark.table(io.publish_table(df, name, database))
+            return lambda: _publish(df, name, database, catalog)
 
         wells_plus = wells_plus.checkpoint()
         built["wells"] = wells_plus.select(*dimensions.WELL_COLUMNS)
@@ -129,16 +146,29 @@ def screener(spark: SparkSession, root: str, cfg: C.ScreenerConfig = C.ScreenerC
 
 
 def build_deal_screener(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE,
-                        cfg: C.ScreenerConfig = C.ScreenerConfig()) -> DataFrame:
+                        cfg: C.ScreenerConfig = C.ScreenerConfig(), catalog: str | None = None
+                        ) -> DataFrame:
     """Builds and publishes wells, facilities and facility emissions, then scores the wells
     from the published tables and publishes the screener; returns it. Reruns replace every
     table."""
-    out = _publish(_scored(spark, Raw(spark, root), cfg, database), "gold_deal_screener",
-                   database)
-    io.log.info("gold_deal_screener: %d rows", out.count())
+    tag = io.source_tag(spark, root, SCREENER_SOURCES, cfg)
+    out = _publish(_scored(spark, Raw(spark, root), cfg, database, catalog), SCREENER, database, catalog, tag)
+    io.log.info("%s: %d rows", SCREENER, out.count())
     return out
 
 
+def published_screener(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE,
+                       catalog: str | None = None) -> DataFrame:
+    """The published screener of the raw tables under ``root``.
+
+    It is read as it was published. Only if there is none yet, or raw files or the settings
+    changed since, it is built and published first.
+    """
+    tag = io.source_tag(spark, root, SCREENER_SOURCES, C.ScreenerConfig())
+    known = io.published_table(spark, SCREENER, database, catalog, tag)
+    return build_deal_screener(spark, root, database, catalog=catalog) if known is None else known
+
+
 # ---------------------------------------------------------------- per-line preparation
 
 def production_only(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +198,7 @@ def convert_units(spark: SparkSession, root: str) -> DataFrame:
 def enrich_volumetrics(spark: SparkSession, root: str) -> DataFrame:
     r = Raw(spark, root)
     return production.enrich_volumetrics(r.volumetrics, _facilities(r),
-                                         dimensions.build_operators(r.volumetrics))
+                                         dimensions.build_operators(_company_months(r)))
 
 
 def enrich_well_months(spark: SparkSession, root: str) -> DataFrame:
@@ -323,35 +353,35 @@ def royalty_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- serving
 
 def summary_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return serving.summary_kpis(screener(spark, root))
+    return serving.summary_kpis(published_screener(spark, root))
 
 
 def top_operators(spark: SparkSession, root: str) -> DataFrame:
-    return serving.top_operators(screener(spark, root))
+    return serving.top_operators(published_screener(spark, root))
 
 
 def formation_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return serving.formation_ranking(screener(spark, root))
+    return serving.formation_ranking(published_screener(spark, root))
 
 
 def top_wells(spark: SparkSession, root: str) -> DataFrame:
-    return serving.top_wells(screener(spark, root))
+    return serving.top_wells(published_screener(spark, root))
 
 
 def top_deals(spark: SparkSession, root: str) -> DataFrame:
-    return serving.top_deals(screener(spark, root))
+    return serving.top_deals(published_screener(spark, root))
 
 
 def filter_options(spark: SparkSession, root: str) -> DataFrame:
-    return serving.filter_options(screener(spark, root))
+    return serving.filter_options(published_screener(spark, root))
 
 
 def screener_extract(spark: SparkSession, root: str) -> DataFrame:
-    return serving.screener_extract(screener(spark, root))
+    return serving.screener_extract(published_screener(spark, root))
 
 
 def shortlist(spark: SparkSession, root: str, **criteria) -> DataFrame:
-    return serving.shortlist(serving.screener_extract(screener(spark, root)), **criteria)
+    return serving.shortlist(serving.screener_extract(published_screener(spark, root)), **criteria)
 
 
 def shortlist_kpis(spark: SparkSession, root: str, **criteria) -> DataFrame:
@@ -359,7 +389,7 @@ def shortlist_kpis(spark: SparkSession, root: str, **criteria) -> DataFrame:
 
 
 def score_bands(spark: SparkSession, root: str) -> DataFrame:
-    return serving.score_bands(screener(spark, root))
+    return serving.score_bands(published_screener(spark, root))
 
 
 def map_points(spark: SparkSession, root: str, **criteria) -> DataFrame:
@@ -382,32 +412,98 @@ def export_shortlist_csv(spark: SparkSession, root: str, path: str | None = None
     return io.export_csv(serving.shortlist_table(shortlist(spark, root, **criteria)), path)
 
 
+def publish_dashboard_datasets(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE,
+                               catalog: str | None = None) -> DataFrame:
+    """Publishes the screener, then the dashboard's datasets from it, and returns these stacked.
+
+    Each dataset is a table of its own with a ``position`` in its order. A dashboard reads those
+    few rows and never the raw data.
+    """
+    gold = build_deal_screener(spark, root, database, catalog=catalog)
+    names = {"summary": F.lit(None).cast("string"), "top_operators": F.col("operator_name"),
+             "by_formation": F.col("formation"), "top_wells": F.col("well_id")}
+    same = {"avg_deal_score": "score", "avg_score": "score", "deal_score": "score",
+            "wells_screened": "well_count", "operators_screened": "operator_count",
+            "total_boe_per_day": "boe_per_day", "recent_boe_per_day": "boe_per_day",
+            "avg_netback": "netback_cad_per_boe"}
+    columns = ["score", "well_count", "operator_count", "boe_per_day", "netback_cad_per_boe"]
+    stacked = None
+    for dataset, build in DASHBOARD.items():
+        rows = build(gold)
+        score = next(F.col(c) for c in rows.columns if same.get(c) == "score")
+        order = Window.orderBy(score.desc_nulls_last(), names[dataset].asc_nulls_last())     # of 30 rows at most
+        ranked = rows.withColumn("position", F.row_number().over(order))
+        table = _publish(ranked, f"dashboard_{dataset}", database, catalog)
+        renamed = table.withColumn("name", names[dataset]).withColumnsRenamed(
+            {old: new for old, new in same.items() if old in table.columns})
+        part = renamed.select(F.lit(dataset).alias("dataset"), "position", "name",
+                              *(c for c in columns if c in renamed.columns))
+        stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=True)
+    return stacked.select("dataset", "position", "name", *columns)
+
+
+# ---------------------------------------------------------------- changes and comparisons
+
+def screener_month_changes(spark: SparkSession, root: str, month: str = "2025-12",
+                           recent_since: str = "2025-06") -> DataFrame:
+    """Wells that entered, left or moved in the screener since the one of the month before.
+
+    The earlier screener is built from the lines before ``month`` alone, with recent production
+    from ``recent_since`` on.
+    """
+    earlier = Raw(spark, root).before(month)
+    previous = _scored(spark, earlier, C.ScreenerConfig(recent_since=recent_since), None)
+    return changes.screener_changes(previous, published_screener(spark, root))
+
+
+def production_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return changes.production_restatements(Raw(spark, root).volumetrics)
+
+
+def facility_ownership_changes(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return changes.facility_ownership_changes(_company_months(r), r.ngl_volumes)
+
+
+def well_facility_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    return changes.well_facility_reconciliation(r.volumetrics, r.ngl_volumes)
+
+
+def decline_forecast_backtest(spark: SparkSession, root: str, cutoff: str = "2025-06") -> DataFrame:
+    """Compares what the lines up to ``cutoff`` forecast with what was reported after it."""
+    r = Raw(spark, root)
+    known = r.ngl_volumes.where(F.col("ProductionMonth") <= cutoff)
+    wells = dimensions.build_wells(known, r.formations, r.field_codes)
+    return changes.decline_forecast_backtest(analytics.production_forecast(known, wells), wells, r.ngl_volumes)
+
+
 # ---------------------------------------------------------------- screener analyses
 
 def similar_wells(spark: SparkSession, root: str) -> DataFrame:
     io.checkpoint_root(spark)
-    return analytics.similar_wells(screener(spark, root))
+    return analytics.similar_wells(published_screener(spark, root))
 
 
 def geographic_asset_packages(spark: SparkSession, root: str) -> DataFrame:
     io.checkpoint_root(spark)
-    return analytics.geographic_asset_packages(screener(spark, root))
+    return analytics.geographic_asset_packages(published_screener(spark, root))
 
 
 def approx_percent_ranks(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.approx_percent_ranks(screener(spark, root))
+    return analytics.approx_percent_ranks(published_screener(spark, root))
 
 
 def price_sensitivity_scenarios(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.price_sensitivity_scenarios(screener(spark, root))
+    return analytics.price_sensitivity_scenarios(published_screener(spark, root))
 
 
 def operator_peer_benchmark(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.operator_peer_benchmark(screener(spark, root))
+    return analytics.operator_peer_benchmark(published_screener(spark, root))
 
 
 def payback_screen(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.payback_screen(screener(spark, root))
+    return analytics.payback_screen(published_screener(spark, root))
 
 
 # ---------------------------------------------------------------- decline and type curves
@@ -450,7 +546,7 @@ def load_production_tables(spark: SparkSession, root: str,
     """Reads every raw table with its declared schema (all checked first), publishes each
     under its own name and returns its published row count."""
     tables = io.load_tables(spark, root, names)
-    published = {n: spark.table(io.publish_table(df, n, database)) for n, df in tables.items()}
+    published = _concurrently({n: functools.partial(_publish, df, n, database) for n, df in tables.items()})
     return io.table_row_counts(published)
 
 
@@ -463,20 +559,23 @@ def refresh_screener_tables(spark: SparkSession, root: str, database: str = DEFA
                             cfg: C.ScreenerConfig = C.ScreenerConfig()) -> DataFrame:
     """Loads the raw tables, rebuilds the derived tables from the published copies and then
     the screener, publishing each in dependency order; a failure stops the run there."""
+    io.checkpoint_root(spark)
+    tag = io.source_tag(spark, root, SCREENER_SOURCES, cfg)
     load_production_tables(spark, root, RAW_TABLES, database)
     t = {n: spark.table(f"`{database}`.`{n}`") for n in RAW_TABLES}
     derived = {
         "facilities": lambda: dimensions.build_facilities(t["volumetrics"]),
         "wells": lambda: dimensions.build_wells(t["ngl_volumes"], t["formations"],
                                                 t["field_codes"]),
-        "operators": lambda: dimensions.build_operators(t["volumetrics"]),
+        "operators": lambda: dimensions.build_operators(
+            dimensions.company_months(t["volumetrics"]).checkpoint()),
         "facility_emissions": lambda: dimensions.build_facility_emissions(t["volumetrics"]),
     }
     for name, build in derived.items():
         t[name] = spark.table(io.publish_table(build(), name, database))
     gold = screening.score_wells(t["wells"], t["facilities"], cleaning.ngl_lines(t["ngl_volumes"]),
                                  t["facility_emissions"], cfg)
-    t["gold_deal_screener"] = spark.table(io.publish_table(gold, "gold_deal_screener", database))
+    t[SCREENER] = _publish(gold, SCREENER, database, tag=tag)
     return io.table_row_counts(t)
 
 

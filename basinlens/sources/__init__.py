@@ -6,6 +6,7 @@ or an object store.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 
@@ -110,19 +111,54 @@ def register_views(tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def publish_table(df: DataFrame, name: str, database: str | None = None) -> str:
-    """Replaces the catalog table ``database.name`` with ``df``; safe to repeat.
-
-    Each version is written to a folder of its own before the catalog points to it. A write
-    that fails leaves the old table as it was, readers of the old files can finish, and files
-    left by earlier sessions are never in the way.
+def source_tag(spark: SparkSession, root: str, names: list[str] | tuple[str, ...], *settings: object) -> str:
+    """A short text that changes whenever a file of the named tables or a setting does."""
+    seen = [*map(repr, settings)]
+    for name in names:
+        path = dataset_path(spark, root, name)
+        if path is None:
+            raise MissingTableError(f"no dataset for table {name!r} under {root}")
+        fs, p = _fs_path(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:16]
+
+
+def _full_name(name: str, database: str, catalog: str | None) -> str:
+    return ".".join(f"`{part}`" for part in (catalog, database, name.lower()) if part)
+
+
+def published_table(spark: SparkSession, name: str, database: str, catalog: str | None = None,
+                    tag: str = "") -> DataFrame | None:
+    """The published table, or None if there is none that was published with ``tag``."""
+    full = _full_name(name, database, catalog)
+    if not spark.catalog.tableExists(full):
+        return None
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()
+    return spark.table(full) if any(tag in (row.data_type or "") for row in about) else None
+
+
+def publish_table(df: DataFrame, name: str, database: str | None = None, catalog: str | None = None,
+                  tag: str = "") -> str:
+    """Replaces the catalog table ``catalog.database.name`` with ``df``; safe to repeat.
+
+    In the session's own catalog each version is written to a folder of its own before the
+    catalog points to it. A write that fails leaves the old table as it was, readers of the old
+    files can finish, and files left by earlier sessions are never in the way. Other catalogs
+    replace the table by their own means. ``tag`` can be asked for in ``published_table``.
     """
     spark = df.sparkSession
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
-    full = f"`{home.name}`.`{name.lower()}`"
-    folder = f"{home.locationUri.rstrip('/')}/_versions/{name.lower()}-{uuid.uuid4().hex[:12]}"
+    database = database or spark.catalog.currentDatabase()
+    full = _full_name(name, database, catalog)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {full.rpartition('.')[0]}")
+    if catalog not in (None, "spark_catalog"):
+        df.writeTo(full).tableProperty("source_tag", tag).createOrReplace()
+        log.info("published %s", full)
+        return full
+    home = spark.catalog.getDatabase(full.rpartition(".")[0])
+    folder = f"{home.locationUri.rstrip('/')}/_versions/{name.lower()}-{tag}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(folder)
     known = spark.catalog.tableExists(full)
     if known and spark.table(full).schema == spark.read.parquet(folder).schema:

@@ -252,11 +252,12 @@ def test_name_variants_flag_cosmetic_differences(spark):
 def test_flare_trend_labels(spark):
     rows = [("F1", "2024-03", 1.0, 10.0), ("F1", "2025-03", 2.0, 10.0),
             ("F2", "2024-03", 1.0, 10.0), ("F2", "2025-03", 1.05, 10.0),
-            ("F3", "2024-03", 1.0, 0.0), ("F3", "2025-03", 1.0, 10.0)]
+            ("F3", "2024-03", 1.0, 0.0), ("F3", "2025-03", 1.0, 10.0),
+            ("F4", "2024-03", 1.0, -2.0), ("F4", "2025-03", 1.0, 10.0)]
     em = spark.createDataFrame(rows, "facility_id string, production_month string, "
                                      "flare_volume double, production_volume double")
     got = {r.facility_id: r.label for r in production.facility_flare_trend(em).collect()}
-    assert got == {"F1": "worsening", "F2": "stable", "F3": None}
+    assert got == {"F1": "worsening", "F2": "stable", "F3": None, "F4": None}
 
 
 def test_yield_drift_uses_six_calendar_months(spark, small):
