@@ -83,7 +83,7 @@ class Codec:
         self._tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             self._tokens[rank] = token
-        self._pieces = PieceMemory(self._encode_piece, "<u4", capacity=120_000_000)
+        self._pieces = PieceMemory(self._encode_piece, "<u4")
 
     def _encode_piece(self, piece: str) -> Sequence[int]:
         matches = self._split(piece)
@@ -95,7 +95,7 @@ class Codec:
         """The ids of a text as packed 32-bit integers."""
         return self._pieces.packed(text or "")
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: Sequence[int]) -> bytes:
         return b"".join(map(self._tokens.__getitem__, ids))
 
 
@@ -143,3 +143,25 @@ def decode(ids: Column, ranks_path: str) -> Column:
                             for x in lists], pa.binary())
 
     return decoded(ids)
+
+
+def round_trip(text: Column, ranks_path: str) -> Column:
+    """``struct<ids, decoded>``: what ``encode`` gives for a text, and what ``decode`` makes of it.
+
+    Both run in one pass, so each task needs one Python worker instead of two.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = codec(ranks_path)
+        for texts in _slices(batches):
+            ids, ends, decoded = bytearray(), [0], []
+            for text in texts:
+                packed = known.encode(text.as_py())
+                ids += packed
+                ends.append(len(ids) // 4)
+                decoded.append(known.decode(array("I", packed)))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(ids, "<i4"))
+            yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return both.asNondeterministic()(text)

@@ -35,8 +35,7 @@ def bpe_round_trip(spark: SparkSession, root: str,
     """Encodes every document by merge ranks and decodes the ids: digests of both."""
     ranks = f"{tokenizers}/byte_bpe_multi_50k.tiktoken"
     return (read(spark, root, "documents")
-            .select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
-            .select("doc_id", "ids", bpe.decode(F.col("ids"), ranks).alias("decoded"))
+            .select("doc_id", bpe.round_trip(F.col("text"), ranks).alias("found")).select("doc_id", "found.*")
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256)
                     .alias("ids_sha256"),

@@ -51,6 +51,10 @@ def test_bpe_equals_library_and_decodes(spark, odd_docs, no_docs):
                                 mergeable_ranks=bpe.read_ranks(RANKS), special_tokens={})
     for docs in (odd_docs, no_docs):
         ids = docs.select("text", bpe.encode(F.col("text"), RANKS).alias("ids"))
+        both = docs.select("text", bpe.round_trip(F.col("text"), RANKS).alias("b"))
+        for r in both.collect():
+            assert r.b.ids == library.encode_ordinary(r.text or "")
+            assert bytes(r.b.decoded).decode() == (r.text or "")
         for r in ids.select("*", bpe.decode(F.col("ids"), RANKS).alias("back")).collect():
             assert r.ids == library.encode_ordinary(r.text or "")
             assert bytes(r.back).decode() == (r.text or "")
