@@ -50,10 +50,10 @@ def mix_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to exactly its text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    ids = docs.select("doc_id", "lang", "source", "text", bpe.encode(F.col("text"), ranks).alias("ids"))
-    return ids.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
-                      (bpe.decode(F.col("ids"), ranks) == F.col("text").cast("binary"))
-                      .alias("decodes_to_text"))
+    found = docs.select("doc_id", "lang", "source", "text", bpe.round_trip(F.col("text"), ranks).alias("found"))
+    same = F.col("found.decoded") == F.col("text").cast("binary")
+    return found.select("doc_id", "lang", "source", "found.ids", F.size("found.ids").alias("n_tokens"),
+                        same.alias("decodes_to_text"))
 
 
 STAGES = [("language ID", identify_languages), ("exact dedup", drop_exact_copies),
