@@ -12,6 +12,8 @@ take quadratic time. Four things avoid it without losing a link:
   its ``_SHARED - 1`` commonest values out and still meet the other.
 - Members of a list meet its most central one first. Once links have joined members into
   components, only members of different components go on. Large groups fall together at once.
+- In long lists, members that are still apart meet only where they differ from that central one
+  in the same way (``_by_differences``).
 - Shingles that no other set holds are in no intersection. Where two sets can't reach the wanted
   similarity without them, the pair isn't compared.
 """
@@ -34,7 +36,7 @@ _K = 64         # retained values of a sketch
 _SHARED = 31    # of them in common at a similarity of 0.75, but for one pair in a million
 _LEAST = 0.5    # estimates at 0.75 are lower for one pair in a hundred thousand
 _BLOCK_ITEMS = 10_000   # shingles of the members that are compared in one go
-_BROADCAST_ROWS = 500_000       # of 16 bytes
+_SHORT = 50     # members that a list has at most for all of them to be compared
 _SKETCH = "id long, text_key long, set_key binary, n_shingles long, sketch array<long>"
 
 
@@ -63,11 +65,15 @@ def _arrays(lists: list[np.ndarray]) -> pa.Array:
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingles(t.as_py()) for t in batch.column(2)]
+        keys, sizes, sketches = [], [], []
+        for text in batch.column(2):        # one set at a time is in memory
+            s = shingles(text.as_py())
+            keys.append(hashlib.blake2b(s, digest_size=16).digest())
+            sizes.append(len(s))
+            sketches.append(s[:_K].copy())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1),
-             pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
-             pa.array([len(s) for s in sets], pa.int64()), _arrays([s[:_K].copy() for s in sets])],
+            [batch.column(0), batch.column(1), pa.array(keys, pa.binary()),
+             pa.array(sizes, pa.int64()), _arrays(sketches)],
             names=["id", "text_key", "set_key", "n_shingles", "sketch"])
 
 
@@ -207,45 +213,87 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _by_differences(lists: DataFrame, pivots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Shorter lists, by the shingles in which members differ from the pivot that they have met.
+
+    Takes ``value``, ``member`` and ``label``, and the ``pivot`` of each value. Returns ``value``,
+    ``member`` and ``leads``: every link between different labels joins two members of one list,
+    of which one leads.
+
+    Linked sets differ in a seventh of their sizes' sum at most. Let x and y be linked, and y not
+    be linked with the pivot c. Then what x and y differ in from c has in common
+    - more than half of |x - c| + |c - x| + (|c| - |x|) / 7 shingles, and
+    - at least 7/8 of those by which y and c differ beyond the seventh.
+    Each member may leave out that many of its commonest differences but one, and they still meet.
+    x leads. Changes made at random are mostly a copy's own, so few lists remain.
+    """
+    met = lists.join(pivots.select("value", "pivot"), "value").select("member", "label", "pivot").distinct()
+    differing = met.join(sets.toDF("member", "own"), "member").join(
+        sets.toDF("pivot", "centre"), "pivot").select(
+        "pivot", "member", "label", F.size("own").alias("size"), F.size("centre").alias("pivot_size"),
+        F.concat(F.array_except("own", "centre"), F.array_except("centre", "own")).alias("items"))
+    items = stored(differing.select("pivot", "member", "label", "size", "pivot_size",
+                                    F.size("items").alias("differ"), F.explode("items").alias("item")),
+                   "differences")
+    # What only one label has is in common with no other.
+    held = items.groupBy("pivot", "item").agg(
+        F.count("*").alias("holders"), F.min("label").alias("least"), F.max("label").alias("most")
+        ).where("least < most").select("pivot", "item", "holders")
+    rarity = W.partitionBy("pivot", "member")
+    left = F.count("*").over(rarity) - F.row_number().over(rarity.orderBy("holders", "item")) + 1
+    beyond = F.col("differ") - (F.col("size") + F.col("pivot_size")) / 7
+    half = (F.col("differ") + (F.col("pivot_size") - F.col("size")) / 7) / 2
+    return (items.join(held, ["pivot", "item"]).withColumn("left", left)
+            .withColumn("leads", F.col("left") > half)
+            .where(F.col("leads") | (beyond > 0) & (F.col("left") >= beyond * 7 / 8))
+            .select(F.xxhash64("pivot", "item").alias("value"), "member", "leads"))
+
+
+def _open(lists: DataFrame) -> DataFrame:
+    """The lists whose members have different labels. ``leads`` marks members without their list's
+    commonest label: of two members with different labels, one at least leads."""
+    held = lists.groupBy("value", "label").agg(F.count("*").alias("rows"))
+    mixed = held.groupBy("value").agg(F.max(F.struct("rows", "label")).alias("most"),
+                                      F.count("*").alias("labels"), F.sum("rows").alias("members")
+                                      ).where("labels > 1")
+    return stored(lists.join(mixed, "value").select(
+        *lists.columns, "members", (F.col("label") != F.col("most.label")).alias("leads")), "open-lists")
+
+
 def _links(members: DataFrame, docs: DataFrame) -> DataFrame | None:
     """``member`` and ``label`` of all members that are linked with others."""
     lists = stored(_inverted_lists(members), "inverted-lists")
     blocks = stored(_blocks(lists), "blocks")
     keys = stored(blocks.select("member").join(members, "member")
                   .select("text_key", "member", "set_key"), "candidates")
-    texts = keys.select("text_key")
-    if keys.count() <= _BROADCAST_ROWS:
-        texts = F.broadcast(texts)
-    whole = (docs.join(texts, "text_key", "left_semi").select("text")
+    whole = (docs.join(keys.select("text_key"), "text_key", "left_semi").select("text")
              .mapInArrow(_whole_sets, "set_key binary, shingles array<long>")
              .dropDuplicates(["set_key"]))
     sets = stored(whole.join(keys, "set_key").select("member", F.col("shingles").alias("items")),
                   "shingle-sets")
-    active = (lists.select("value", "member", "centre").join(
-        _bounds(sets).where("4 * common >= 3 * size"), "member").join(blocks, "member")
-        .withColumn("label", F.col("member")))
-    found, labels = None, None
-    # First the most central member of each list meets the others, then all that are still apart.
-    for slot in (F.lit(0), F.col("member")):
-        held = active.groupBy("value", "label").agg(F.count("*").alias("rows"))
-        mixed = held.groupBy("value").agg(F.max(F.struct("rows", "label")).alias("most"),
-                                          F.count("*").alias("labels")).where("labels > 1")
-        active = stored(active.join(mixed, "value").select(
-            *active.columns, (F.col("label") != F.col("most.label")).alias("apart")), "open-lists")
-        # Of two members with different labels, one at least is apart from the list's main label.
-        pivots = active.where("apart").groupBy("value", slot.alias("slot")).agg(
-            F.max(F.struct("centre", "member", "label", "size", "common")).alias("most")).select(
-            "value", F.col("most.member").alias("pivot"), F.col("most.label").alias("pivot_label"),
-            F.col("most.size").alias("pivot_size"), F.col("most.common").alias("pivot_common"))
-        new = stored(_compared(active, pivots, sets), "new-links")
-        active = active.drop("apart")
-        if new.isEmpty():
-            continue
-        found = new if found is None else found.union(new)
-        labels = components(found)
-        active = active.drop("label").join(labels, "member", "left").withColumn(
-            "label", F.coalesce("label", "member"))
-    return labels
+    places = stored(_bounds(sets).where("4 * common >= 3 * size").join(blocks, "member"), "places")
+    lists = _open(lists.select("value", "member", "centre").join(places, "member")
+                  .withColumn("label", F.col("member")))
+    central = lists.where("leads").groupBy("value").agg(
+        F.max(F.struct("centre", "member", "label", "size", "common")).alias("most")).select(
+        "value", F.col("most.member").alias("pivot"), F.col("most.label").alias("pivot_label"),
+        F.col("most.size").alias("pivot_size"), F.col("most.common").alias("pivot_common"))
+    found = stored(_compared(lists, central, sets), "new-links")
+    if found.isEmpty():
+        labels = places.select("member", F.col("member").alias("label"))
+    else:
+        labels = places.select("member").join(components(found), "member", "left").select(
+            "member", F.coalesce("label", "member").alias("label"))
+    lists = _open(lists.select("value", "member").join(labels, "member"))
+    columns = ["value", "member", "leads"]
+    short = lists.where(F.col("members") <= _SHORT).select(columns)
+    long = _by_differences(lists.where(F.col("members") > _SHORT), central, sets).select(columns)
+    lists = stored(short.union(long).join(places, "member").join(labels, "member"), "last-lists")
+    pivots = lists.where("leads").select(
+        "value", F.col("member").alias("pivot"), F.col("label").alias("pivot_label"),
+        F.col("size").alias("pivot_size"), F.col("common").alias("pivot_common"))
+    found = found.union(stored(_compared(lists, pivots, sets), "new-links"))
+    return None if found.isEmpty() else components(found)
 
 
 def _grouped(docs: DataFrame, id_column: str, text: str) -> DataFrame:

@@ -119,6 +119,16 @@ def _shingles(text):
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
+def _labels(texts):
+    """The shingles of each text, and the first text that links lead to from it."""
+    sets, label = [_shingles(t) for t in texts], list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((label[a], label[b]))
+            label = [low if x == high else x for x in label]
+    return sets, label
+
+
 def test_near_dedup_equals_brute_force(spark):
     rng = random.Random(3)
     texts = list(ODD)
@@ -129,17 +139,38 @@ def test_near_dedup_equals_brute_force(spark):
                 base[rng.randrange(len(base))] = "new" + str(rng.random())
             texts.append(" ".join(base))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    sets, label = [_shingles(t) for t in texts], list(range(len(texts)))
-    for a, b in itertools.combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-            low, high = sorted((label[a], label[b]))
-            label = [low if x == high else x for x in label]
+    sets, label = _labels(texts)
     got = near_dedup.find_groups(docs).orderBy("id").collect()
     assert [r.component_id for r in got] == label
     assert [r.n_shingles for r in got] == [len(s) for s in sets]
     assert near_dedup.drop_copies(docs).count() == len(set(label))
 
 
+def test_near_dedup_links_copies_that_are_far_from_the_original(spark):
+    """All copies come from one text. Some have few changes of their own, some many, and some
+    share most of theirs with other copies."""
+    rng = random.Random(11)
+    base = words(rng, 150)
+
+    def changed(text, places):
+        return [w for i, w in enumerate(text) if i not in places or rng.random() < 0.3]
+
+    def some(n):
+        return {rng.randrange(len(base)) for _ in range(n)}
+
+    shared = [some(rng.choice([6, 9, 12])) for _ in range(25)]
+    texts = [" ".join(base)]
+    texts += [" ".join(changed(base, some(rng.randrange(20)))) for _ in range(150)]
+    for places in shared:
+        texts += [" ".join(w for i, w in enumerate(base) if i not in places ^ own)
+                  for own in (some(1), some(2), some(3), some(4))]
+    _, label = _labels(texts)
+    assert 20 < len(set(label)) < len(texts) - 50
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_dedup.find_groups(docs).orderBy("id").collect()
+    assert [r.component_id for r in got] == label
+
+
 def test_near_dedup_of_odd_rows(odd_docs, no_docs):
     assert near_dedup.find_groups(odd_docs).count() == odd_docs.count()
     assert near_dedup.find_groups(no_docs).isEmpty()
