@@ -32,6 +32,15 @@ class ScreenerConfig:
     min_recent_months: int = 3
 
 
+@dataclass(frozen=True)
+class BenchmarkConfig:
+    """Valuing production at the months' benchmark prices."""
+
+    # Energy in 1,000 m3 of gas, and the royalty where no rate is known.
+    gj_per_e3m3: float = 35.0
+    usual_royalty_pct: float = 15.0
+
+
 @dataclass(frozen=True)
 class DocumentedUnits:
     """Unit conversions as documented for field reporting (not the screener's)."""

@@ -212,6 +212,28 @@ def formation_type_curves_approx(ngl: DataFrame, wells: DataFrame, after: str =
                     F.col("_p")[1].alias("p50"), F.col("_p")[2].alias("p90"))
 
 
+def well_type_curve_comparison(ngl: DataFrame, wells: DataFrame, after: str = "2024-01",
+                               cfg: C.ScreenerConfig = SCREENER) -> DataFrame:
+    """Each new well's production against the median of its formation at the same age.
+
+    Only months that the well reported count, on both sides. Ranks come from the counts of equal
+    performances, so no task sorts all wells of a formation.
+    """
+    pts = type_curve_points(ngl, wells, after, cfg).checkpoint()
+    medians = exact_percentiles(pts, ["formation", "k"], "boe", (0.5,), ("p50",))
+    compared = pts.join(medians, ["formation", "k"]).groupBy("well_id", "formation").agg(
+        F.count(F.lit(1)).alias("months"), F.sum("boe").alias("actual_boe"), F.sum("p50").alias("expected_boe"))
+    compared = compared.withColumn(
+        "performance", F.round(X.ratio(F.col("actual_boe"), F.col("expected_boe")), 3)).checkpoint()
+    equal = compared.where("performance is not null").groupBy("formation", "performance").count()
+    group = Window.partitionBy("formation")
+    worse = F.sum("count").over(group.orderBy("performance").rowsBetween(Window.unboundedPreceding, -1))
+    ranks = equal.select("formation", "performance", F.coalesce(
+        X.safe_div(worse, F.sum("count").over(group) - 1), F.lit(0.0)).alias("pct_rank"))
+    return compared.join(ranks, ["formation", "performance"], "left").select(
+        "well_id", "formation", "months", "actual_boe", "expected_boe", "performance", "pct_rank")
+
+
 # ---------------------------------------------------------------- screener analyses
 
 def payback_screen(gold: DataFrame, price_per_flowing_boe: float = 50000.0,

@@ -248,23 +248,28 @@ def production_rollup(volumetrics: DataFrame, facilities: DataFrame) -> DataFram
                     "total_volume", "line_count", "facility_count"))
 
 
-def global_rank_table(df: DataFrame, value: str) -> DataFrame:
-    """Per distinct value: descending competition rank and ascending percent rank.
+def global_ranks(df: DataFrame, value: str) -> DataFrame:
+    """Adds each row's descending competition rank and ascending percent rank by ``value``.
 
-    Works on the value histogram (one row per distinct value) so the window never sees
-    individual rows; join the result back on the value.
+    Rows are range-partitioned by value and stored once, so equal values share a partition. The
+    rows in lower partitions and the rank within the own one give the global rank, and no task
+    sees all rows. A NULL value has no rank and doesn't count.
     """
-    hist = df.groupBy(F.col(value).alias("_value")).count()
-    w_all = Window.partitionBy(F.lit(1))
-    asc = w_all.orderBy(F.col("_value").asc()).rowsBetween(Window.unboundedPreceding, -1)
-    desc = w_all.orderBy(F.col("_value").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    n = F.sum("count").over(w_all)
-    smaller = F.coalesce(F.sum("count").over(asc), F.lit(0))
-    larger = F.coalesce(F.sum("count").over(desc), F.lit(0))
-    return hist.select(
-        "_value", (larger + 1).cast("int").alias("_rank_desc"),
-        F.when(n > 1, smaller.cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0))
-        .alias("_pct_asc"))
+    spark = df.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = df.repartitionByRange(parts, value).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    lower = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)      # one row a partition
+    sizes = ranged.groupBy("_pid").agg(F.count(value).alias("_size"))
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(lower), F.lit(0)).alias("_offset"),
+                           F.sum("_size").over(Window.partitionBy(F.lit(1))).alias("_n"))
+    known = F.col(value).isNotNull()
+    local = Window.partitionBy("_pid", known)
+    smaller = F.col("_offset") + F.rank().over(local.orderBy(value)) - 1
+    equal = F.count(F.lit(1)).over(Window.partitionBy("_pid", value))
+    percent = F.when(F.col("_n") > 1, smaller / (F.col("_n") - 1)).otherwise(F.lit(0.0))
+    return ranged.join(offsets, "_pid").withColumns({
+        "_rank_desc": F.when(known, F.col("_n") - smaller - equal + 1).cast("int"),
+        "_pct_asc": F.when(known, percent)}).drop("_pid", "_offset", "_n")
 
 
 def plant_ngl_recovery_ranking(ngl: DataFrame) -> DataFrame:
@@ -276,10 +281,9 @@ def plant_ngl_recovery_ranking(ngl: DataFrame) -> DataFrame:
         F.sum("gas_e3m3").alias("gas_e3m3"),
         F.sum(F.when(complete, four[0] + four[1] + four[2] + four[3])).alias("ngl_m3"))
     g = g.filter(F.col("gas_e3m3") > 0).withColumn("yield", F.col("ngl_m3") / F.col("gas_e3m3"))
-    ranks = global_rank_table(g.filter(F.col("yield").isNotNull()), "yield")
-    out = g.join(ranks, F.col("yield").eqNullSafe(F.col("_value")), "left")
-    return out.select("facility_id", "gas_e3m3", "ngl_m3", "yield",
-                      F.col("_rank_desc").alias("recovery_rank"), F.col("_pct_asc").alias("pct_rank"))
+    return global_ranks(g, "yield").select(
+        "facility_id", "gas_e3m3", "ngl_m3", "yield",
+        F.col("_rank_desc").alias("recovery_rank"), F.col("_pct_asc").alias("pct_rank"))
 
 
 def ngl_yield_drift(ngl: DataFrame, months_back: int = 6, threshold: float = 0.2) -> DataFrame:
@@ -345,8 +349,7 @@ def flare_vent_operator_ranking(emissions: DataFrame, facilities: DataFrame, ban
     g = g.filter(F.col("_prod") > 0).withColumns({
         "flare_intensity": F.col("_flare") / F.col("_prod"),
         "vent_intensity": F.col("_vent") / F.col("_prod")})
-    ranks = global_rank_table(g, "flare_intensity")
-    g = g.join(ranks, F.col("flare_intensity").eqNullSafe(F.col("_value")), "left")
+    g = global_ranks(g, "flare_intensity")
     lastc, prevc = F.col("last_flare_intensity"), F.col("prev_flare_intensity")
     trend = (F.when(lastc.isNull() | prevc.isNull(), F.lit(None))
              .when(lastc > (1 + band) * prevc, "worsening")

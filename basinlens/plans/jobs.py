@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basinlens import config as C
 from basinlens import sources as io
-from basinlens.operators import (analytics, changes, cleaning, dimensions, production, quality,
+from basinlens.operators import (analytics, changes, cleaning, dimensions, economics, production, quality,
                                  royalty, screening, serving)
 from basinlens.schemas import RAW_TABLES
 from basinlens.streaming import merges
@@ -265,6 +265,7 @@ def production_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plant_ngl_recovery_ranking(spark: SparkSession, root: str) -> DataFrame:
+    io.checkpoint_root(spark)
     return production.plant_ngl_recovery_ranking(Raw(spark, root).ngl_volumes)
 
 
@@ -277,6 +278,7 @@ def facility_flare_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flare_vent_operator_ranking(spark: SparkSession, root: str) -> DataFrame:
+    io.checkpoint_root(spark)
     r = Raw(spark, root)
     return production.flare_vent_operator_ranking(_emissions(r), _facilities(r))
 
@@ -478,6 +480,40 @@ def decline_forecast_backtest(spark: SparkSession, root: str, cutoff: str = "202
     return changes.decline_forecast_backtest(analytics.production_forecast(known, wells), wells, r.ngl_volumes)
 
 
+# ---------------------------------------------------------------- balances and values
+
+def _current(r: Raw) -> DataFrame:
+    return cleaning.current_volumetrics(cleaning.dated_lines(r.volumetrics))
+
+
+def facility_material_balance(spark: SparkSession, root: str) -> DataFrame:
+    return economics.facility_material_balance(_current(Raw(spark, root)))
+
+
+def facility_month_economics(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    royalties = royalty.royalty_by_facility_month(r.ngl_volumes, r.par_prices, r.completions)
+    return economics.facility_month_economics(_current(r), royalties, r.market_prices)
+
+
+def screener_price_royalty_netback(spark: SparkSession, root: str) -> DataFrame:
+    r = Raw(spark, root)
+    schedule = royalty.royalty_schedule(r.ngl_volumes, r.par_prices, r.completions)
+    return economics.price_royalty_netback(published_screener(spark, root), r.ngl_volumes, schedule, r.market_prices)
+
+
+def asset_package_values(spark: SparkSession, root: str) -> DataFrame:
+    io.checkpoint_root(spark)
+    gold = published_screener(spark, root)
+    return economics.asset_package_values(gold, analytics.geographic_asset_packages(gold),
+                                          analytics.exponential_decline_fit(Raw(spark, root).ngl_volumes))
+
+
+def bolt_on_buyers(spark: SparkSession, root: str) -> DataFrame:
+    gold = published_screener(spark, root)
+    return economics.bolt_on_buyers(gold, _facilities(Raw(spark, root)))
+
+
 # ---------------------------------------------------------------- screener analyses
 
 def similar_wells(spark: SparkSession, root: str) -> DataFrame:
@@ -532,6 +568,12 @@ def formation_type_curves_approx(spark: SparkSession, root: str) -> DataFrame:
     return analytics.formation_type_curves_approx(r.ngl_volumes, _wells(r))
 
 
+def well_type_curve_comparison(spark: SparkSession, root: str) -> DataFrame:
+    io.checkpoint_root(spark)
+    r = Raw(spark, root)
+    return analytics.well_type_curve_comparison(r.ngl_volumes, _wells(r))
+
+
 def gas_plant_catchments(spark: SparkSession, root: str) -> DataFrame:
     io.checkpoint_root(spark)
     r = Raw(spark, root)
@@ -605,6 +647,11 @@ def validate_ngl_volumes(spark: SparkSession, root: str, out_dir: str | None = N
     return _validated(spark, quality.validate_ngl_volumes(lines), out_dir)
 
 
+def monthly_column_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles every column of both fact tables, month by month, as stored."""
+    return quality.monthly_column_profiles(io.load_tables(spark, root, ("volumetrics", "ngl_volumes")))
+
+
 def publish_monthly_partitions(spark: SparkSession, root: str, path: str | None = None
                                ) -> DataFrame:
     """Publishes the current volumetrics lines as a month-partitioned table."""

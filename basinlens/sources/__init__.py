@@ -171,6 +171,46 @@ def publish_table(df: DataFrame, name: str, database: str | None = None, catalog
     return full
 
 
+def create_partitioned(spark: SparkSession, table: str, schema: StructType, partition: str) -> None:
+    """Creates the catalog table ``database.name`` unless it exists, without any rows."""
+    if spark.catalog.tableExists(table):
+        return
+    database, _, name = table.rpartition(".")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    home = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE {table} ({columns}, `{partition}` string) USING parquet PARTITIONED BY (`{partition}`) "
+              f"LOCATION '{home}/_partitioned/{name}-{uuid.uuid4().hex[:12]}'")
+
+
+def replace_partitions(df: DataFrame, table: str, partition: str, values: list[str]) -> None:
+    """Replaces the named partitions of a table by ``df``, which may read that table.
+
+    The rows are first written to a new folder, and the catalog points each partition there
+    afterwards. So a write that fails leaves every old partition as it was. A named partition
+    without rows goes.
+    """
+    spark = df.sparkSession
+    folder = f"{_location(spark, table)}-versions/{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy(partition).parquet(folder)
+    written = set(list_dir(spark, folder))
+    known = {r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for value in values:
+        name, spec = f"{partition}={value}", f"PARTITION (`{partition}` = '{value}')"
+        if name not in written:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
+        elif name in known:
+            spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{folder}/{name}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD {spec} LOCATION '{folder}/{name}'")
+    spark.catalog.refreshTable(table)
+
+
+def _location(spark: SparkSession, table: str) -> str:
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return about.first().data_type.rstrip("/")
+
+
 COUNT_SCHEMA = StructType([StructField("table_name", StringType()),
                            StructField("row_count", LongType())])
 

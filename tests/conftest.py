@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import sys
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -46,3 +47,9 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture()
+def table() -> str:
+    """Name of a catalog table that no other test uses."""
+    return f"basinlens_tests.t_{uuid.uuid4().hex[:12]}"

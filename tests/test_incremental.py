@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from basinlens import sources as io
 from basinlens.operators import cleaning, dimensions
+from basinlens.schemas import VOLUMETRICS
 from basinlens.streaming import merges
-from basinlens.streaming.tables import GenerationalTable
 from tests.compare import diff
 
 
@@ -21,14 +21,14 @@ def _batches(df, n):
     return [seq.filter(F.col("_seq") % n == i).drop("_seq") for i in range(n)]
 
 
-def test_upsert_is_order_and_boundary_free(spark, small, scratch):
+def test_upsert_is_order_and_boundary_free(spark, small, table):
     vol = io.read_table(spark, small, "volumetrics")
     expected = _rows(cleaning.current_volumetrics(vol))
     parts = _batches(vol, 3)
-    forward = merges.upsert_volumetric_amendments(spark, f"{scratch}/a", parts)
-    backward = merges.upsert_volumetric_amendments(spark, f"{scratch}/b",
+    forward = merges.upsert_volumetric_amendments(spark, f"{table}_a", parts)
+    backward = merges.upsert_volumetric_amendments(spark, f"{table}_b",
                                                    [parts[2], parts[0], parts[1], parts[0]])
-    whole = merges.upsert_volumetric_amendments(spark, f"{scratch}/c", [vol])
+    whole = merges.upsert_volumetric_amendments(spark, f"{table}_c", [vol])
     for got in (forward, backward, whole):
         assert diff(_rows(got), expected) == []
 
@@ -51,9 +51,9 @@ def test_current_lines_keep_latest_filing(spark):
     assert got == [2.0, 3.0, 4.0, 5.0]
 
 
-def test_failed_write_leaves_previous_table(spark, small, scratch):
+def test_failed_write_leaves_previous_table(spark, small, table):
     vol = io.read_table(spark, small, "volumetrics")
-    store = merges.CurrentVolumetrics(spark, f"{scratch}/store")
+    store = merges.CurrentVolumetrics(spark, table)
     store.merge(vol)
     before = store.read().count()
     boom = F.udf(lambda v: 1 / 0, "double")
@@ -80,21 +80,32 @@ def test_publish_monthly_partitions_replaces_only_batch_months(spark, small, scr
     assert again == second
 
 
-def test_merged_well_summaries_equal_built_wells(spark, small, scratch):
+def test_merged_well_summaries_equal_built_wells(spark, small, table):
     ngl = io.read_table(spark, small, "ngl_volumes")
     forms = io.read_table(spark, small, "formations")
     fields = io.read_table(spark, small, "field_codes")
     expected = _rows(dimensions.build_wells(ngl, forms, fields))
     year = F.substring("ProductionMonth", 1, 4)
     batches = [ngl.filter(year == "2025"), ngl.filter(year == "2024"), ngl.filter(year == "2025")]
-    got = merges.merge_well_summaries(spark, f"{scratch}/wells", batches, forms, fields)
+    got = merges.merge_well_summaries(spark, table, batches, forms, fields)
     assert diff(_rows(got), expected) == []
 
 
-def test_generational_table_reads_newest_partition(spark, scratch):
-    t = GenerationalTable(spark, f"{scratch}/gen", "k",
-                          spark.createDataFrame([], "k string, v long").schema)
-    t.replace_partitions(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long"))
-    t.replace_partitions(spark.createDataFrame([("b", 3), ("b", 4)], "k string, v long"))
-    assert sorted(_rows(t.read())) == [("a", 1), ("b", 3), ("b", 4)]
-    assert sorted(_rows(t.read(["a"]))) == [("a", 1)]
+def test_replaced_partitions(spark, table):
+    schema = "k string, v long, part string"
+    io.create_partitioned(spark, table, spark.createDataFrame([], "k string, v long").schema, "part")
+    io.replace_partitions(spark.createDataFrame([("a", 1, "1"), ("b", 2, "2"), ("c", 3, "3")], schema),
+                          table, "part", ["1", "2", "3"])
+    io.replace_partitions(spark.createDataFrame([("b", 4, "2"), ("b", 5, "2")], schema), table, "part", ["2", "3"])
+    assert sorted(_rows(spark.table(table))) == [("a", 1, "1"), ("b", 4, "2"), ("b", 5, "2")]
+
+
+def test_lines_without_a_month_stay_when_others_arrive(spark, table):
+    def filed(month, facility):
+        line = {"ProductionMonth": month, "ReportingFacilityID": facility, "Volume": 1.0}
+        return spark.createDataFrame([tuple(line.get(c) for c in VOLUMETRICS.fieldNames())], VOLUMETRICS)
+
+    months = [None, "", "2025/01", "2025-01", None]
+    got = merges.upsert_volumetric_amendments(spark, table, [filed(m, f"F{i}") for i, m in enumerate(months)])
+    assert {(r.ReportingFacilityID, r.ProductionMonth) for r in got.collect()} == {
+        (f"F{i}", m) for i, m in enumerate(months)}
