@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import itertools
 
-from decimal import Decimal
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
