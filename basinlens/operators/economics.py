@@ -148,8 +148,9 @@ def _on_globe(sites: DataFrame, cell_km: float) -> DataFrame:
 def bolt_on_buyers(gold: DataFrame, facilities: DataFrame, within_km: float = 25.0) -> DataFrame:
     """For each pair of companies, the seller's screened wells near the buyer's own facilities.
 
-    Wells and facilities at one place count as one site of their company. Sites meet only in
-    neighbouring cubes as wide as the distance, so no pairs of distant sites are formed.
+    Wells and facilities at one place count as one site of their company. Each facility is sent to
+    the cubes around it, which are as wide as the distance, so distant sites never meet and the pairs
+    of near ones aren't moved.
     """
     placed = F.col("operator_baid").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     place = ["latitude", "longitude"]
@@ -160,13 +161,14 @@ def bolt_on_buyers(gold: DataFrame, facilities: DataFrame, within_km: float = 25
     steps = F.explode(F.array(*(F.struct(*(F.lit(d).alias(n) for d, n in zip(step, "xyz")))
                                 for step in ((a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)))))
     cubes = ["ix", "iy", "iz"]
-    around = _on_globe(wells, within_km).withColumn("step", steps).withColumns(
-        {f"i{c}": F.col(f"i{c}") + F.col(f"step.{c}") for c in "xyz"}).alias("w")
-    met = around.join(_on_globe(own, within_km).drop(*place).alias("f"), cubes).where("seller_baid != buyer_baid")
+    around = _on_globe(own, within_km).drop(*place).withColumn("step", steps).withColumns(
+        {f"i{c}": F.col(f"i{c}") + F.col(f"step.{c}") for c in "xyz"}).alias("f")
+    met = _on_globe(wells, within_km).alias("w").join(around, cubes).where("seller_baid != buyer_baid")
     chord = F.sqrt(sum(((F.col(f"w.{c}") - F.col(f"f.{c}")) ** 2 for c in "xyz"), F.lit(0.0)))
     near = met.withColumn("km", 2 * EARTH_RADIUS_KM * F.asin(chord / (2 * EARTH_RADIUS_KM))).where(
         F.col("km") <= within_km)
-    sites = near.groupBy("buyer_baid", "seller_baid", *place).agg(
+    # A place of wells is in one cube, so its facilities are counted where the join found them.
+    sites = near.groupBy(*cubes, "buyer_baid", "seller_baid", *place).agg(
         F.min("km").alias("km"), *(F.first(c).alias(c) for c in ("wells", "boe", "score", "scored")))
     return sites.groupBy("buyer_baid", "seller_baid").agg(
         F.sum("wells").alias("near_wells"), F.sum("boe").alias("boe_per_day"),
