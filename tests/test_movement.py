@@ -7,6 +7,7 @@ import re
 import pytest
 
 from basinlens import schemas
+from basinlens.llm import exact_dedup
 from basinlens.operators import cleaning, dimensions, economics, quality
 
 
@@ -54,3 +55,12 @@ def test_copies_of_a_line_are_checked_once(spark):
     assert checked.valid.count() == 1
     assert [tuple(r.rules) for r in checked.quarantine.distinct().collect()] == [("repeated_line",)]
     assert {r.rule: r.failed_lines for r in checked.counts.collect()}["repeated_line"] == checked.quarantine.count() == 999
+
+
+def test_texts_that_are_not_compared_stay_where_they_are(spark):
+    rows = spark.range(100_000).selectExpr("id % 2 day", "id div 2 * 3 row", "id").selectExpr(
+        "string(day) delivery", "row", "struct(string(id) text) doc")
+    wanted = rows.where("row % 7 = delivery").select("delivery", "row")
+    found = exact_dedup._picked(rows, wanted)
+    assert _moves(found) == []
+    assert found.exceptAll(rows.where("row % 7 = delivery")).isEmpty() and found.count() == wanted.count()
