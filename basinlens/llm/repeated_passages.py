@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinlens.llm.common import stored
@@ -227,11 +227,12 @@ def _window_by_window(crowded: DataFrame, window: int) -> DataFrame:
         return pa.array([_spans(np.sort(e.values.to_numpy()), window) for e in ends],
                         pa.list_(pa.struct([("start", pa.int32()), ("size", pa.int32())])))
 
-    rows = stored(crowded.select("anchor", "digest", "rank", F.explode(windows(F.col("passage")))
-                                 .alias("w")).select("anchor", "digest", "rank", F.col("w.end").alias("end"),
-                                                     F.col("w.digest").alias("window")), "single-windows")
-    first = rows.groupBy("window").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-    earlier = (rows.join(first.where("first < last"), "window").where("first < rank")
+    # Equal windows are put in order of their documents; all but those of the first one are repeats.
+    # This streams over the sorted rows, so a window may occur in any number of passages.
+    by_document = Window.partitionBy("window").orderBy("rank")
+    earlier = (crowded.select("anchor", "digest", "rank", F.explode(windows(F.col("passage"))).alias("w"))
+               .select("anchor", "digest", "rank", F.col("w.end").alias("end"), F.col("w.digest").alias("window"))
+               .withColumn("place", F.rank().over(by_document)).where("place > 1")
                .groupBy("anchor", "digest").agg(spans(F.collect_list("end")).alias("own")))
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size")))
     return crowded.select("anchor", "digest", "size").join(earlier, ["anchor", "digest"], "left").select(

@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from basinlens import schemas
-from basinlens.llm import exact_dedup
+from basinlens.llm import exact_dedup, repeated_passages
 from basinlens.operators import cleaning, dimensions, economics, quality
 
 
@@ -64,3 +65,13 @@ def test_texts_that_are_not_compared_stay_where_they_are(spark):
     found = exact_dedup._picked(rows, wanted)
     assert _moves(found) == []
     assert found.exceptAll(rows.where("row % 7 = delivery")).isEmpty() and found.count() == wanted.count()
+
+
+def test_equal_windows_are_not_joined(spark, shuffled_joins):
+    crowded = spark.range(40).select(
+        F.lit(1).cast("long").alias("anchor"), F.col("id").cast("string").cast("binary").alias("digest"),
+        F.col("id").alias("rank"), F.lit(4).alias("size"), F.concat(F.lit("a b c "), "id").alias("passage"))
+    found = repeated_passages._window_by_window(crowded, 3)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1     # by passage
+    spans = {r.digest.decode(): [tuple(s) for s in r.own] for r in found.collect()}
+    assert spans == {str(i): [(0, 3)] if i else [] for i in range(40)}
