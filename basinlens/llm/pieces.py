@@ -2,8 +2,9 @@
 
 Byte-level BPE splits a text by a pattern first and merges inside each match only. Every match
 of that pattern lies within one run of non-spaces with at most a space before it, or within
-one run of white space, so a text may be cut into such pieces and each encoded on its own.
-Most pieces repeat; each is encoded once while it stays in memory.
+one run of white space, so a text may be cut into such pieces and each encoded on its own. A match
+also ends where letters do, so a word is one piece whatever punctuation follows it. Most pieces
+repeat; each is encoded once while it stays in memory.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from collections.abc import Callable, Sequence
 
 #: The characters with the Unicode property White_Space.
 _SPACE = "\t-\r \x85\xa0  -     　"
-_PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]").findall
+#: Latin letters that white space, the end or a sign other than an apostrophe follows.
+_WORD = f" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+(?![^{_SPACE}!-&(-/:-@\\[-`{{-~])"
+_PIECES = re.compile(f"{_WORD}| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]").findall
 _ENTRY_BYTES = 100      # of the dictionary itself
 
 

@@ -29,6 +29,7 @@ _MANIFEST = ("shard int, file string, id_bytes int, n_docs long, n_ids long, n_k
              "first_key long, last_key long")
 _READ = "key long, start long, n_tokens long, ids binary"
 _STEP = 8 << 20     # bytes of ids gathered before they are passed on
+_MEMORY = 160_000_000   # bytes of pieces and their ids that each Python worker remembers
 
 
 def _mix(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -125,7 +126,7 @@ def _tokenizer(path: str) -> tuple[PieceMemory, int]:
     tokenizer.encode_special_tokens = True
     width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
     return PieceMemory(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids,
-                       f"<u{width}"), width
+                       f"<u{width}", _MEMORY), width
 
 
 def write(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basinlens import schemas
-from basinlens.llm import exact_dedup, repeated_passages
+from basinlens.llm import exact_dedup, pieces, repeated_passages
 from basinlens.operators import cleaning, dimensions, economics, quality
 
 
@@ -75,3 +75,10 @@ def test_equal_windows_are_not_joined(spark, shuffled_joins):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1     # by passage
     spans = {r.digest.decode(): [tuple(s) for s in r.own] for r in found.collect()}
     assert spans == {str(i): [(0, 3)] if i else [] for i in range(40)}
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    asked = []
+    memory = pieces.PieceMemory(lambda piece: asked.append(piece) or [len(piece)], "<u2")
+    memory.packed("a tree, a tree. a tree! a tree's")
+    assert sorted(asked) == sorted(["a", " tree", ",", " a", ".", "!", " tree's"])
