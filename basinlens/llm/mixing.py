@@ -12,7 +12,6 @@ converges.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -60,15 +59,15 @@ def _words() -> RegexTokenizer:
     return RegexTokenizer(inputCol="text", outputCol="words", gaps=False, pattern=r"\p{L}+|[^\p{L}\s]+")
 
 
-def _moved(rate: Column, shares: Column, error: Sequence[float], most: float | None) -> Column:
+def _moved(rate: Column, shares: Column, error: Sequence[float | Column], most: float | None) -> Column:
     """A rate after one step against the errors, kept within its bounds."""
     moved = F.greatest(F.lit(0.0), rate - sum(shares[i] * e for i, e in enumerate(error)))
     return moved if most is None else F.least(F.lit(float(most)), moved)
 
 
-def fit_rates(weighted: DataFrame, targets: Sequence[float], most: float | None = None,
-              tolerance: float = 0.001) -> DataFrame:
-    """``shares`` and ``rate`` for the distinct shares in rows of ``tokens`` and ``shares``.
+def fit_steps(weighted: DataFrame, targets: Sequence[float], most: float | None = None,
+              tolerance: float = 0.001) -> list[list[float]]:
+    """The errors that rates are moved against, step by step, for rows of ``tokens`` and ``shares``.
 
     ``targets`` are tokens for each domain. Steps go on until no domain's error moves by more
     than ``tolerance`` of its tokens.
@@ -81,15 +80,36 @@ def fit_rates(weighted: DataFrame, targets: Sequence[float], most: float | None
     table = stored(weighted.groupBy("shares").agg(F.sum("tokens").alias("tokens"))
                    .withColumn("rate", F.lit(1.0)), "rates")
     sums = at_hand = totals(table)
-    last = None
-    for step in itertools.count(1):
+    steps: list[list[float]] = []
+    while True:
         error = [(s - t) / a if a else 0.0 for s, t, a in zip(sums, targets, at_hand)]
-        if last is not None and max(abs(a - b) for a, b in zip(error, last)) <= tolerance:
-            return table.select("shares", "rate")
+        if steps and max(abs(a - b) for a, b in zip(error, steps[-1])) <= tolerance:
+            return steps
+        steps.append(error)
         table = table.withColumn("rate", _moved(F.col("rate"), F.col("shares"), error, most))
-        if step % _STEPS_PER_TABLE == 0:
+        if len(steps) % _STEPS_PER_TABLE == 0:
             table = stored(table, "rates")
-        sums, last = totals(table), error
+        sums = totals(table)
+
+
+def rate(shares: Column, steps: Sequence[Sequence[float]], most: float | None = None) -> Column:
+    """The rate of a document with these shares after all steps.
+
+    It follows from the shares alone, so no document is moved to look it up.
+    """
+    errors = F.array(*(F.array(*map(F.lit, error)) for error in steps))
+    return F.aggregate(errors, F.lit(1.0), lambda so_far, error: _moved(
+        so_far, shares, [error[i] for i in range(len(steps[0]))], most))
+
+
+def fit_rates(weighted: DataFrame, targets: Sequence[float], most: float | None = None,
+              tolerance: float = 0.001) -> DataFrame:
+    """``shares`` and ``rate`` for the distinct shares in rows of ``tokens`` and ``shares``.
+
+    ``targets`` and ``tolerance`` are as for ``fit_steps``.
+    """
+    steps = fit_steps(weighted, targets, most, tolerance)
+    return weighted.select("shares").distinct().select("shares", rate(F.col("shares"), steps, most).alias("rate"))
 
 
 def mix(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float],
@@ -125,12 +145,11 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float],
         counted = counted * F.col("shares")[domains.index(whole_domain)]
         share = weights[whole_domain] / whole
     size = total_tokens or (read.agg(F.sum(counted)).first()[0] or 0) / share
-    rates = stored(fit_rates(read.select("tokens", "shares"), [size * weights.get(d, 0.0) / whole
-                                                               for d in domains], most), "fitted-rates")
+    steps = fit_steps(read.select("tokens", "shares"), [size * weights.get(d, 0.0) / whole for d in domains], most)
     key = F.xxhash64(F.col("doc")[id_column], F.col("doc")[text], F.lit("copies"))
     chance = F.pmod(key, F.lit(1 << 30)) / (1 << 30)
     by_name = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("shares"))
-    return read.join(rates, "shares").select(
+    return read.withColumn("rate", rate(F.col("shares"), steps, most)).select(
         "doc", by_name.alias("shares"), F.col("tokens").cast("long").alias("n_tokens"), "rate",
         F.floor(F.col("rate") + chance).cast("int").alias("copies"))
 

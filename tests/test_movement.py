@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basinlens import schemas
-from basinlens.llm import exact_dedup, pieces, repeated_passages
+from basinlens.llm import exact_dedup, mixing, pieces, repeated_passages
 from basinlens.operators import cleaning, dimensions, economics, quality
 
 
@@ -67,6 +67,14 @@ def test_texts_that_are_not_compared_stay_where_they_are(spark):
     assert found.exceptAll(rows.where("row % 7 = delivery")).isEmpty() and found.count() == wanted.count()
 
 
+def test_documents_are_not_moved_to_find_their_rates(spark, shuffled_joins):
+    docs = spark.range(60).selectExpr("id doc_id", "if(id % 3 = 0, 'junk spam', 'river tree') text")
+    labelled = docs.selectExpr("text", "if(doc_id % 3 = 0, 'bad', 'good') domain")
+    mixed = mixing.mix(docs, labelled, {"good": 0.9, "bad": 0.1})
+    assert _moves(mixed) == []
+    assert mixed.where("rate > 1").select("doc.text").distinct().collect() == [("river tree",)]
+
+
 def test_equal_windows_are_not_joined(spark, shuffled_joins):
     crowded = spark.range(40).select(
         F.lit(1).cast("long").alias("anchor"), F.col("id").cast("string").cast("binary").alias("digest"),
