@@ -45,15 +45,15 @@ def features(text: str) -> np.ndarray:
 def _separate(positive: np.ndarray, negative: np.ndarray, cost: float = 10.0,
               steps: int = 300) -> np.ndarray:
     """Weights and bias of a linear support vector machine with squared hinge loss."""
-    x = np.vstack([positive, negative]).astype("float64")
-    x = np.hstack([x, np.ones((len(x), 1))])
+    x = np.ones((len(positive) + len(negative), positive.shape[1] + 1))
+    np.concatenate([positive, negative], out=x[:, :-1])
     y = np.repeat([1.0, -1.0], [len(positive), len(negative)])
     share = cost / np.repeat([len(positive), len(negative)], [len(positive), len(negative)])
     rate = 1 / (1 + 2 * 2 * 2 * cost)
     w = ahead = np.zeros(x.shape[1])
     for step in range(steps):       # accelerated gradient descent
         short = np.maximum(0, 1 - y * (x @ ahead))
-        new = ahead - rate * (ahead - 2 * x.T @ (share * short * y))
+        new = ahead - rate * (ahead - x.T @ (2 * share * short * y))
         ahead, w = new + step / (step + 3) * (new - w), new
     return w
 
@@ -123,17 +123,34 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
               .orderBy("spread", "lang").limit(2 * rows_per_language * len(counts))
               .select("lang", "spread", _features(F.col("text")).alias("features")).collect())
     sample.sort(key=lambda r: (r.spread, r.lang, r.features))
-    by: dict[str, list[Sequence[float]]] = {}
+    by: dict[str, list[bytes]] = {}
     for r in sample:
         if len(by.setdefault(r.lang, [])) < rows_per_language:
-            by[r.lang].append(np.frombuffer(r.features, "float32"))
-    return Model({k: np.array(v) for k, v in by.items()}, families)
+            by[r.lang].append(r.features)
+    return Model({k: _dense(v) for k, v in by.items()}, families)
+
+
+def _dense(packed: Sequence[bytes]) -> np.ndarray:
+    """One row of features for each text, from what ``_features`` sends."""
+    out = np.zeros((len(packed), 1 << _BITS), "float32")
+    for row, data in zip(out, packed):
+        at, value = np.split(np.frombuffer(data, "<u2"), [len(data) // 6])
+        row[at] = value.view("<f4")
+    return out
 
 
 def _features(text: Column) -> Column:
+    """The places and then the values of a text's features that aren't zero.
+
+    Most are, and those of many texts meet on the driver.
+    """
+    def packed(x: np.ndarray) -> bytes:
+        at = np.flatnonzero(x)
+        return at.astype("<u2").tobytes() + x[at].astype("<f4").tobytes()
+
     @F.arrow_udf("binary")
     def vectors(texts: pa.Array) -> pa.Array:
-        return pa.array([features(t.as_py()).tobytes() for t in texts], pa.binary())
+        return pa.array([packed(features(t.as_py())) for t in texts], pa.binary())
 
     return vectors(text)
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basinlens import schemas
-from basinlens.llm import exact_dedup, mixing, pieces, repeated_passages
+from basinlens.llm import exact_dedup, language, mixing, pieces, repeated_passages
 from basinlens.operators import cleaning, dimensions, economics, quality
 
 
@@ -90,3 +90,10 @@ def test_a_word_is_encoded_once_whatever_follows_it():
     memory = pieces.PieceMemory(lambda piece: asked.append(piece) or [len(piece)], "<u2")
     memory.packed("a tree, a tree. a tree! a tree's")
     assert sorted(asked) == sorted(["a", " tree", ",", " a", ".", "!", " tree's"])
+
+
+def test_only_features_that_a_text_has_reach_the_driver(spark):
+    text = "the tree and the river"
+    sent = spark.range(1).select(language._features(F.lit(text)).alias("f")).first().f
+    assert len(sent) < 200
+    assert (language._dense([sent])[0] == language.features(text)).all()
