@@ -28,7 +28,7 @@ _DEPTH = 6
 _TOP = 2                # contexts up to this depth are weighted on the driver
 _PARTS = 1024           # of the tree below them
 _BLOCK = 32 << 20       # bytes of text that share a list of words and one of contexts
-_SLICE = 2 << 20        # bytes of text, or of codes, looked at together
+_SLICE = 1 << 19        # bytes of text, or of codes, looked at together
 _BLOCKS = ("block long, id long, held_out boolean, codes binary, code int, word string, "
            "train long, part int, grams binary, counts binary")
 
@@ -46,10 +46,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents as codes into the list of words of their block, those lists, and the counts
     of the block's bytes in context."""
     for batch in batches:
-        size = pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy()
+        size = _sizes(batch.column(2))
         for at, to in _runs(size, _BLOCK):
-            # A copy: splitting the words of a slice that starts later gives wrong ones.
-            yield from _block(batch.take(pa.array(np.arange(at, to))))
+            yield from _block(batch.slice(at, to - at))
+            pa.default_memory_pool().release_unused()       # else it stays with the idle worker
 
 
 def _rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
@@ -70,23 +70,40 @@ def _words(text: pa.Array) -> pa.Array:
 def _block(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     block = uuid.uuid4().int >> 66
     yield _contexts(docs, block)        # first, while no words take up memory
-    words = _words(docs.column(2))
-    owner = pc.list_parent_indices(words).to_numpy()
-    coded = words.flatten().dictionary_encode()
-    codes = coded.indices.to_numpy()
-    empty = pc.index(coded.dictionary, "").as_py()      # the only word of an empty text
+    owner, codes, listed = _coded(docs.column(2))
+    empty = pc.index(listed, "").as_py()        # the only word of an empty text
     owner, codes = owner[codes != empty], codes[codes != empty]
     ends = np.searchsorted(owner, np.arange(len(docs) + 1))
     training = ~docs.column(1).to_numpy(zero_copy_only=False)
-    train = np.bincount(codes[training[owner]], minlength=len(coded.dictionary))
-    n, v = len(docs), len(coded.dictionary)
+    train = np.bincount(codes[training[owner]], minlength=len(listed))
+    n, v = len(docs), len(listed)
     packed = pa.array([codes[a:b].astype("<i4").tobytes() for a, b in zip(ends, ends[1:])],
                       pa.binary())
     yield _rows(n, block=pa.array(np.full(n, block)), id=docs.column(0), held_out=docs.column(1),
                 codes=packed)
     yield _rows(v, block=pa.array(np.full(v, block)), code=pa.array(np.arange(v, dtype="int32")),
-                word=coded.dictionary.cast(pa.string()), train=pa.array(train, pa.int64())
-                ).filter(pc.not_equal(coded.dictionary, ""))
+                word=listed.cast(pa.string()), train=pa.array(train, pa.int64())
+                ).filter(pc.not_equal(listed, ""))
+
+
+def _sizes(text: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.binary_length(text), 0).to_numpy()
+
+
+def _coded(text: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For each word the place of its text and its code, and the list that the codes point into.
+
+    Texts are split a few at a time, so that only codes and distinct words pile up in memory.
+    """
+    owners, coded = [], []
+    for a, b in _runs(_sizes(text), _SLICE):
+        # A copy: splitting the words of a slice that starts later gives wrong ones.
+        words = _words(text.take(pa.array(np.arange(a, b))))
+        owners.append(pc.list_parent_indices(words).to_numpy().astype("int32") + np.int32(a))
+        coded.append(words.flatten().dictionary_encode())
+    chunks = pa.chunked_array(coded).unify_dictionaries().chunks
+    return (np.concatenate(owners), np.concatenate([c.indices.to_numpy() for c in chunks]),
+            chunks[-1].dictionary)
 
 
 def _contexts(docs: pa.RecordBatch, block: int) -> pa.RecordBatch:
@@ -104,8 +121,8 @@ def _contexts(docs: pa.RecordBatch, block: int) -> pa.RecordBatch:
 
 def _counted(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Distinct bytes in context, and their counts in training documents."""
-    size = pc.fill_null(pc.binary_length(docs.column(2)), 0).to_numpy()
-    grams, counts, merged = [np.zeros(0, "int64")], [np.zeros(0, "int64")], 0
+    size = _sizes(docs.column(2))
+    grams, counts, merged = [np.zeros(0, "int64")], [np.zeros(0, "int32")], 0
     for a, b in [*_runs(size, _SLICE), (len(size), len(size))]:
         for counted in (True, False):
             some = docs.slice(a, b - a)
@@ -113,14 +130,25 @@ def _counted(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             if len(some):
                 found, times = np.unique(_grams(_words(some.column(2)))[0], return_counts=True)
                 grams.append(found)
-                counts.append(times * counted)
+                counts.append((times * counted).astype("int32"))
         if b == a or sum(map(len, grams)) > merged + 1_000_000:
-            gram, place = np.unique(np.concatenate(grams), return_inverse=True)
-            grams, counts = [gram], [np.bincount(place, np.concatenate(counts)).astype("int64")]
-            merged = len(gram)
+            _merge(grams, counts)
+            merged = len(grams[0])
     return grams[0], counts[0]
 
 
+def _merge(grams: list[np.ndarray], counts: list[np.ndarray]) -> None:
+    """Leaves one list of distinct bytes in context and their counts in place of several."""
+    gram, count = np.concatenate(grams), np.concatenate(counts)
+    grams.clear()       # millions of numbers that would take up memory meanwhile
+    counts.clear()
+    order = np.argsort(gram)
+    gram, count = gram[order], count[order]
+    first = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
+    grams.append(gram[first])
+    counts.append(np.add.reduceat(count, first))
+
+
 def _packed(numbers: np.ndarray) -> bytes:
     """Compressed with all first bytes together, then all second ones and so on."""
     return zlib.compress(numbers.astype("<i8").view("uint8").reshape(-1, 8).T.tobytes(), 1)
@@ -268,14 +296,17 @@ def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text: st
     floor = float(np.log10(total + distinct + 1))
 
     def summed(docs_: pa.Table, found: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         words_ = found.filter(pc.is_valid(found["code"])).sort_by("code")
         codes_ = words_["code"].to_numpy()
         n = words_["n"].to_numpy()
         by = np.stack([n > 0, np.log10(n + 1) - floor])
         word = words_["word"].combine_chunks().cast(pa.large_string())
         lists = found.filter(pc.is_valid(found["grams"]))
-        known = pa.array(np.concatenate([_unpacked(x.as_py()) for x in lists["grams"]]))
-        log10 = np.concatenate([np.frombuffer(x.as_py(), "<f4") for x in lists["log10s"]])
+        known = np.concatenate([_unpacked(x.as_py()) for x in lists["grams"]])
+        order = np.argsort(known)
+        known = known[order]
+        log10 = np.concatenate([np.frombuffer(x.as_py(), "<f4") for x in lists["log10s"]])[order]
         packed = docs_["codes"].combine_chunks()
         size = pc.binary_length(packed).to_numpy().astype("int64")
         sums = []
@@ -283,7 +314,8 @@ def score(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text: st
             at = np.searchsorted(codes_, np.frombuffer(b"".join(packed[a:b].to_pylist()), "<i4"))
             ends = np.r_[0, np.cumsum(size[a:b] // 4)]
             gram, starts = _grams(pa.LargeListArray.from_arrays(ends, word.take(pa.array(at))))
-            tree = log10[pc.index_in(pa.array(gram), value_set=known).to_numpy()]
+            gram, place = np.unique(gram, return_inverse=True)
+            tree = log10[np.searchsorted(known, gram)][place]
             so_far = np.c_[[0, 0], np.cumsum(by[:, at], axis=1)]
             sums.append(np.c_[np.diff(so_far[:, ends]).T, np.add.reduceat(tree, starts, dtype="float64")])
         n_known, base, tree = np.concatenate(sums).T

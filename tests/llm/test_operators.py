@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -258,6 +259,20 @@ def test_blocks_cut_from_a_batch_hold_their_own_words(monkeypatch):
     assert found == "red cat sat low sun old oak tree".split()
 
 
+def test_blocks_are_counted_in_little_memory():
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.integers(10 ** 5, 10 ** 5 + 300, 3000))) for _ in range(600)]     # made up
+    docs = pa.RecordBatch.from_pydict({"id": range(600), "held_out": [i % 7 == 2 for i in range(600)],
+                                       "text": pa.array(texts)})
+    tracemalloc.start()
+    contexts = scoring._contexts(docs, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    counted = sum(int(scoring._unpacked(x.as_py()).sum()) for x in contexts["counts"])
+    assert counted == sum(len(t) + 2 for i, t in enumerate(texts) if i % 7 != 2)
+    assert peak < 1.5 * docs.nbytes
+
+
 def test_rates_meet_targets(spark):
     rows = [(100, [0.9, 0.1])] * 30 + [(50, [0.2, 0.8])] * 20
     table = spark.createDataFrame(rows, "tokens int, shares array<double>")
