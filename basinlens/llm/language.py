@@ -165,4 +165,5 @@ def identify(text: Column, model: Model) -> Column:
             [pa.array([f[0] for f in found], pa.string()),
              pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"])
 
-    return predicted(text)
+    # Otherwise Spark may predict anew for each use of the column, as for a filter on it.
+    return predicted.asNondeterministic()(text)

@@ -222,6 +222,11 @@ def test_languages_are_learned_in_spite_of_copies(spark):
     assert model.predict("und der ist nicht")[0] == "de" and model.predict("and the is not")[0] == "en"
 
 
+def test_language_is_predicted_once_for_a_filter_and_a_column(spark, odd_docs, capsys):
+    corpus_pipeline.identify_languages(spark, odd_docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_scores_follow_counts_and_sum_to_one(spark, odd_docs, no_docs):
     rows = scoring.score(odd_docs, F.lit(False)).collect()
     assert len(rows) == odd_docs.count() and all(r.score < 0 and r.n_known == r.n_tokens for r in rows)
